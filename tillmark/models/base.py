@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -34,10 +33,3 @@ class Learned(Model, DefaultParamsReadable, DefaultParamsWritable):
         if not state:
             raise NotFittedError(f"this {type(self).__name__} did not come from a fit")
         return state[name]
-
-
-class ChurnProbability(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Follows an MLlib classifier and gives its output the name that all churn models share."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("churn_probability", vector_to_array("probability")[1])
