@@ -25,9 +25,13 @@ SERVICE_CODES = {
 VOUCHER_PREFIX = "GIFT"
 
 
-def stripped(text: str | Column) -> Column:
-    """Text without outer white space. Spark's ``trim`` alone would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def stripped(name: str) -> Column:
+    """A text column without outer white space. Spark's ``trim`` alone would leave tabs and no-break spaces.
+
+    Trimming by a set of characters is slow, so text with visible ASCII at both ends is passed as it is.
+    """
+    is_trimmed = F.expr(f"{name} between '!' and '~' and substring(binary({name}), -1) between x'21' and x'7e'")
+    return F.when(is_trimmed, F.col(name)).otherwise(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
 def invoice_type(invoice_no: Column) -> Column:

@@ -15,6 +15,9 @@ from tillmark.sources.schemas import RAW_COLUMNS
 PLAUSIBLE_FROM = date(2009, 1, 1)
 PLAUSIBLE_BEFORE = date(2012, 1, 1)
 
+# No 32-bit quantity can overflow a line's revenue at a lower price, so those need no trial multiplication.
+_ALWAYS_FITS_BELOW = 10_000
+
 
 def _screen(raw: DataFrame) -> DataFrame:
     """Add the cleaned ``line`` and the first rule that it breaks, if any, as ``reject_reason``."""
@@ -40,7 +43,7 @@ def _screen(raw: DataFrame) -> DataFrame:
         "country": stripped("country") != "",
         "quantity": F.col("quantity") != 0,
         "invoice_date": within("invoice_date", PLAUSIBLE_FROM, PLAUSIBLE_BEFORE),
-        "price": line_revenue.isNotNull(),
+        "price": (F.abs("price") < _ALWAYS_FITS_BELOW) | line_revenue.isNotNull(),
         "customer_id": customer.isNull() | ((customer > 0) & (customer < 2.0**63) & (customer == F.rint(customer))),
     }
     broken = [F.when(~holds.eqNullSafe(True), reason) for reason, holds in requirements.items()]
