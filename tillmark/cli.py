@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import TillmarkError
 from tillmark.plans import (
@@ -19,6 +19,7 @@ from tillmark.plans import (
     explanations,
     exploration,
     ingest,
+    lookups,
     onboarding,
     quality,
     segmentation,
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 
 _MODULES = (
     *(onboarding, ingest, snapshots, quality, exploration, engineering, training, explanations),
-    *(evaluation, value, segmentation, serving, drift, campaigns, uplift, streams),
+    *(evaluation, value, segmentation, serving, drift, campaigns, uplift, streams, lookups),
 )
 
 
@@ -67,6 +68,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("--current", type=date.fromisoformat, help="the cutoff that a drift report examines")
     parser.add_argument("--reference", type=date.fromisoformat, help="the cutoff that a drift report compares with")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the last fully observed day, for lapses")
+    parser.add_argument("--threshold", type=float, help="the probability from which churn is predicted")
+    parser.add_argument("--customer", dest="customer_ids", type=int, nargs="+", help="the customers to look up")
+    parser.add_argument("--table", help="the published table to read")
     parser.add_argument("--skip-build", action="store_const", const=True, help="resume from the staged CSV files")
     parser.add_argument("--skip-load", action="store_const", const=True, help="resume from the loaded tables")
     return parser
@@ -98,8 +102,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"tillmark {job.__name__}")
     try:
-        result = job(build_session(f"tillmark {job.__name__}"), data_dir, **keywords)
+        result = job(spark, data_dir, **keywords)
     except TillmarkError as error:
         log.error("%s failed: %s", job.__name__, error)
         return 1

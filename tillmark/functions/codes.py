@@ -30,8 +30,9 @@ def stripped(name: str) -> Column:
 
     Trimming by a set of characters is slow, so text with visible ASCII at both ends is passed as it is.
     """
-    is_trimmed = F.expr(f"{name} between '!' and '~' and substring(binary({name}), -1) between x'21' and x'7e'")
-    return F.when(is_trimmed, F.col(name)).otherwise(F.btrim(name, F.lit(WHITE_SPACE)))
+    text, last_byte = F.col(name), F.expr(f"substring(binary({name}), -1)")
+    is_trimmed = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def invoice_type(invoice_no: Column) -> Column:

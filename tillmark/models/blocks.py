@@ -105,7 +105,10 @@ class Blocks:
                 totals: dict[tuple[int, int], Sums] = {}
                 for number, shard, sums in source(batches):
                     totals[number, shard] = merge(totals[number, shard], sums) if (number, shard) in totals else sums
-                return _wrapped((*key, conclude(fits[key[0]], sums) if is_last else sums) for key, sums in totals.items())
+                return _wrapped(
+                    (number, shard, conclude(fits[number], sums) if is_last else sums)
+                    for (number, shard), sums in totals.items()
+                )
 
             return run
 

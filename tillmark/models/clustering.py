@@ -52,7 +52,8 @@ def _pack(batch: pa.RecordBatch) -> Block:
 
 
 def _blocks(points: DataFrame, population: Column, n_fits: int, seed: int = SEED) -> Blocks:
-    rows = points.select("customer_id", "point", population.alias("population"), customer_hash("start", seed).alias("lot"))
+    lot = customer_hash("start", seed)
+    rows = points.select("customer_id", "point", population.alias("population"), lot.alias("lot"))
     return Blocks(rows, points.count(), n_fits, _pack)
 
 
@@ -76,7 +77,9 @@ def _draw_centre(block: Block, _: int, run: Clustering) -> Sums:
     if not len(points):
         return [0.0, None]
     lots = block["lot"][block["population"] == run.population] * np.uint64(run.salt)
-    weights = 1.0 if run.centres is None else np.min([((points - each) ** 2).sum(axis=1) for each in run.centres], axis=0)
+    weights = 1.0
+    if run.centres is not None:
+        weights = np.min([((points - centre) ** 2).sum(axis=1) for centre in run.centres], axis=0)
     bids = weights / -np.log(((lots >> np.uint64(12)) + 0.5) / 2**52)
     return [bids.max(), points[bids.argmax()]]
 
@@ -196,5 +199,7 @@ def with_divisive_cluster(points: DataFrame, k: int, name: str, seed: int = SEED
     n_points = points.count()
     if n_points <= 1:
         return points.withColumn(name, F.lit(0))
-    vectors = in_fixed_order(points.withColumn("features", array_to_vector("point")), n_points)
+    # MLlib bisects by nudging a centre in proportion to its length, which fails for points centred on 0.
+    off_centre = F.transform("point", lambda coordinate: coordinate + 10.0)
+    vectors = in_fixed_order(points.withColumn("features", array_to_vector(off_centre)), n_points)
     return BisectingKMeans(k=k, seed=seed, predictionCol=name).fit(vectors).transform(vectors).drop("features")

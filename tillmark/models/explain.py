@@ -11,14 +11,14 @@ from tillmark.functions.bands import risk_band
 from tillmark.models import trees
 from tillmark.models.blocks import as_arrays, as_matrix
 from tillmark.models.boosting import BoostedTreesModel, tree_inputs
-from tillmark.models.inputs import INPUT_NAMES, NUMERIC_INPUTS, TrainingData
+from tillmark.models.inputs import INPUT_NAMES, TrainingData
 from tillmark.models.linear import LINEAR_INPUTS
 
 N_FACTORS = 5
 
 
 def with_attributions(rows: DataFrame, model: BoostedTreesModel) -> DataFrame:
-    """Add ``log_odds``, ``base_value`` and the array of ``attributions``, one per input, that makes up the difference."""
+    """Add ``log_odds``, ``base_value`` and the ``attributions``, one per input, that make up the difference."""
     cuts, ensemble = model["cuts"], model.trees
 
     @F.arrow_udf("array<double>")
@@ -35,18 +35,24 @@ def with_attributions(rows: DataFrame, model: BoostedTreesModel) -> DataFrame:
 
 
 def _factors() -> Column:
-    """Each input's name, readable value and attribution."""
-    shown = {name: f"if({name} = rint({name}), string(bigint({name})), string({name}))" for name in NUMERIC_INPUTS}
-    factors = [
-        f"struct('{name}' as input_name, {shown.get(name, name)} as input_value, attributions[{index}] as attribution)"
-        for index, name in enumerate(INPUT_NAMES)
-    ]
-    return F.expr(f"array({', '.join(factors)})")
+    """Each input's name, numeric value and attribution."""
+    factors = F.arrays_zip(F.lit(list(INPUT_NAMES)), tree_inputs(), "attributions")
+    return factors.cast("array<struct<input_name string, input_value double, attribution double>>")
+
+
+def _readable(name: Column, value: Column) -> Column:
+    """An input's value as text: the country by name, and whole numbers without a fraction."""
+    number = F.when(value == F.rint(value), value.try_cast("bigint").cast("string")).otherwise(value.cast("string"))
+    return F.when(name == "country_name", F.col("country_name")).otherwise(number)
 
 
 def attribution_rows(attributed: DataFrame) -> DataFrame:
     """One row per customer and input."""
-    return attributed.select("customer_id", F.inline(_factors()), "base_value", "log_odds")
+    return (
+        attributed.select("customer_id", "country_name", F.inline(_factors()), "base_value", "log_odds")
+        .withColumn("input_value", _readable(F.col("input_name"), F.col("input_value")))
+        .drop("country_name")
+    )
 
 
 def global_importance(attributions: DataFrame) -> DataFrame:
@@ -61,10 +67,11 @@ def _strongest(direction: int, n_factors: int) -> Column:
 
 
 def _in_words(factors: str) -> Column:
-    entries = F.transform(
-        factors, lambda it: F.format_string("%s = %s (%+.2f)", it["input_name"], it["input_value"], it["attribution"])
-    )
-    return F.when(F.size(factors) > 0, F.array_join(entries, "; ")).otherwise("none")
+    def entry(factor: Column) -> Column:
+        name = factor["input_name"]
+        return F.format_string("%s = %s (%+.2f)", name, _readable(name, factor["input_value"]), factor["attribution"])
+
+    return F.when(F.size(factors) > 0, F.array_join(F.transform(factors, entry), "; ")).otherwise("none")
 
 
 def explanations(attributed: DataFrame, n_factors: int = N_FACTORS) -> DataFrame:
@@ -76,7 +83,7 @@ def explanations(attributed: DataFrame, n_factors: int = N_FACTORS) -> DataFrame
         *(F.col("customer_id"), 100 * F.col("churn_probability"), band, _in_words("risk"), _in_words("protective")),
     )
     return (
-        attributed.select("customer_id", "churn_probability", _factors().alias("factors"))
+        attributed.select("customer_id", "churn_probability", "country_name", _factors().alias("factors"))
         .withColumns({"risk": _strongest(1, n_factors), "protective": _strongest(-1, n_factors)})
         .select(
             "customer_id",
@@ -92,7 +99,7 @@ def explanations(attributed: DataFrame, n_factors: int = N_FACTORS) -> DataFrame
 
 
 def linear_attributions(model: PipelineModel, data: TrainingData, rows: DataFrame) -> DataFrame:
-    """Attributions of a ``fit_logistic`` model: each coefficient times the scaled input's distance from its train mean."""
+    """For a ``fit_logistic`` model, each coefficient times the scaled input's distance from its train mean."""
     scaler, _, regression, _ = model.stages
     weights = dict(zip(LINEAR_INPUTS, regression.coefficients.toArray().tolist()))
     means = scaler.transform(data.train).agg(*(F.avg(name).alias(name) for name in weights)).first()

@@ -12,9 +12,9 @@ from tillmark.models.base import Learned, Learner
 from tillmark.models.blocks import shard_count
 from tillmark.models.engineering import DERIVED_FEATURES, FeatureEngineer
 from tillmark.operators.cleaning import MISSING_FLAGS
-from tillmark.operators.quantiles import column_medians
+from tillmark.operators.quantiles import column_quantiles
 from tillmark.operators.splits import with_fold
-from tillmark.runtime import collect_bounded, concurrently, local_frame, materialise
+from tillmark.runtime import concurrently, distinct_values, local_frame, materialise
 from tillmark.sources.schemas import MEASURES
 
 NUMERIC_INPUTS = (*MEASURES, "return_rate_raw", "is_uk", *MISSING_FLAGS, *DERIVED_FEATURES)
@@ -24,6 +24,9 @@ INPUT_NAMES = (*NUMERIC_INPUTS, "country_name")
 MAX_COUNTRIES = 10_000
 N_FOLDS = 5
 
+# Boosted trees split an input only between its quantile bins. The number is even, so one edge is the median.
+MAX_BINS = 64
+
 # Tells MLlib that there are two classes even if the train rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -53,17 +56,18 @@ class InputEncoderModel(Learned):
 
 
 class InputEncoder(Learner):
-    """Learns each input's exact median, or 0 where it has no value, and the countries in code point order."""
+    """Learns each input's bin edges and exact median, 0 where it has no value, and the countries in order."""
 
     def _fit(self, dataset: DataFrame) -> InputEncoderModel:
-        medians, countries = concurrently(
+        grids, countries = concurrently(
             dataset.sparkSession,
-            lambda: column_medians(dataset, NUMERIC_INPUTS),
-            lambda: collect_bounded(dataset.select("country_name").dropna().distinct(), MAX_COUNTRIES, "countries"),
+            lambda: column_quantiles(dataset, NUMERIC_INPUTS, MAX_BINS),
+            lambda: distinct_values(dataset.where("country_name is not null"), "country_name", MAX_COUNTRIES),
         )
         return InputEncoderModel(
-            medians={name: medians.get(name, 0.0) for name in NUMERIC_INPUTS},
-            countries=sorted(row.country_name for row in countries),
+            medians={name: grids[name][MAX_BINS // 2] if name in grids else 0.0 for name in NUMERIC_INPUTS},
+            cuts=[sorted(set(grids.get(name, ())))[:-1] for name in NUMERIC_INPUTS],
+            countries=sorted(countries),
         )
 
 
@@ -112,6 +116,11 @@ class TrainingData:
     def n_countries(self) -> int:
         return len(self.preprocessing.stages[-1].countries)
 
+    @property
+    def cuts(self) -> list[list[float]]:
+        """The edges between the quantile bins of each numeric input."""
+        return self.preprocessing.stages[-1]["cuts"]
+
     def end_to_end(self, model: Transformer) -> PipelineModel:
         """A model of these inputs as a pipeline that scores raw feature rows."""
         stages = model.stages if isinstance(model, PipelineModel) else [model]

@@ -48,6 +48,11 @@ def _condensed(histories: DataFrame, *details: str) -> DataFrame:
     return materialise(kinds.agg(F.count("*").alias("n")))
 
 
+def _over_customers(term: Column, rows: Column) -> Column:
+    """A term of the likelihood summed over one kind of condensed rows. Short sums compile to faster code."""
+    return F.sum(F.when(rows, F.col("n") * term))
+
+
 def fit_purchases(histories: DataFrame, penalty: float = PENALTY) -> PurchaseFit:
     """Fit the BG/NBD model to rows of ``purchase_histories``. Alpha is penalised in units of the longest history."""
     kinds = _condensed(histories, "recency", "age_days")
@@ -64,12 +69,12 @@ def fit_purchases(histories: DataFrame, penalty: float = PENALTY) -> PurchaseFit
         x, until_last, until_now = F.col("frequency"), F.col("recency") + alpha, F.col("age_days") + alpha
 
         def log_rising(base: Column) -> Column:
-            return log_gamma(base + x) - log_gamma(base)
+            return _over_customers(log_gamma(base + x) - log_gamma(base), F.isnull("age_days"))
 
-        by_frequency = log_rising(r) + log_rising(b) - log_rising(a + b) + r * F.ln(alpha)
         log_odds_of_having_left = F.ln(a) - F.ln(x - 1 + b) + (r + x) * F.ln(until_now / until_last)
-        by_timing = F.when(x > 0, softplus(log_odds_of_having_left)).otherwise(0.0) - (r + x) * F.ln(until_now)
-        likelihood = F.sum(F.col("n") * F.when(F.isnull("age_days"), by_frequency).otherwise(by_timing))
+        timing = F.when(x > 0, softplus(log_odds_of_having_left)).otherwise(0.0) - (r + x) * F.ln(until_now)
+        by_timing = _over_customers(timing + r * F.ln(alpha), F.isnotnull("age_days"))
+        likelihood = log_rising(r) + log_rising(b) - log_rising(a + b) + by_timing
         return penalty * F.max(r * r + (alpha / longest) * (alpha / longest) + a * a + b * b) - likelihood / n_customers
 
     mean_gap = max(days / repeats, 1.0)
@@ -90,7 +95,8 @@ def fit_spend(histories: DataFrame, penalty: float = PENALTY) -> SpendFit:
         shape = p * x
         by_frequency = log_gamma(shape + q) - log_gamma(shape) - log_gamma(q) + q * F.ln(v) + shape * F.ln(x)
         by_spend = (shape - 1) * F.ln(mean_spend) - (shape + q) * F.ln(x * mean_spend + v)
-        likelihood = F.sum(F.col("n") * F.when(mean_spend.isNull(), by_frequency).otherwise(by_spend))
+        is_tally = mean_spend.isNull()
+        likelihood = _over_customers(by_frequency, is_tally) + _over_customers(by_spend, ~is_tally)
         return penalty * F.max(p * p + q * q + v * v) - likelihood / n_customers
 
     best = minimise(_condensed(repeaters, "monetary_value"), objective, np.log([[10.0, 1.0, 10.0]]))

@@ -30,7 +30,9 @@ def clean_features(features: DataFrame) -> DataFrame:
 
 def treatment_log(features: DataFrame) -> DataFrame:
     """What ``clean_features`` does to each treated column, and to how many rows."""
-    treatments = {name: (F.isnull(name), f"left null and flagged in {flag}") for name, flag in zip(GAP_COLUMNS, MISSING_FLAGS)}
+    treatments = {
+        name: (F.isnull(name), f"left null and flagged in {flag}") for name, flag in zip(GAP_COLUMNS, MISSING_FLAGS)
+    }
     treatments["return_rate"] = (
         F.col("return_rate") > MAX_RETURN_RATE,
         f"capped at {MAX_RETURN_RATE}, with the original in return_rate_raw",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.codes import invoice_type
@@ -30,25 +30,29 @@ def _field_pattern(kind: str) -> str:
 _RECORD = r"\A" + ",".join(_field_pattern(kind) for kind in RAW_TYPES.values()) + r"\z"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _typed(field: str, kind: str) -> str:
+    """SQL for the value of a well-formed field: null if it is empty or out of its type's range."""
+    if kind != "string":
+        return f"""try_cast(replace({field}, '"') as {kind})"""
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if({field} in ('', '""'), null, if(startswith({field}, '"'), {unquoted}, {field}))"""
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add a ``status`` (ok, header or malformed) and the eight typed fields, which are null unless it is ok."""
     text = F.col("csv_text")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_TEXT_FIELD}),"), 1)
-    split = records.withColumn("_fields", F.when(text.rlike(_RECORD), fields))
-
-    values = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(RAW_COLUMNS)}
-    is_valid = F.col("_fields").isNotNull()
-    for name in ("quantity", "invoice_date"):
-        is_valid &= values[name].isNull() | values[name].try_cast(RAW_TYPES[name]).isNotNull()
-    status = F.when(text.startswith(HEADER_PREFIX), "header").when(is_valid, "ok").otherwise("malformed")
-
-    typed = {name: F.when(F.col("status") == "ok", value.try_cast(RAW_TYPES[name])) for name, value in values.items()}
-    return split.withColumn("status", status).withColumns(typed).drop("_fields")
+    typed = (
+        records.withColumn("fields", F.when(text.rlike(_RECORD), fields))
+        .selectExpr(*records.columns, *(f"get(fields, {at}) as {name}_field" for at, name in enumerate(RAW_COLUMNS)))
+        .selectExpr("*", *(f"{_typed(f'{name}_field', kind)} as {name}" for name, kind in RAW_TYPES.items()))
+    )
+    # The patterns let through a quantity beyond 32 bits and a day that no calendar has.
+    in_range = [f"""({name} is not null or {name}_field in ('', '""'))""" for name in ("quantity", "invoice_date")]
+    status = F.when(text.startswith(HEADER_PREFIX), "header").when(F.expr(" and ".join(in_range)), "ok")
+    return typed.withColumn("status", status.otherwise("malformed")).selectExpr(
+        *records.columns, "status", *(f"if(status = 'ok', {name}, null) as {name}" for name in RAW_COLUMNS)
+    )
 
 
 def quarantined_records(parsed: DataFrame) -> DataFrame:

@@ -130,11 +130,12 @@ def approximate_feature_drift(reference: DataFrame, current: DataFrame, columns:
     """
     cells = melt(both_sides(reference, current, columns), columns, ["is_reference"]).where("value is not null")
     levels = ", ".join(f"{step / SKETCH_STEPS}d" for step in range(1, SKETCH_STEPS + 1))
+    ascending = Window.partitionBy("feature").orderBy("value")
     marks = (
         cells.groupBy("feature", "is_reference")
         .agg(F.count("*").alias("n"), F.expr(f"percentile_approx(value, array({levels}), 2000) as sketch"))
         .select("feature", "is_reference", "n", F.posexplode("sketch").alias("at", "value"))
-        .withColumn("lead", F.sum(F.expr("if(is_reference, 1, -1)")).over(Window.partitionBy("feature").orderBy("value")))
+        .withColumn("lead", F.sum(F.expr("if(is_reference, 1, -1)")).over(ascending))
     )
     step = F.col("at") + 1
     is_decile = F.col("is_reference") & (step % (SKETCH_STEPS // PSI_BINS) == 0) & (step < SKETCH_STEPS)

@@ -143,7 +143,9 @@ def confusion_by_threshold(scored: DataFrame, by: Sequence[str], percents: Itera
     )
 
 
-def threshold_performance(scored: DataFrame, by: Sequence[str], percents: Iterable[int] = range(5, 100, 5)) -> DataFrame:
+def threshold_performance(
+    scored: DataFrame, by: Sequence[str], percents: Iterable[int] = range(5, 100, 5)
+) -> DataFrame:
     """How many customers each threshold flags, and with what precision and recall."""
     return confusion_by_threshold(scored, by, percents).select(
         *by,
@@ -163,7 +165,8 @@ def histogram(scores: DataFrame, by: Sequence[str], bins: int = 25) -> DataFrame
         .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) as sizes"), F.sum("count").alias("n"))
         .withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
         .withColumn("n_customers", F.expr("coalesce(try_element_at(sizes, bin_no), 0)"))
-        .selectExpr(*by, "bin_no", f"bin_no / {bins} as lower_edge", "n_customers", f"{bins} * n_customers / n as density")
+        .withColumns({"lower_edge": F.col("bin_no") / bins, "density": bins * F.col("n_customers") / F.col("n")})
+        .select(*by, "bin_no", "lower_edge", "n_customers", "density")
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.calendar import within
@@ -19,46 +21,47 @@ PLAUSIBLE_BEFORE = date(2012, 1, 1)
 _ALWAYS_FITS_BELOW = 10_000
 
 
-def _screen(raw: DataFrame) -> DataFrame:
-    """Add the cleaned ``line`` and the first rule that it breaks, if any, as ``reject_reason``."""
-    invoice_no = F.upper(stripped("invoice"))
-    unit_price = F.col("price").try_cast("decimal(12,2)")
-    line_revenue = (F.col("quantity") * unit_price).try_cast("decimal(16,2)")
+def _requirements() -> dict[str, Column]:
+    """What must be true of a raw row, by the reason that it is rejected for otherwise."""
+    revenue = "try_cast(quantity * try_cast(price as decimal(12,2)) as decimal(16,2))"
     customer = F.col("customer_id")
-    line = F.struct(
-        invoice_no.alias("invoice_no"),
-        invoice_type(invoice_no).alias("invoice_type"),
-        F.upper(stripped("stock_code")).alias("stock_code"),
-        stripped("description").alias("description"),
-        "quantity",
-        F.col("invoice_date").alias("invoice_ts"),
-        unit_price.alias("unit_price"),
-        line_revenue.alias("line_revenue"),
-        customer.try_cast("bigint").alias("customer_id"),
-        stripped("country").alias("country_name"),
-    )
-    requirements = {
-        "invoice_number": F.length(invoice_no).isin(6, 7),
+    return {
+        "invoice_number": F.length(F.upper(stripped("invoice"))).isin(6, 7),
         "stock_code": stripped("stock_code") != "",
         "country": stripped("country") != "",
         "quantity": F.col("quantity") != 0,
         "invoice_date": within("invoice_date", PLAUSIBLE_FROM, PLAUSIBLE_BEFORE),
-        "price": (F.abs("price") < _ALWAYS_FITS_BELOW) | line_revenue.isNotNull(),
+        "price": F.expr(f"abs(price) < {_ALWAYS_FITS_BELOW} or {revenue} is not null"),
         "customer_id": customer.isNull() | ((customer > 0) & (customer < 2.0**63) & (customer == F.rint(customer))),
     }
-    broken = [F.when(~holds.eqNullSafe(True), reason) for reason, holds in requirements.items()]
-    return raw.withColumns({"line": line, "reject_reason": F.coalesce(*broken)})
 
 
 def accepted_lines(raw: DataFrame) -> DataFrame:
     """The cleaned lines. Repeats are kept, as tills log each pick. Columns beyond the raw ones pass through."""
-    extra = [name for name in raw.columns if name not in RAW_COLUMNS]
-    return _screen(raw).where("reject_reason is null").select("line.*", *extra)
+    cleaned = raw.where(reduce(and_, _requirements().values())).withColumns(
+        {"invoice_no": F.upper(stripped("invoice")), "unit_price": F.col("price").try_cast("decimal(12,2)")}
+    )
+    return cleaned.select(
+        "invoice_no",
+        invoice_type(F.col("invoice_no")).alias("invoice_type"),
+        F.upper(stripped("stock_code")).alias("stock_code"),
+        stripped("description").alias("description"),
+        "quantity",
+        F.col("invoice_date").alias("invoice_ts"),
+        "unit_price",
+        F.expr("try_cast(quantity * unit_price as decimal(16,2)) as line_revenue"),
+        F.expr("try_cast(customer_id as bigint) as customer_id"),
+        stripped("country").alias("country_name"),
+        *(name for name in raw.columns if name not in RAW_COLUMNS),
+    )
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The other rows, unchanged, with their ``reject_reason``."""
-    return _screen(raw).where("reject_reason is not null").drop("line")
+    """The other rows, unchanged, with the first rule that they break as ``reject_reason``."""
+    requirements = _requirements()
+    broken = [F.when(~holds.eqNullSafe(True), reason) for reason, holds in requirements.items()]
+    is_accepted = reduce(and_, requirements.values()).eqNullSafe(True)
+    return raw.where(~is_accepted).withColumn("reject_reason", F.coalesce(*broken))
 
 
 def rejection_counts(raw: DataFrame) -> DataFrame:

@@ -19,6 +19,22 @@ from tillmark.runtime import materialise
 Order = Sequence[str | Column]
 
 
+def _is_single(sliced: DataFrame) -> bool:
+    """Whether adaptive execution found the rows too few to be worth a second slice."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
+def _totals_within_slices(sliced: DataFrame, keys: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sliced.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"cum_{name}") for name in counts),
+        *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
+    )
+
+
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
     """Add ``cum_<name>``, up to and including the row, and the group's ``total_<name>`` for each count.
 
@@ -26,6 +42,8 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Se
     """
     sliced = materialise(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     keys = ["_slice", *by]
+    if _is_single(sliced):
+        return _totals_within_slices(sliced.coalesce(1), keys, order, counts).drop("_slice")
 
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -42,16 +60,7 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Se
         )
         .where("_slices > 1")
     )
-
-    rows = Window.partitionBy(*keys).orderBy(*order)
-    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = sliced.select(
-        "*",
-        *(F.sum(name).over(so_far).alias(f"cum_{name}") for name in counts),
-        *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
-    )
-    return join_groups(within, F.broadcast(carried), keys).selectExpr(
+    return join_groups(_totals_within_slices(sliced, keys, order, counts), F.broadcast(carried), keys).selectExpr(
         *frame.columns,
         *(f"cum_{name} + coalesce(_before_{name}, 0) as cum_{name}" for name in counts),
         *(f"coalesce(_all_{name}, total_{name}) as total_{name}" for name in counts),
@@ -69,6 +78,9 @@ def with_rank(frame: DataFrame, by: Sequence[str], order: Order, name: str, size
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
+    if not by and not size and _is_single(sliced):
+        return sliced.selectExpr(*frame.columns, f"_id + 1 as {name}")
+
     keys = ["_slice", *by]
     group = Window.partitionBy(*by)
     offsets = (

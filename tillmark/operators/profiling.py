@@ -158,7 +158,8 @@ def numeric_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
         F.expr("count_if(value = 0) as n_zero"),
     )
     quartiles = exact_quantiles(cells, "value", 4, keys).drop("n_values")
-    named = [F.get("quantiles", at).alias(name) for at, name in enumerate(["min_value", "q25", "q50", "q75", "max_value"])]
+    levels = ("min_value", "q25", "q50", "q75", "max_value")
+    named = [F.get("quantiles", at).alias(name) for at, name in enumerate(levels)]
     return join_groups(moments, quartiles, keys).select(
         *keys, "n_values", "mean_value", "std_value", *named, "skew", "n_negative", "n_zero"
     )

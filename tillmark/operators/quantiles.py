@@ -34,15 +34,21 @@ def distribution(
     return running_totals(counted, by, ["value"], list(samples))
 
 
-def quantile_grid(parts: int, sample: str = "n") -> Column:
-    """Aggregate a ``distribution`` into a sample's quantiles at 0, 1/parts, ..., 1; null if it is empty."""
-    # A value fills the positions from cum - n to cum - 1. It is needed if a quantile falls on one of
-    # them or on the position just before; testing the first quantile from there on settles that.
+def _borders_on_quantile(parts: int, sample: str) -> str:
+    """A condition on the rows of a ``distribution`` that at most two per quantile meet.
+
+    A value fills the positions from cum - n to cum - 1. It is needed if a quantile falls on one of them
+    or on the position just before; testing the first quantile from there on settles that.
+    """
     last = f"greatest(total_{sample} - 1, 1)"
     next_level = f"(greatest(cum_{sample} - {sample} - 1, 0) * {parts} + {last} - 1) div {last}"
-    is_needed = f"{sample} > 0 and ({next_level}) * {last} div {parts} < cum_{sample}"
-    marks = f"sort_array(collect_list(if({is_needed}, struct(cum_{sample} as upto, value), null)))"
+    return f"{sample} > 0 and ({next_level}) * {last} div {parts} < cum_{sample}"
 
+
+def quantile_grid(parts: int, sample: str = "n") -> Column:
+    """Aggregate a ``distribution`` into a sample's quantiles at 0, 1/parts, ..., 1; null if it is empty."""
+    mark = f"if({_borders_on_quantile(parts, sample)}, struct(cum_{sample} as upto, value), null)"
+    marks = f"sort_array(collect_list({mark}))"
     scaled = f"level * (max(total_{sample}) - 1)"
     neighbours = F.expr(
         f"""transform(sequence(0, {parts}), level -> struct(
@@ -58,8 +64,9 @@ def exact_quantiles(frame: DataFrame, value: str, parts: int, by: Sequence[str]
     """Per group, ``n_values`` and the array ``quantiles`` at 0, 1/parts, ..., 1."""
     return (
         distribution(frame, value, by)
+        .where(_borders_on_quantile(parts, "n"))
         .groupBy(*by)
-        .agg(F.sum("n").alias("n_values"), quantile_grid(parts).alias("quantiles"))
+        .agg(F.max("total_n").alias("n_values"), quantile_grid(parts).alias("quantiles"))
     )
 
 

@@ -6,7 +6,9 @@ Each table settles that by a rule that does not depend on the order of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.errors import DataError
@@ -14,7 +16,7 @@ from tillmark.functions.codes import invoice_type, item_type
 from tillmark.operators.guards import repeated_keys
 from tillmark.operators.ordering import with_rank
 from tillmark.operators.reshape import aggregate_to_rows, broadcast_if_small, stack
-from tillmark.runtime import materialise
+from tillmark.runtime import materialise, spread
 
 PRIMARY_KEYS = {
     "countries": "country_id",
@@ -33,15 +35,6 @@ FOREIGN_KEYS = (
     ("invoice_lines", "stock_code", "products"),
 )
 
-# What the design takes to be single-valued, as a key and the column that should depend on it.
-ASSUMED_DEPENDENCIES = {
-    "invoice_customer": ("invoice_no", "customer_id"),
-    "invoice_country": ("invoice_no", "country_name"),
-    "invoice_time": ("invoice_no", "invoice_ts"),
-    "customer_country": ("customer_id", "country_name"),
-    "code_description": ("stock_code", "description"),
-}
-
 
 def _modal(counted: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, the non-null value with the most ``n_lines``, ties to the smallest; null if there is none."""
@@ -82,7 +75,7 @@ def customers(counted_lines: DataFrame, country_ids: DataFrame) -> DataFrame:
     )
     return (
         _modal(counted, "customer_id", "country_name")
-        .join(broadcast_if_small(country_ids), "country_name")
+        .join(country_ids, "country_name")
         .selectExpr("customer_id", "country_id as primary_country_id", "country_name")
     )
 
@@ -90,10 +83,9 @@ def customers(counted_lines: DataFrame, country_ids: DataFrame) -> DataFrame:
 def invoices(rows: DataFrame, country_ids: DataFrame) -> DataFrame:
     """One header per invoice, with the earliest time and the smallest customer and country on its lines."""
     return (
-        rows.groupBy("invoice_no")
-        .agg(*(F.min(name).alias(name) for name in ("customer_id", "country_name", "invoice_ts")))
-        .join(broadcast_if_small(country_ids), "country_name")
-        .select("invoice_no", "customer_id", "country_id", "invoice_ts")
+        rows.join(country_ids, "country_name")
+        .groupBy("invoice_no")
+        .agg(*(F.min(name).alias(name) for name in ("customer_id", "country_id", "invoice_ts")))
         .withColumn("invoice_type", invoice_type(F.col("invoice_no")))
     )
 
@@ -108,65 +100,66 @@ def relational_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """All five tables by name."""
     headers = materialise(header_variants(lines))
     country_ids = countries(headers)
+    lookup = broadcast_if_small(country_ids)
     return {
         "countries": country_ids,
-        "customers": customers(headers, country_ids),
+        "customers": customers(headers, lookup),
         "products": products(lines),
-        "invoices": invoices(headers, country_ids),
-        "invoice_lines": invoice_lines(lines),
+        "invoices": invoices(headers, lookup),
+        "invoice_lines": invoice_lines(spread(lines, "invoice_no")),
     }
 
 
+def _repeated_serials(table: DataFrame, key: str) -> DataFrame:
+    """The runs of 64 serial numbers in which one repeats. As bit masks, few of them have to be shuffled."""
+    has_repeat = F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({key} & 63)))) as has_repeat")
+    return table.groupBy(F.shiftright(key, 6)).agg(has_repeat).where("has_repeat")
+
+
 def require_integrity(tables: dict[str, DataFrame]) -> None:
     """Fail unless every primary key is unique and every reference resolves."""
-    findings = [
-        repeated_keys(tables[name], [key]).select(F.lit(f"{name}.{key} repeats").alias("problem"))
-        for name, key in PRIMARY_KEYS.items()
-    ]
+    findings = []
+    for name, key in PRIMARY_KEYS.items():
+        repeats = _repeated_serials(tables[name], key) if key == "line_id" else repeated_keys(tables[name], [key])
+        findings.append(repeats.select(F.lit(f"{name}.{key} repeats").alias("problem")))
     for name, column, parent in FOREIGN_KEYS:
         key = PRIMARY_KEYS[parent]
         used = tables[name].select(F.col(column).alias(key)).dropna().distinct()
         dangling = used.join(tables[parent], key, "left_anti")
         findings.append(dangling.select(F.lit(f"{name}.{column} is not in {parent}").alias("problem")))
-    problems = stack(findings).groupBy("problem").count().collect()
+    problems = stack(findings).distinct().collect()
     if problems:
-        raise DataError("; ".join(sorted(f"{row.problem} ({row['count']} values)" for row in problems)))
+        raise DataError("; ".join(sorted(row.problem for row in problems)))
+
+
+def _conflicts(rows: DataFrame, key: Sequence[str], variants: Mapping[str, Column]) -> DataFrame:
+    """For each named count per key: the number of keys, of those with a count above 1, and the largest count."""
+    per_key = rows.dropna(subset=key).groupBy(*key).agg(*(count.alias(name) for name, count in variants.items()))
+    summaries = [
+        {
+            "dependency": F.lit(name),
+            "n_keys": F.count("*"),
+            "n_conflicts": F.expr(f"count_if({name} > 1)"),
+            "max_variants": F.expr(f"coalesce(max({name}), 0)"),
+        }
+        for name in variants
+    ]
+    return aggregate_to_rows(per_key, summaries)
 
 
 def key_audit(lines: DataFrame) -> DataFrame:
-    """How often each assumed dependency fails, and how often an invoice repeats a code, from one scan."""
-    pairs = {**ASSUMED_DEPENDENCIES, "invoice_code_lines": ("invoice_no", "stock_code")}
-    columns = list(dict.fromkeys(name for pair in pairs.values() for name in pair))
-
-    finding = F.lit(None)
-    for dependency, (key, other) in pairs.items():
-        counts_lines = dependency not in ASSUMED_DEPENDENCIES
-        found = F.struct(
-            F.lit(dependency).alias("dependency"),
-            F.col(key).cast("string").alias("key"),
-            (F.col(other) if counts_lines else F.lit("")).alias("second_key"),
-            (F.count("*") if counts_lines else F.col(other).isNotNull().cast("bigint")).alias("variants"),
-        )
-        finding = F.when(F.grouping(key) + F.grouping(other) == 0, found).otherwise(finding)
-
-    per_key = (
-        lines.groupingSets([list(pair) for pair in pairs.values()], *columns)
-        .agg(finding.alias("finding"))
-        .select("finding.*")
-        .where("key is not null")
-        .groupBy("dependency", "key", "second_key")
-        .agg(F.sum("variants").alias("variants"))
+    """How often the lines disagree on what the design takes to be single-valued, or repeat a code on an invoice."""
+    headers = materialise(lines.select("invoice_no", "customer_id", "country_name", "invoice_ts").distinct())
+    per_invoice = {
+        "invoice_customer": F.count_distinct("customer_id"),
+        "invoice_country": F.count_distinct("country_name"),
+        "invoice_time": F.count_distinct("invoice_ts"),
+    }
+    return stack(
+        [
+            _conflicts(headers, ["invoice_no"], per_invoice),
+            _conflicts(headers, ["customer_id"], {"customer_country": F.count_distinct("country_name")}),
+            _conflicts(lines, ["stock_code"], {"code_description": F.count_distinct("description")}),
+            _conflicts(lines, ["invoice_no", "stock_code"], {"invoice_code_lines": F.count("*")}),
+        ]
     )
-    variants = F.col("variants")
-    summaries = []
-    for dependency in pairs:
-        own = F.col("dependency") == dependency
-        summaries.append(
-            {
-                "dependency": F.lit(dependency),
-                "n_keys": F.count_if(own),
-                "n_conflicts": F.count_if(own & (variants > 1)),
-                "max_variants": F.coalesce(F.max(F.when(own, variants)), F.lit(0)),
-            }
-        )
-    return aggregate_to_rows(per_key, summaries)

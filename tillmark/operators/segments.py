@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.aggregates import total
 from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.reshape import attach, melt
-from tillmark.runtime import collect_bounded, materialise
+from tillmark.runtime import distinct_values, materialise
 
 # Cluster numbers are arbitrary, so names go out in this order to the remaining cluster whose median of
 # the feature is highest (1) or lowest (-1).
@@ -74,7 +74,7 @@ def contingency(frame: DataFrame, first: str, second: str, by: Sequence[str] = (
 
 def with_empty_cells(cells: DataFrame, first: str, second: str) -> DataFrame:
     """A contingency table that also lists, with 0, the combinations of occurring values that nobody has."""
-    columns = [row[0] for row in collect_bounded(cells.select(second).distinct(), MAX_CROSSTAB_COLUMNS, f"{second} values")]
+    columns = distinct_values(cells, second, MAX_CROSSTAB_COLUMNS)
     every_column = F.lit(columns).cast(f"array<{dict(cells.dtypes)[second]}>")
     return (
         cells.groupBy(first)
@@ -90,7 +90,7 @@ def adjusted_rand_index(cells: DataFrame, first: str, second: str, by: Sequence[
     pairs = cells.groupingSets([[*by, first, second], [*by, first], [*by, second], [*by]], *by, first, second).agg(
         (2 * F.grouping(first) + F.grouping(second)).alias("level"), (size * (size - 1)).alias("pairs")
     )
-    in_both, in_first, in_second, in_all = (total("pairs", F.col("level") == level).cast("double") for level in range(4))
+    in_both, in_first, in_second, in_all = (total("pairs", F.col("level") == at).cast("double") for at in range(4))
     by_chance = in_first * in_second / in_all
     is_trivial = (in_first == in_second) & ((in_first == 0) | (in_first == in_all))
     index = F.when(is_trivial, 1.0).otherwise((in_both - by_chance) / ((in_first + in_second) / 2 - by_chance))

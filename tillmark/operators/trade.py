@@ -58,19 +58,28 @@ def merchandise(trade: Trade) -> DataFrame:
     return charged_goods(trade.lines, trade.products).join(sales(trade.invoices), "invoice_no")
 
 
+def goods_per_invoice(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``order_value`` and ``order_items`` of each invoice number's charged goods."""
+    return (
+        charged_goods(lines, products)
+        .groupBy("invoice_no")
+        .agg(F.sum(line_revenue()).cast(MONEY).alias("order_value"), F.sum("quantity").alias("order_items"))
+    )
+
+
+def as_orders(goods: DataFrame, customer_sales: DataFrame) -> DataFrame:
+    """The rows of ``goods_per_invoice`` that belong to one of the ``sales``, with its customer and date."""
+    return goods.join(customer_sales, "invoice_no").selectExpr(
+        "invoice_no", "customer_id", "day as order_date", "order_value", "order_items"
+    )
+
+
 def orders(trade: Trade, start: date | None = None, end: date | None = None) -> DataFrame:
     """One row per invoice with merchandise in ``[start, end)``.
 
     Lines are summed before they meet their invoice, so the join is one to one and reuses that shuffle.
     """
-    totals = (
-        charged_goods(trade.lines, trade.products)
-        .groupBy("invoice_no")
-        .agg(F.sum(line_revenue()).alias("value"), F.sum("quantity").alias("order_items"))
-    )
-    return totals.join(sales(trade.invoices, start, end), "invoice_no").selectExpr(
-        "invoice_no", "customer_id", "day as order_date", f"cast(value as {MONEY}) as order_value", "order_items"
-    )
+    return as_orders(goods_per_invoice(trade.lines, trade.products), sales(trade.invoices, start, end))
 
 
 def credit_notes(invoices: DataFrame, lines: DataFrame, end: date | None = None) -> DataFrame:

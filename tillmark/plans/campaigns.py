@@ -45,4 +45,4 @@ def rehearsal_benchmark(
 ) -> DataFrame:
     """Set targeting by risk against targeting by the assumed uplift itself, which bounds what any model can gain."""
     rehearsal = materialise(campaign_rehearsal(spark, data_dir, cutoff, seed))
-    return campaigns.benchmark(rehearsal, {"risk": "churn_probability", "oracle": "true_uplift"})
+    return campaigns.benchmark(rehearsal, campaigns.YARDSTICKS)

@@ -23,7 +23,8 @@ select *, targeted_share * max_by(qini, n_targeted) over (partition by model_nam
 
 AUUC_RANKING = f"""
 with gains as (
-    select *, qini - random_reference as gain, lead(gain) over (partition by model_name order by n_targeted) as next_gain
+    select *, qini - random_reference as gain,
+           lead(gain) over (partition by model_name order by n_targeted) as next_gain
     from ({QINI_CURVE})
 )
 select model_name, count(*) as n_customers, max_by(qini, n_targeted) as final_qini,

@@ -14,6 +14,7 @@ from tillmark.operators.cleaning import MISSING_FLAGS, clean_features
 from tillmark.operators.evaluation import histogram
 from tillmark.operators.reshape import stack, with_every_feature
 from tillmark.plans.inputs import labelled_partners, logged_scores, partner_snapshot
+from tillmark.plans.training import ensure_final_model
 from tillmark.runtime import concurrently_by_name, map_concurrently, materialise
 from tillmark.settings import COMPARISON_CUTOFF, DEFAULT_DEFINITION, FINAL_MODEL, TRAINING_CUTOFF, ChurnDefinition
 from tillmark.sources.schemas import MEASURES
@@ -62,6 +63,26 @@ def prediction_drift(
     return drift.numeric_drift(materialise(_scoring_runs(spark, data_dir, reference, current)), "score", ["model_name"])
 
 
+def saved_model_drift(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+    current: date = COMPARISON_CUTOFF,
+) -> DataFrame:
+    """Score the train rows and a snapshot with the saved final model, to see a shift before any score is logged.
+
+    There is one row per risk band, and the drift of the whole distribution repeats on each.
+    """
+    model = ensure_final_model(spark, data_dir, Warehouse(spark, warehouse_dir), definition)
+    snapshot = partner_snapshot(spark, data_dir, current)
+    rows = drift.both_sides(train_rows(labelled_partners(spark, data_dir, definition)), snapshot, snapshot.columns)
+    scored = model.transform(rows).withColumn("model_name", F.lit(FINAL_MODEL))
+    scores = materialise(scored.selectExpr("model_name", "is_reference", "churn_probability as score"))
+    overall = drift.numeric_drift(scores, "score", ["model_name"]).drop("n_reference", "n_current")
+    return drift.band_shift(scores, ["model_name"]).join(overall, "model_name", "left")
+
+
 def risk_band_shift(
     spark: SparkSession, data_dir: str, reference: date = TRAINING_CUTOFF, current: date = COMPARISON_CUTOFF
 ) -> DataFrame:
@@ -81,9 +102,11 @@ def _monitor(
     require_tables(spark, data_dir, "partner_features", "partner_labels", "churn_scores")
     train = train_rows(labelled_partners(spark, data_dir, definition))
     engineer = FeatureEngineer().fit(train)
-    inputs = [engineer.transform(side).select(*INPUT_NAMES) for side in (train, partner_snapshot(spark, data_dir, current))]
+    snapshots = train, partner_snapshot(spark, data_dir, current)
+    inputs = [engineer.transform(side).select(*INPUT_NAMES) for side in snapshots]
     runs = _scoring_runs(spark, data_dir, definition.cutoff, current).where(F.col("model_name") == FINAL_MODEL)
-    *sides, scores = map_concurrently(spark, materialise, [*inputs, runs.withColumn("feature", F.lit("churn_probability"))])
+    predictions = runs.withColumn("feature", F.lit("churn_probability"))
+    *sides, scores = map_concurrently(spark, materialise, [*inputs, predictions])
 
     reports = concurrently_by_name(
         spark,
@@ -123,7 +146,9 @@ def drift_monitoring_job(
         return rows.orderBy(F.desc("psi"), "feature")
 
     Warehouse(spark, warehouse_dir).publish(
-        numeric_drift=worst_first("numeric", "ks_statistic", "ks_p_value", "ks_drifted", "reference_mean", "current_mean"),
+        numeric_drift=worst_first(
+            "numeric", "ks_statistic", "ks_p_value", "ks_drifted", "reference_mean", "current_mean"
+        ),
         categorical_drift=worst_first("categorical", "n_categories_reference", "n_categories_current"),
         risk_band_shares=drift.band_shift(scores, []),
         drift_status=drift.drift_status(report),

@@ -34,7 +34,8 @@ def _numeric(sided_cells: str) -> str:
     deciles as ({quantiles("(from present where is_reference)", "value", 10, "feature")}),
     gaps as (
         select *, abs(count(*) filter (is_reference) over so_far / count(*) filter (is_reference) over own
-                      - count(*) filter (not is_reference) over so_far / count(*) filter (not is_reference) over own) as gap
+                      - count(*) filter (not is_reference) over so_far
+                        / count(*) filter (not is_reference) over own) as gap
         from present window own as (partition by feature), so_far as (partition by feature order by value)
     ),
     tests as (

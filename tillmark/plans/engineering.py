@@ -108,4 +108,5 @@ def model_input_matrix(
     labelled = materialise(labelled_partners(spark, data_dir, definition))
     preprocessing = fit_preprocessing(train_rows(labelled))
     n_slots = F.lit(len(preprocessing.stages[-1].countries)).alias("n_country_slots")
-    return preprocessing.transform(labelled).select("customer_id", "is_holdout", *NUMERIC_INPUTS, "country_slot", n_slots)
+    inputs = preprocessing.transform(labelled)
+    return inputs.select("customer_id", "is_holdout", *NUMERIC_INPUTS, "country_slot", n_slots)

@@ -47,7 +47,9 @@ def roc_pr_curves(spark: SparkSession, data_dir: str, definition: ChurnDefinitio
     return evaluation.curves(_scores_with_outcomes(spark, data_dir, definition), PER_MODEL)
 
 
-def reliability_curve(spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION) -> DataFrame:
+def reliability_curve(
+    spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION
+) -> DataFrame:
     """Set each model's mean score against the observed churn in ten equally filled bins."""
     return evaluation.reliability(materialise(_scores_with_outcomes(spark, data_dir, definition)), PER_MODEL)
 

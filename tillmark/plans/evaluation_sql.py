@@ -22,7 +22,8 @@ confusion as (
     from (select *, unnest(range(5, 96))::int as threshold_pct from scored) group by all
 )"""
 
-_RATIOS = """coalesce(tp / nullif(tp + fp, 0), 0) as precision_score, coalesce(tp / nullif(tp + fn, 0), 0) as recall_score,
+_RATIOS = """coalesce(tp / nullif(tp + fp, 0), 0) as precision_score,
+       coalesce(tp / nullif(tp + fn, 0), 0) as recall_score,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) as f1_score"""
 
 CLASSIFICATION_METRICS = f"""

@@ -10,11 +10,12 @@ from tillmark.models import explain
 from tillmark.models.boosting import TUNED, BoostingSettings, fit_boosted_trees
 from tillmark.models.linear import fit_logistic
 from tillmark.operators.evaluation import telling_cases
+from tillmark.operators.labels import training_table
 from tillmark.operators.reshape import attach
-from tillmark.plans.inputs import labelled_partners
 from tillmark.plans.training import ensure_final_model, training_data
-from tillmark.runtime import materialise
+from tillmark.runtime import materialise, spread
 from tillmark.settings import DEFAULT_DEFINITION, ChurnDefinition
+from tillmark.sources.tables import read_tables
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -34,10 +35,11 @@ def explainability_job(
     rows = explain.attribution_rows(attributed)
     importance = materialise(explain.global_importance(rows))
     cases = materialise(telling_cases(attributed.withColumnRenamed("churn_probability", "score"), []).drop("score"))
+    explained = explain.explanations(attributed.join(F.broadcast(cases), "customer_id", "left_semi"))
     Warehouse(spark, warehouse_dir).publish(
         attributions=rows,
         global_importance=importance.orderBy(F.desc("global_importance"), "input_name"),
-        case_explanations=cases.join(explain.explanations(attributed.join(cases, "customer_id", "left_semi")), "customer_id"),
+        case_explanations=cases.join(explained, "customer_id"),
     )
     return attach(rows.drop("input_value"), importance, ["input_name"])
 
@@ -54,8 +56,10 @@ def customer_explanations(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     final_model = ensure_final_model(spark, data_dir, warehouse, definition)
-    scored = final_model.transform(labelled_partners(spark, data_dir, definition))
-    return explain.explanations(explain.with_attributions(scored, warehouse.load_model("uncalibrated").stages[-1]))
+    features, labels = read_tables(spark, data_dir, "partner_features", "partner_labels")
+    scored = final_model.transform(training_table(spread(features, "customer_id"), labels, definition))
+    attributed = explain.with_attributions(scored, warehouse.load_model("uncalibrated").stages[-1])
+    return warehouse.publish(customer_explanations=explain.explanations(attributed)).read("customer_explanations")
 
 
 def logistic_attributions(

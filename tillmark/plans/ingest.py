@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmark.operators import deliveries, relational
 from tillmark.operators.normalise import accepted_lines, rejected_lines, rejection_counts
-from tillmark.operators.reshape import stack
-from tillmark.runtime import materialise
+from tillmark.operators.reshape import broadcast_if_small, stack
+from tillmark.runtime import concurrently, materialise, spread
 from tillmark.sources.schemas import RAW_COLUMNS
 from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Release, Replace, Upsert, Warehouse
@@ -49,13 +49,13 @@ def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each identified customer the country that most of their lines went to."""
     counted = materialise(relational.customer_country_counts(_export_lines(spark, data_dir)))
-    return relational.customers(counted, relational.countries(counted))
+    return relational.customers(counted, broadcast_if_small(relational.countries(counted)))
 
 
 def build_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the export up to one header per invoice."""
     headers = materialise(relational.header_variants(_export_lines(spark, data_dir)))
-    return relational.invoices(headers, relational.countries(headers))
+    return relational.invoices(headers, broadcast_if_small(relational.countries(headers)))
 
 
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,13 @@ def relational_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    return materialise(deliveries.parse_records(spread(records, "record_id")))
+
+
 def csv_typed_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type the delivered CSV records, publish the good ones and quarantine the malformed ones."""
-    parsed = materialise(deliveries.parse_records(read_table(spark, data_dir, "late_records")))
+    parsed = _parsed(read_table(spark, data_dir, "late_records"))
     Warehouse(spark, warehouse_dir).publish(
         delivered_lines=parsed.where("status = 'ok'").select("record_id", "file_date", *RAW_COLUMNS),
         malformed_records=parsed.where("status = 'malformed'").select("record_id", "file_date", "csv_text"),
@@ -110,16 +114,18 @@ def late_invoice_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     records, invoices, lines = read_tables(spark, data_dir, "late_records", "invoices", "invoice_lines")
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has("store_invoices"):
-        warehouse.publish(store_invoices=deliveries.mergeable_headers(invoices), store_invoice_lines=lines)
 
-    parsed = materialise(deliveries.parse_records(records))
+    def copy_store() -> None:
+        if not warehouse.has("store_invoices"):
+            warehouse.publish(store_invoices=deliveries.mergeable_headers(invoices), store_invoice_lines=lines)
+
+    parsed, _ = concurrently(spark, lambda: _parsed(records), copy_store)
     delivered = materialise(deliveries.latest_delivered_lines(parsed))
     headers = materialise(deliveries.header_changes(delivered, warehouse.read("store_invoices")))
     merged = warehouse.publish(
         Upsert("store_invoices", headers, ["invoice_no"]),
         Upsert("store_invoice_lines", deliveries.line_changes(delivered, headers), ["invoice_no"]),
-        quarantined_records=deliveries.quarantined_records(parsed),
+        Upsert("quarantined_records", deliveries.quarantined_records(parsed), ["record_id"]),
     )
     return deliveries.with_line_totals(merged.read("store_invoices"), merged.read("store_invoice_lines")).select(
         "invoice_no", "customer_id", "invoice_ts", "invoice_type", "merge_action", "n_lines", "revenue"

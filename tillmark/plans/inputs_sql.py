@@ -25,7 +25,8 @@ SCORES = "scores as (select distinct * from churn_scores where score is not null
 
 def cells(table: str, columns: tuple[str, ...] = MEASURES, keep: str = "null as nothing", kind: str = "double") -> str:
     """A query with one row of ``feature`` and ``value`` per cell."""
-    return "\nunion all ".join(f"select {keep}, '{name}' as feature, {name}::{kind} as value from {table}" for name in columns)
+    selects = [f"select {keep}, '{name}' as feature, {name}::{kind} as value from {table}" for name in columns]
+    return "\nunion all ".join(selects)
 
 
 def quantiles(table: str, value: str, parts: int, by: str = "true as everyone") -> str:
@@ -41,7 +42,8 @@ def quantiles(table: str, value: str, parts: int, by: str = "true as everyone")
            [if({low} = {high}, {low}, round({low} + ({high} - {low}) * {steps} / {parts}, 9))
             for level in range({parts + 1})] as quantiles,
            list_sort(list_distinct(quantiles))[2:-2] as edges
-    from (select {by}, list_sort(list({value}::double)) as ordered from {table} where {value} is not null group by all)"""
+    from (select {by}, list_sort(list({value}::double)) as ordered
+          from {table} where {value} is not null group by all)"""
 
 
 def bin_of(value: str, edges: str = "edges") -> str:
@@ -66,4 +68,6 @@ def correlation(x: str, y: str) -> str:
 
 
 def risk_band(probability: str) -> str:
-    return f"case when {probability} >= 0.6 then 'High' when {probability} >= 0.3 then 'Medium' when {probability} >= 0 then 'Low' end"
+    return f"""case when {probability} >= 0.6 then 'High'
+                    when {probability} >= 0.3 then 'Medium'
+                    when {probability} >= 0 then 'Low' end"""

@@ -1,15 +1,27 @@
-"""The whole way from a new shop's raw export to a table that models can be trained on."""
+"""The whole way from a new shop's raw export to a training table, and on to scored and served customers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.operators.trade import Trade
+from tillmark.functions.exact import MONEY
+from tillmark.models.lifetime import fit_purchases, fit_spend
+from tillmark.operators import features, labels, lifetime, priority
+from tillmark.operators.reshape import stack
+from tillmark.operators.splits import with_split
+from tillmark.operators.trade import Trade, activity_ledger
 from tillmark.plans import ingest, snapshots
-from tillmark.settings import DEFAULT_DEFINITION, ChurnDefinition
-from tillmark.sources.tables import read_table
+from tillmark.plans.inputs import final_probabilities, labelled_partners
+from tillmark.plans.segmentation import segmentation_job
+from tillmark.plans.serving import publish_served
+from tillmark.plans.training import population_batch_scoring
+from tillmark.runtime import concurrently, materialise
+from tillmark.settings import COMPARISON_CUTOFF, DEFAULT_DEFINITION, FINAL_MODEL, ChurnDefinition
+from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -35,9 +47,90 @@ def raw_to_feature_export(
     store = [load.read(name) for name in snapshots.STORE_TABLES]
     built = snapshots.publish_snapshots(store, warehouse, definition, [definition.cutoff])
 
-    *trade, customers, _ = store
-    checks = snapshots.validation_reports(
-        Trade(*trade), customers, built.read("customer_features"), built.read("churn_labels"), definition, expected_rows
+    def export() -> DataFrame:
+        rows = snapshots.stored_training_table(built, definition)
+        return snapshots.export_training_table(rows, warehouse, definition)
+
+    def validate() -> None:
+        *trade, customers, _ = store
+        snapshot = built.read("customer_features"), built.read("churn_labels")
+        reports = snapshots.validation_reports(Trade(*trade), customers, *snapshot, definition, expected_rows)
+        warehouse.publish(**reports)
+
+    exported, *_ = concurrently(spark, export, validate, lambda: warehouse.publish(**snapshots.snapshot_reports(built)))
+    return exported
+
+
+def _account_values(ledger: DataFrame, fitted_at: date, cutoffs: Sequence[date]) -> DataFrame:
+    """Each customer's lifetime value as of each cutoff, from value models fitted on the shop's own history."""
+    histories = materialise(lifetime.purchase_histories(ledger, fitted_at))
+    fits = concurrently(ledger.sparkSession, lambda: fit_purchases(histories), lambda: fit_spend(histories))
+    return stack(
+        lifetime.lifetime_values(lifetime.purchase_histories(ledger, cutoff), *(fit.parameters for fit in fits)).select(
+            "customer_id", F.lit(cutoff).alias("cutoff_date"), F.col("clv").try_cast(MONEY).alias("account_value")
+        )
+        for cutoff in cutoffs
+    )
+
+
+def modelling_table_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+    current: date = COMPARISON_CUTOFF,
+) -> DataFrame:
+    """Publish a shop's own features, values and labels in the layout that partner shops deliver.
+
+    Every modelling job can then take the warehouse as its data folder. A stratified fifth of the labelled
+    customers becomes the holdout, and a second snapshot at ``current`` serves the drift reports.
+    """
+    *trade, customers, countries = read_tables(spark, data_dir, *snapshots.STORE_TABLES)
+    trade, cutoffs = Trade(*trade), sorted({definition.cutoff, current})
+    ledger = materialise(activity_ledger(trade, cutoffs[-1] + timedelta(days=1)))
+    measures = features.customer_measures(ledger, cutoffs, definition.lookback_days)
+    outcomes = labels.labels_from_purchases(ledger.where("n_orders > 0"), trade.invoices, [definition])
+    values, split = concurrently(
+        spark, lambda: _account_values(ledger, definition.cutoff, cutoffs), lambda: with_split(outcomes)
+    )
+    rows = (
+        features.with_country(measures, customers, countries)
+        .join(values, ["customer_id", "cutoff_date"], "left")
+        .join(split.select("customer_id", "split_name"), "customer_id", "left")
+        .withColumn("is_holdout", F.col("split_name").eqNullSafe("test"))
+    )
+    release = Warehouse(spark, warehouse_dir).publish(
+        partner_features=rows.drop("split_name"), partner_labels=split.drop("split_name")
+    )
+    return release.read("partner_features")
+
+
+def raw_to_served_customers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+) -> DataFrame:
+    """Take a new shop from its raw export to the served table, with churn, value and segment models of its own.
+
+    The scores and segments are published under the names of the input tables, so that afterwards the
+    evaluation, drift and retention reports run on the warehouse too.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    shop = warehouse.folder.location
+    ingest.stage_export(read_table(spark, data_dir, "raw_lines"), warehouse)
+    ingest.load_staged(warehouse)
+    modelling_table_build(spark, shop, shop, definition)
+
+    scores = population_batch_scoring(spark, shop, shop, definition)
+    segments = segmentation_job(spark, shop, shop, definition).select("customer_id", "segment_name")
+    warehouse.publish(
+        churn_scores=scores.selectExpr(
+            "customer_id", "cutoff_date", f"'{FINAL_MODEL}' as model_name", "churn_probability as score"
+        ),
+        crm_segments=segments,
     )
-    warehouse.publish(**checks, **snapshots.snapshot_reports(built))
-    return snapshots.export_training_table(snapshots.stored_training_table(built, definition), warehouse, definition)
+    snapshot = labelled_partners(spark, shop, definition)
+    values = snapshot.selectExpr("customer_id", "double(account_value) as clv").dropna()
+    at_risk = priority.value_at_risk(values, final_probabilities(spark, shop, definition.cutoff))
+    return publish_served(snapshot, priority.with_quadrant(at_risk), segments, warehouse)

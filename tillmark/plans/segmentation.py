@@ -82,13 +82,14 @@ def segmentation_job(
     outcomes = label_of(read_table(spark, data_dir, "partner_labels"), definition)
     assigned = _clustered(_points(customers)).drop("point")
     members = materialise(assigned.join(customers, "customer_id").join(outcomes, "customer_id", "left"))
-    profiles = materialise(segments.profiles(members, "cluster_id", SEGMENT_FEATURES, {"churn_rate": F.col("is_churned")}))
+    traits = {"churn_rate": F.col("is_churned")}
+    profiles = materialise(segments.profiles(members, "cluster_id", SEGMENT_FEATURES, traits))
 
     medians: dict[int, dict[str, float]] = {}
     for row in profiles.collect():
         medians.setdefault(row.cluster_id, {})[row.feature] = row.median_value
-    names = F.broadcast(local_frame(spark, segments.name_clusters(medians).items(), "cluster_id int, segment_name string"))
-    named, named_profiles = members.join(names, "cluster_id"), profiles.join(names, "cluster_id")
+    names = local_frame(spark, segments.name_clusters(medians).items(), "cluster_id int, segment_name string")
+    named, named_profiles = members.join(F.broadcast(names), "cluster_id"), profiles.join(names, "cluster_id")
     Warehouse(spark, warehouse_dir).publish(
         Replace("customer_segments", named.orderBy("cluster_id", "customer_id"), as_csv=True),
         cluster_profiles=named_profiles.drop("mean_value", "z_score"),
@@ -124,6 +125,7 @@ def segment_stability(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
 
 def cluster_method_agreement(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Cross the k-means segments with four clusters of a hierarchy. Agreement shows that they are no artefact."""
-    clustered = _clustered(_points(_complete_rows(spark, data_dir, cutoff))).withColumnRenamed("cluster_id", "kmeans_cluster")
+    points = _points(_complete_rows(spark, data_dir, cutoff))
+    clustered = _clustered(points).withColumnRenamed("cluster_id", "kmeans_cluster")
     both = with_divisive_cluster(clustered, N_SEGMENTS, "hierarchical_cluster")
     return segments.agreement_table(both, "kmeans_cluster", "hierarchical_cluster")

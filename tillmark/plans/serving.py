@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillmark.operators.trade import Trade, activity_ledger, purchase_ledger
 from tillmark.plans.inputs import final_probabilities
 from tillmark.plans.snapshots import STORE_TABLES
 from tillmark.plans.value import deployed_value_at_risk
-from tillmark.runtime import map_concurrently, materialise
+from tillmark.runtime import concurrently, map_concurrently, materialise
 from tillmark.settings import DEFAULT_DEFINITION, TRAINING_CUTOFF, ChurnDefinition
 from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Warehouse
@@ -46,23 +47,28 @@ def _parts(
     return features.with_country(labelled, customers, countries), at_risk, crm_segments
 
 
+def publish_served(snapshot: DataFrame, at_risk: DataFrame, tagged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Publish the served table, sorted by customer so that a lookup can skip all other files and row groups."""
+    sources = {"the features": snapshot, "the retention list": at_risk, "crm_segments": tagged}
+    map_concurrently(warehouse.spark, lambda name: require_unique(sources[name], ["customer_id"], name), sources)
+
+    served = serving.served_customers(snapshot, at_risk, tagged).select(*SERVED_COLUMNS)
+    release = warehouse.publish(
+        served_customers=served.orderBy("customer_id"), served_coverage=serving.coverage(served)
+    )
+    return release.read("served_customers")
+
+
 def served_customer_table(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     definition: ChurnDefinition = DEFAULT_DEFINITION,
 ) -> DataFrame:
-    """Publish the served table, sorted by customer so that a lookup can skip all other files and row groups."""
+    """Publish one checked row per eligible customer with features, risk, value and segment, for lookups to read."""
     snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition)
-    snapshot = materialise(snapshot)
-    sources = {"the features": snapshot, "the retention list": at_risk, "crm_segments": crm_segments}
-    map_concurrently(spark, lambda name: require_unique(sources[name], ["customer_id"], name), sources)
-
-    served = serving.served_customers(snapshot, priority.with_quadrant(at_risk), crm_segments).select(*SERVED_COLUMNS)
-    release = Warehouse(spark, warehouse_dir).publish(
-        served_customers=served.orderBy("customer_id"), served_coverage=serving.coverage(served)
-    )
-    return release.read("served_customers")
+    snapshot, placed = concurrently(spark, lambda: materialise(snapshot), lambda: priority.with_quadrant(at_risk))
+    return publish_served(snapshot, placed, crm_segments, Warehouse(spark, warehouse_dir))
 
 
 def population_overview(
@@ -70,7 +76,8 @@ def population_overview(
 ) -> DataFrame:
     """Total the served customers, their churn and their value, overall and by band, quadrant and segment."""
     snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition, measures=())
-    return serving.overview(materialise(serving.served_customers(snapshot, priority.with_quadrant(at_risk), crm_segments)))
+    served = serving.served_customers(snapshot, priority.with_quadrant(at_risk), crm_segments)
+    return serving.overview(materialise(served))
 
 
 def top_customers(

@@ -42,7 +42,15 @@ select customer_id, segment_name,
        country_name
 from served where segment_name is not null"""
 
-_PROFILED = ("recency_days", "frequency", "monetary_total", "tenure_days", "clv", "distinct_products", "spend_ratio_90d")
+_PROFILED = (
+    "recency_days",
+    "frequency",
+    "monetary_total",
+    "tenure_days",
+    "clv",
+    "distinct_products",
+    "spend_ratio_90d",
+)
 
 SEGMENT_PROFILES = f"""{_WITH},
 cells as ({cells("served", _PROFILED, "segment_name, is_churned, churn_probability")})

@@ -135,11 +135,12 @@ def forecast_audit_job(
     so it fails unless it finds as many customers without a sale as the labels call churned.
     """
     trade = store_trade(spark, data_dir)
-    audited, n_churned = concurrently(
+    forecasts, n_churned = concurrently(
         spark,
-        lambda: materialise(with_outcome(_forecasts_with_actuals(spark, data_dir, definition), trade.invoices, [definition])),
+        lambda: _forecasts_with_actuals(spark, data_dir, definition),
         lambda: churn_labels(trade, [definition]).where("is_churned").count(),
     )
+    audited = materialise(with_outcome(forecasts, trade.invoices, [definition]))
     boundary = audited.selectExpr(
         "count_if(is_churned) as n_no_sale",
         "count_if(not is_churned and actual_purchases = 0) as n_retained_without_merchandise",

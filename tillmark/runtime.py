@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
@@ -65,6 +67,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """A scan whose splits would leave half the cores idle, dealt out by key; any other scan as it is."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if 2 * frame.rdd.getNumPartitions() > cores else frame.repartition(cores, *key)
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
@@ -90,6 +98,11 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def distinct_values(frame: DataFrame, column: str, max_values: int) -> list:
+    """The distinct values of a column that has few by nature."""
+    return [row[0] for row in collect_bounded(frame.select(column).distinct(), max_values, f"values of {column}")]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows of parameters or fitted values as a DataFrame whose size the optimiser knows."""
     struct = StructType.fromDDL(schema)

@@ -1,40 +1,52 @@
-"""Reading input tables from a data folder that holds ``<table>.parquet`` or ``<table>.csv``."""
+"""Reading input tables from a data folder.
+
+A table is ``<table>.parquet``, ``<table>.csv`` or, if the folder is a warehouse, whatever an earlier job
+published there under that name.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillmark.errors import MissingInputError
 from tillmark.sources.csv_files import read_exported_csv
 from tillmark.sources.files import Folder
 from tillmark.sources.schemas import SCHEMAS
+from tillmark.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_BATCH = 1000
 
 
-def require_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """The paths of the named tables. Fails, naming all of them, if some are missing."""
+def _reader(spark: SparkSession, folder: Folder, name: str) -> Callable[[], DataFrame] | None:
+    schema = SCHEMAS[name]
+    if folder.exists(f"{name}.parquet"):
+        return lambda: spark.read.schema(schema).parquet(folder.path(f"{name}.parquet"))
+    if folder.exists(f"{name}.csv"):
+        return lambda: read_exported_csv(spark, folder.path(f"{name}.csv"), schema)
+    release = Warehouse(spark, folder.location).latest()
+    return (lambda: release.read(name).select(StructType.fromDDL(schema).names)) if release.has(name) else None
+
+
+def require_tables(spark: SparkSession, data_dir: str, *names: str) -> list[Callable[[], DataFrame]]:
+    """A reader for each named table. Fails, naming all of them, if some are missing."""
     folder = Folder(spark, data_dir)
-    entries = [next(filter(folder.exists, (f"{name}.parquet", f"{name}.csv")), None) for name in names]
-    missing = [name for name, entry in zip(names, entries) if entry is None]
+    readers = [_reader(spark, folder, name) for name in names]
+    missing = [name for name, reader in zip(names, readers) if reader is None]
     if missing:
         raise MissingInputError(f"missing in {data_dir}: {', '.join(missing)}")
-    return [folder.path(entry) for entry in entries]
+    return readers
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The named tables with their declared schemas."""
-
-    def read(name: str, path: str) -> DataFrame:
-        if path.endswith(".csv"):
-            return read_exported_csv(spark, path, SCHEMAS[name])
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-    return list(map(read, names, require_tables(spark, data_dir, *names)))
+    """The named tables with their declared columns."""
+    return [read() for read in require_tables(spark, data_dir, *names)]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema."""
+    """One table with its declared columns."""
     return read_tables(spark, data_dir, name)[0]
 
 

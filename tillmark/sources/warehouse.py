@@ -3,12 +3,13 @@
 Spark writes every output to a folder of its own. A small release file then says which folders make up
 each table, and creating that file is the only step that readers can notice. So a job that stops
 halfway changes nothing, and the tables of one release change together. Nothing is overwritten or
-removed. A warehouse expects one publishing job at a time.
+removed. A warehouse expects one publishing job at a time, whose threads may share it.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -128,6 +129,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location or new_run_folder(spark))
+        self._releasing = threading.Lock()
 
     def latest(self) -> Release:
         """The current release. Read related tables from one release to see them in step."""
@@ -152,21 +154,23 @@ class Warehouse:
         named = [(SaveModel if isinstance(it, PipelineModel) else Replace)(name, it) for name, it in outputs.items()]
         writes = (*writes, *named)
         folders = map_concurrently(self.spark, self._write_files, writes)
-        release = self.latest()
-        for write, folder in zip(writes, folders):
-            self._record(release, write, folder)
-        if audit:
-            audit(release)
-        self._commit(release)
+        with self._releasing:
+            release = self.latest()
+            for write, folder in zip(writes, folders):
+                self._record(release, write, folder)
+            if audit:
+                audit(release)
+            self._commit(release)
         crowded = [name for name, entry in release.tables.items() if len(entry["upserts"]) >= MAX_PENDING_UPSERTS]
         return self.publish(*(Replace(name, release.read(name)) for name in crowded)) if crowded else release
 
     def declare(self, table: str, schema: StructType) -> None:
         """Make sure that a table exists, so that it can be read before anything has been written to it."""
-        release = self.latest()
-        if not release.has(table):
-            release.tables[table] = _new_entry(schema)
-            self._commit(release)
+        with self._releasing:
+            release = self.latest()
+            if not release.has(table):
+                release.tables[table] = _new_entry(schema)
+                self._commit(release)
 
     def has_model(self, name: str) -> bool:
         return name in self.latest().models

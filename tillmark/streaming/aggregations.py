@@ -11,7 +11,7 @@ from tillmark.functions.bands import edges_below, inner_edges
 from tillmark.functions.exact import MONEY
 from tillmark.operators.drift import PSI_BINS, psi_term
 from tillmark.operators.quantiles import exact_quantiles
-from tillmark.operators.trade import Trade, charged_goods, line_revenue, sales
+from tillmark.operators.trade import sales
 
 _RUN = ["model_name", "cutoff_date"]
 
@@ -25,26 +25,14 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(trade: Trade) -> DataFrame:
-    """Each customer's first and last order date, orders, spend and items.
-
-    Streams cannot count distinct values, so the first line seen of each invoice also sends a marker
-    that counts as the order.
-    """
-    goods = charged_goods(trade.lines, trade.products)
-    amounts = goods.select("invoice_no", "quantity", line_revenue().alias("revenue"))
-    markers = goods.select("invoice_no").dropDuplicates().withColumn("is_order", F.lit(True))
-    return (
-        amounts.unionByName(markers, allowMissingColumns=True)
-        .join(sales(trade.invoices), "invoice_no")
-        .groupBy("customer_id")
-        .agg(
-            F.min("day").alias("first_order_date"),
-            F.max("day").alias("last_order_date"),
-            F.count("is_order").alias("frequency"),
-            F.sum("revenue").cast(MONEY).alias("monetary_total"),
-            F.sum("quantity").alias("total_items"),
-        )
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Each customer's first and last order date, orders, spend and items."""
+    return orders.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        F.sum("order_value").cast(MONEY).alias("monetary_total"),
+        F.sum("order_items").alias("total_items"),
     )
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.normalise import accepted_lines, rejected_lines
 from tillmark.operators.reshape import broadcast_if_small
-from tillmark.operators.trade import Trade
-from tillmark.plans.inputs import logged_scores
+from tillmark.operators.trade import as_orders, goods_per_invoice, orders, sales
+from tillmark.plans.inputs import logged_scores, store_trade
 from tillmark.runtime import materialise
 from tillmark.settings import DEFAULT_DEFINITION, LAST_TRADING_DAY, TRAINING_CUTOFF
-from tillmark.sources.tables import DEFAULT_FILES_PER_BATCH, read_table, read_tables, stream_table
+from tillmark.sources.tables import DEFAULT_FILES_PER_BATCH, read_table, stream_table
 from tillmark.sources.warehouse import Upsert, Warehouse
 from tillmark.streaming import aggregations
-from tillmark.streaming.runner import catch_up, on_change, upserts
+from tillmark.streaming.runner import catch_up, on_change, update_customers, upserts
 
 QUARANTINE_FOLDER = "live_rejected_lines"
 
@@ -26,7 +26,8 @@ def stream_invoice_upsert(
     """Keep one row per invoice current as raw lines arrive, however late, and quarantine the rejected lines."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = stream_table(spark, data_dir, "raw_lines", files_per_batch)
-    quarantine = rejected_lines(raw).writeStream.format("parquet").option("path", warehouse.folder.path(QUARANTINE_FOLDER))
+    quarantine_path = warehouse.folder.path(QUARANTINE_FOLDER)
+    quarantine = rejected_lines(raw).writeStream.format("parquet").option("path", quarantine_path)
     headers = upserts(aggregations.invoice_totals(accepted_lines(raw)), warehouse, "live_invoices", ["invoice_no"])
     catch_up(warehouse, live_invoices=headers, live_rejected_lines=quarantine)
     return warehouse.read("live_invoices")
@@ -35,12 +36,19 @@ def stream_invoice_upsert(
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each customer's orders, spend and last purchase current as the lines of stored invoices arrive."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    invoices, products = read_tables(spark, data_dir, "invoices", "products")
-    trade = Trade(invoices, stream_table(spark, data_dir, "invoice_lines", files_per_batch), products)
-    totals = upserts(aggregations.customer_totals(trade), warehouse, "live_customers", ["customer_id"])
-    catch_up(warehouse, live_customers=totals)
+    """Keep each customer's orders, spend and last purchase current as the lines of stored invoices arrive.
+
+    The stream's state is one total per invoice, so an order counts once however its lines are spread.
+    """
+    warehouse, store = Warehouse(spark, warehouse_dir), store_trade(spark, data_dir)
+    warehouse.declare("live_customers", aggregations.customer_totals(orders(store)).schema)
+
+    def retotal(changed: DataFrame) -> None:
+        details = Upsert("live_orders", as_orders(changed, sales(store.invoices)), ["invoice_no"])
+        update_customers(warehouse, details, "live_customers", aggregations.customer_totals)
+
+    lines = stream_table(spark, data_dir, "invoice_lines", files_per_batch)
+    catch_up(warehouse, live_customers=on_change(goods_per_invoice(lines, store.products), retotal))
     return warehouse.read("live_customers")
 
 
@@ -60,10 +68,8 @@ def stream_churn_lapses(
     warehouse.declare("live_spells", aggregations.spells(as_batch, max_gap).schema)
 
     def respell(changed: DataFrame) -> None:
-        changed = materialise(changed)
-        periods = warehouse.publish(Upsert("live_periods", changed, ["customer_id", "period"])).read("live_periods")
-        affected = periods.join(changed, "customer_id", "left_semi")
-        warehouse.publish(Upsert("live_spells", aggregations.spells(affected, max_gap), ["customer_id"]))
+        details = Upsert("live_periods", changed, ["customer_id", "period"])
+        update_customers(warehouse, details, "live_spells", lambda periods: aggregations.spells(periods, max_gap))
 
     invoices = stream_table(spark, data_dir, "invoices", files_per_batch)
     catch_up(warehouse, live_spells=on_change(aggregations.activity_periods(invoices, max_gap), respell))

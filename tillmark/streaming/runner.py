@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillmark.runtime import materialise
 from tillmark.sources.warehouse import Upsert, Warehouse
 
 # State that grows with invoices or customers belongs on disk and not on the executors' heaps.
@@ -35,6 +36,20 @@ def upserts(aggregated: DataFrame, warehouse: Warehouse, table: str, key: Sequen
     return on_change(aggregated, lambda changed: warehouse.publish(Upsert(table, changed, key)))
 
 
+def update_customers(
+    warehouse: Warehouse, details: Upsert, table: str, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store changed detail rows, then summarise anew all details of the customers that they belong to.
+
+    This is the second step of an aggregation that a stream cannot do in one, such as counting distinct orders.
+    """
+    changed = materialise(details.rows)
+    stored = warehouse.publish(Upsert(details.table, changed, details.key)).read(details.table)
+    # Joining after the summary keeps a busy customer's details from meeting in one task.
+    affected = summarise(stored).join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
+    warehouse.publish(Upsert(table, affected, ["customer_id"]))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for as long as it takes a stream to copy them."""
