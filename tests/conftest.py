@@ -4,11 +4,16 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_settings
+from tests import samples
+from tests.support import AS_ON_LARGE_DATA, session_settings, write_tables
+from tillmark.models.inputs import TrainingData
+from tillmark.plans import training
 from tillmark.runtime import build_session
+from tillmark.settings import DEFAULT_DEFINITION
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +51,37 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Every input table, small and full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **samples.all_tables())
+
+
+@pytest.fixture(scope="session")
+def training_data(spark: SparkSession, odd_data: str) -> TrainingData:
+    return training.training_data(spark, odd_data, DEFAULT_DEFINITION)
+
+
+@pytest.fixture(scope="session")
+def calibration(
+    spark: SparkSession, odd_data: str, tmp_path_factory: pytest.TempPathFactory
+) -> tuple[str, pd.DataFrame]:
+    """A warehouse that holds the final model, and that model's holdout predictions."""
+    warehouse_dir = str(tmp_path_factory.mktemp("trained"))
+    return warehouse_dir, training.calibration_job(spark, odd_data, warehouse_dir).toPandas()
+
+
+@pytest.fixture(scope="session")
+def trained_warehouse(calibration: tuple[str, pd.DataFrame]) -> str:
+    return calibration[0]
+
+
+@pytest.fixture
+def warehouse_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "warehouse")
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Plans as they are on large data: shuffles keep all their partitions and nothing is broadcast unasked."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_LARGE_DATA):
         yield

@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources.schemas import SCHEMAS
 
+# Plans as they are on large data: shuffles keep all their partitions and nothing is broadcast unasked.
+AS_ON_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -36,7 +42,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence] | pa.Table
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         if not isinstance(rows, pa.Table):
-            rows = pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+            records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+            rows = pa.Table.from_pylist(records, schema)
         pq.write_table(rows.cast(schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -83,3 +90,23 @@ def roc_auc(outcomes: Sequence[bool], scores: Sequence[float]) -> float:
     """The share of churned and retained pairs that are ordered rightly, by trying them all."""
     outcomes, scores = np.asarray(outcomes, bool), np.asarray(scores, float)
     return float((np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2)
+
+
+def adjusted_rand(first: Sequence, second: Sequence) -> float:
+    """The adjusted Rand index, by looking at every pair of rows."""
+    pairs = np.triu_indices(len(first), 1)
+    in_first, in_second = (np.equal.outer(np.asarray(each), np.asarray(each))[pairs] for each in (first, second))
+    by_chance = in_first.mean() * in_second.mean()
+    return ((in_first & in_second).mean() - by_chance) / ((in_first.mean() + in_second.mean()) / 2 - by_chance)
+
+
+def logistic_optimum(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The coefficients and, last, the unpenalised intercept of a logistic regression, by Newton's method."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    ridge = np.diag([penalty] * (design.shape[1] - 1) + [0.0])
+    theta = np.zeros(design.shape[1])
+    for _ in range(50):
+        fitted = 1 / (1 + np.exp(-design @ theta))
+        hessian = (design.T * (weights * fitted * (1 - fitted))) @ design + ridge
+        theta -= np.linalg.solve(hessian, design.T @ (weights * (fitted - targets)) + ridge @ theta)
+    return theta

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_ON_LARGE_DATA, assert_same_table, run_sql, session_settings
 from tillmark.cli import runnable_jobs
 
 JOBS = runnable_jobs()
@@ -21,6 +22,21 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in JOBS if _statement(name)]
 
 
+@pytest.fixture(scope="module", params=["medium_data", "odd_data"])
+def results(request, spark):
+    """The data folder and each selected plan's result. The plans run side by side, as most wait on planning."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    settings = AS_ON_LARGE_DATA if request.param == "odd_data" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in STATED if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, medium_data, many_partitions, name):
-    assert_same_table(JOBS[name](spark, medium_data).toArrow(), run_sql(medium_data, _statement(name)))
+def test_plan_matches_its_sql(results, name):
+    data_dir, found = results
+    assert_same_table(found[name].result(), run_sql(data_dir, _statement(name)))
