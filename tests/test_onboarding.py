@@ -45,6 +45,12 @@ def test_every_eligible_customer_is_served_with_the_shops_own_models(spark, shop
     assert evaluation.classification_metrics(spark, shop).first().roc_auc > 0.7
 
 
+def test_the_overview_of_a_warehouse_reads_its_served_table(spark, shop, tmp_path):
+    served = lookups.published_table(spark, shop, "served_customers").toPandas()
+    everyone = serving.population_overview(spark, str(tmp_path), shop).where("dimension = 'all'").first()
+    assert (everyone.n_customers, everyone.total_clv) == (len(served), pytest.approx(served.clv.sum()))
+
+
 def test_a_customer_in_two_segments_stops_the_serving(spark, tmp_path):
     tables = {**samples.all_tables(), "crm_segments": [(5, "Loyal"), (5, "New")]}
     with pytest.raises(DataError, match="crm_segments repeats"):

@@ -12,7 +12,6 @@ from tillmark.models import trees
 from tillmark.models.blocks import as_arrays, as_matrix
 from tillmark.models.boosting import BoostedTreesModel, tree_inputs
 from tillmark.models.inputs import INPUT_NAMES, TrainingData
-from tillmark.models.linear import LINEAR_INPUTS
 
 N_FACTORS = 5
 
@@ -100,10 +99,10 @@ def explanations(attributed: DataFrame, n_factors: int = N_FACTORS) -> DataFrame
 
 def linear_attributions(model: PipelineModel, data: TrainingData, rows: DataFrame) -> DataFrame:
     """For a ``fit_logistic`` model, each coefficient times the scaled input's distance from its train mean."""
-    scaler, _, regression, _ = model.stages
-    weights = dict(zip(LINEAR_INPUTS, regression.coefficients.toArray().tolist()))
+    scaler, regression = model.stages
+    weights = regression["coefficients"]
     means = scaler.transform(data.train).agg(*(F.avg(name).alias(name) for name in weights)).first()
-    base_value = regression.intercept + sum(weight * means[name] for name, weight in weights.items())
+    base_value = regression["intercept"] + sum(weight * means[name] for name, weight in weights.items())
     shares = {name: f"{weight!r}d * ({name} - {means[name]!r}d)" for name, weight in weights.items()}
     return (
         scaler.transform(rows)

@@ -71,35 +71,52 @@ def served_customer_table(
     return publish_served(snapshot, placed, crm_segments, Warehouse(spark, warehouse_dir))
 
 
+def _served(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, definition: ChurnDefinition, columns: Sequence[str]
+) -> DataFrame:
+    """Columns of the table that the warehouse serves. Without a warehouse, just these are computed afresh."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read("served_customers").select(*columns)
+    snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition)
+    placed = priority.with_quadrant(at_risk) if "quadrant" in columns else at_risk
+    return materialise(serving.served_customers(snapshot, placed, crm_segments).select(*columns))
+
+
 def population_overview(
-    spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
 ) -> DataFrame:
     """Total the served customers, their churn and their value, overall and by band, quadrant and segment."""
-    snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition, measures=())
-    served = serving.served_customers(snapshot, priority.with_quadrant(at_risk), crm_segments)
-    return serving.overview(materialise(served))
+    columns = ("is_churned", *serving.RANKING_COLUMNS, *serving.OVERVIEW_DIMENSIONS)
+    return serving.overview(_served(spark, data_dir, warehouse_dir, definition, columns))
 
 
 def top_customers(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     definition: ChurnDefinition = DEFAULT_DEFINITION,
     rank_by: Sequence[str] = serving.RANKING_COLUMNS,
     length: int = 10,
 ) -> DataFrame:
     """List the served customers who lead by value at risk, by churn probability and by lifetime value."""
-    served = materialise(serving.served_customers(*_parts(spark, data_dir, definition, measures=())))
+    columns = ("customer_id", "segment_name", *serving.RANKING_COLUMNS)
+    served = _served(spark, data_dir, warehouse_dir, definition, columns)
     return stack(serving.top_list(served, column, length) for column in rank_by)
 
 
 def segment_member_lists(
-    spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
 ) -> DataFrame:
     """List all members of each marketing segment in the order in which to contact them."""
-    return serving.member_lists(serving.served_customers(*_parts(spark, data_dir, definition))).select(
-        *("customer_id", "segment_name", "member_rank", "churn_probability", "clv", "retention_priority_score"),
-        *(*SERVED_MEASURES, "country_name"),
-    )
+    details = ("churn_probability", "clv", "retention_priority_score", *SERVED_MEASURES, "country_name")
+    served = _served(spark, data_dir, warehouse_dir, definition, ("customer_id", "segment_name", *details))
+    return serving.member_lists(served).select("customer_id", "segment_name", "member_rank", *details)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION) -> DataFrame:

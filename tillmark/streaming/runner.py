@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillmark.operators.reshape import broadcast_if_small
 from tillmark.runtime import materialise
 from tillmark.sources.warehouse import Upsert, Warehouse
 
@@ -45,9 +46,9 @@ def update_customers(
     """
     changed = materialise(details.rows)
     stored = warehouse.publish(Upsert(details.table, changed, details.key)).read(details.table)
-    # Joining after the summary keeps a busy customer's details from meeting in one task.
-    affected = summarise(stored).join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
-    warehouse.publish(Upsert(table, affected, ["customer_id"]))
+    # Spark moves a broadcast join below the summary. A shuffle join stays above it, where no customer is large.
+    customers = broadcast_if_small(changed.select("customer_id").distinct())
+    warehouse.publish(Upsert(table, summarise(stored).join(customers, "customer_id", "left_semi"), ["customer_id"]))
 
 
 @contextmanager
