@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_ON_LARGE_DATA, assert_same_table, run_sql, session_settings
+from tests import samples
+from tests.support import AS_ON_LARGE_DATA, assert_same_table, run_sql, session_settings, write_tables
 from tillmark.cli import runnable_jobs
 
 JOBS = runnable_jobs()
@@ -26,7 +27,7 @@ STATED = [name for name in JOBS if _statement(name)]
 def results(request, spark):
     """The data folder and each selected plan's result. The plans run side by side, as most wait on planning."""
     data_dir = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
 
     def run(name: str):
         return JOBS[name](spark, data_dir).toArrow()
@@ -40,3 +41,31 @@ def results(request, spark):
 def test_plan_matches_its_sql(results, name):
     data_dir, found = results
     assert_same_table(found[name].result(), run_sql(data_dir, _statement(name)))
+
+
+@pytest.fixture(scope="module")
+def one_sided_data(spark, tmp_path_factory):
+    """Tables with one snapshot, one class, no holdout, a measure without values and no production model."""
+    tables = samples.all_tables()
+    features = tables["partner_features"][:40]
+    tables["partner_features"] = [{**row, "is_holdout": False, "std_interpurchase_days": None} for row in features]
+    tables["partner_labels"] = [(*row[:4], True) for row in tables["partner_labels"]]
+    tables["churn_scores"] = [row for row in tables["churn_scores"] if row[2] == "flat"]
+    return write_tables(tmp_path_factory.mktemp("one-sided"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "categorical_drift_report",
+        "chi_square_by_churn",
+        "cost_sweep",
+        "drift_monitoring_job",
+        "mann_whitney_by_churn",
+        "numeric_drift_report",
+        "targeting_comparison",
+        "threshold_leakage_check",
+    ],
+)
+def test_a_comparison_that_lacks_one_side_matches_its_sql(spark, one_sided_data, name):
+    assert_same_table(JOBS[name](spark, one_sided_data).toArrow(), run_sql(one_sided_data, _statement(name)))

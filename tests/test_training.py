@@ -119,7 +119,8 @@ def test_a_trial_scores_what_its_own_model_scores_on_the_fold(spark, odd_data, t
     assert np.allclose(trials.cv_score, trials.fold_scores.map(np.mean))
     assert trials.best_so_far.tolist() == trials.cv_score.cummax().tolist()
     assert trials.index[trials.is_best].tolist() == [trials.cv_score.idxmax()] != [0]
-    assert Warehouse(spark, warehouse_dir).has_model("tuned")
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert warehouse.has_model("tuned") and training.tuned_settings(warehouse) == candidates[trials.cv_score.idxmax()]
 
     folded = training_data.with_folds()
     (model,) = fit_boosted_trees(folded, [(candidates[1], 2)])

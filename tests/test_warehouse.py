@@ -51,6 +51,11 @@ def test_a_slice_is_replaced_alone_even_by_no_rows(warehouse, table):
     assert contents(warehouse, where={"key": 2}) == []
 
 
+def test_a_row_outside_the_replaced_slices_is_not_silently_dropped(warehouse, table):
+    with pytest.raises(Exception, match="none of the slices"):
+        warehouse.publish(ReplaceSlices("notes", table((1, "a"), (2, "b")), [{"key": 1}]))
+
+
 def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(warehouse, table, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
     warehouse.publish(notes=table((1, "a"), (1, "b"), (2, "c")))

@@ -36,8 +36,23 @@ from tillmark.streaming import jobs as streams
 log = logging.getLogger(__name__)
 
 _MODULES = (
-    *(onboarding, ingest, snapshots, quality, exploration, engineering, training, explanations),
-    *(evaluation, value, segmentation, serving, drift, campaigns, uplift, streams, lookups),
+    onboarding,
+    ingest,
+    snapshots,
+    quality,
+    exploration,
+    engineering,
+    training,
+    explanations,
+    evaluation,
+    value,
+    segmentation,
+    serving,
+    drift,
+    campaigns,
+    uplift,
+    streams,
+    lookups,
 )
 
 

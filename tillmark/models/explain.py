@@ -79,7 +79,11 @@ def explanations(attributed: DataFrame, n_factors: int = N_FACTORS) -> DataFrame
     narrative = F.format_string(
         "Customer %d: %.1f%% predicted churn probability (%s risk). "
         "Top factors increasing risk: %s. Top factors reducing risk: %s.",
-        *(F.col("customer_id"), 100 * F.col("churn_probability"), band, _in_words("risk"), _in_words("protective")),
+        "customer_id",
+        100 * F.col("churn_probability"),
+        band,
+        _in_words("risk"),
+        _in_words("protective"),
     )
     return (
         attributed.select("customer_id", "churn_probability", "country_name", _factors().alias("factors"))

@@ -97,7 +97,11 @@ class TrainingData:
         n_train, n_churned = train_rows(labelled).agg(F.count("*"), F.count_if("is_churned")).first()
         class_size = F.when(F.col("is_churned"), max(n_churned, 1)).otherwise(max(n_train - n_churned, 1))
         rows = preprocessing.transform(labelled).select(
-            *("customer_id", "is_holdout", "is_churned", *INPUT_NAMES, "country_slot"),
+            "customer_id",
+            "is_holdout",
+            "is_churned",
+            *INPUT_NAMES,
+            "country_slot",
             F.col("is_churned").cast("double").alias("label", metadata=_TWO_CLASSES),
             (n_train / 2 / class_size).alias("weight"),
         )

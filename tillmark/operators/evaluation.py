@@ -60,10 +60,15 @@ def metrics(scored: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THR
         )
         .select(
             *by,
-            *(tp, fp, fn, tn),
+            tp,
+            fp,
+            fn,
+            tn,
             share_or_zero(tp + tn, tp + fp + fn + tn).alias("accuracy"),
             *_retrieval_ratios(),
-            *("roc_auc", "average_precision", "brier_score"),
+            "roc_auc",
+            "average_precision",
+            "brier_score",
         )
     )
 

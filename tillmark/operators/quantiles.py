@@ -47,13 +47,12 @@ def _borders_on_quantile(parts: int, sample: str) -> str:
 
 def quantile_grid(parts: int, sample: str = "n") -> Column:
     """Aggregate a ``distribution`` into a sample's quantiles at 0, 1/parts, ..., 1; null if it is empty."""
-    mark = f"if({_borders_on_quantile(parts, sample)}, struct(cum_{sample} as upto, value), null)"
-    marks = f"sort_array(collect_list({mark}))"
+    marks = f"collect_list(if({_borders_on_quantile(parts, sample)}, struct(cum_{sample} as upto, value), null))"
     scaled = f"level * (max(total_{sample}) - 1)"
     neighbours = F.expr(
         f"""transform(sequence(0, {parts}), level -> struct(
-            get(filter({marks}, mark -> mark.upto > {scaled} div {parts}), 0).value as low,
-            get(filter({marks}, mark -> mark.upto > ({scaled} + {parts - 1}) div {parts}), 0).value as high,
+            array_min(filter({marks}, mark -> mark.upto > {scaled} div {parts})).value as low,
+            array_min(filter({marks}, mark -> mark.upto > ({scaled} + {parts - 1}) div {parts})).value as high,
             {scaled} % {parts} as steps))"""
     )
     grid = F.transform(neighbours, lambda pair: interpolate(pair["low"], pair["high"], pair["steps"], parts))

@@ -71,7 +71,11 @@ def top_list(served: DataFrame, rank_by: str, length: int = 10) -> DataFrame:
         .select(
             F.lit(rank_by).alias("rank_by"),
             F.row_number().over(Window.orderBy(*order)).alias("list_rank"),
-            *("customer_id", "churn_probability", "clv", "retention_priority_score", "segment_name"),
+            "customer_id",
+            "churn_probability",
+            "clv",
+            "retention_priority_score",
+            "segment_name",
         )
     )
 

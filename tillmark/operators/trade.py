@@ -63,14 +63,14 @@ def goods_per_invoice(lines: DataFrame, products: DataFrame) -> DataFrame:
     return (
         charged_goods(lines, products)
         .groupBy("invoice_no")
-        .agg(F.sum(line_revenue()).cast(MONEY).alias("order_value"), F.sum("quantity").alias("order_items"))
+        .agg(F.sum(line_revenue()).alias("order_value"), F.sum("quantity").alias("order_items"))
     )
 
 
 def as_orders(goods: DataFrame, customer_sales: DataFrame) -> DataFrame:
     """The rows of ``goods_per_invoice`` that belong to one of the ``sales``, with its customer and date."""
     return goods.join(customer_sales, "invoice_no").selectExpr(
-        "invoice_no", "customer_id", "day as order_date", "order_value", "order_items"
+        "invoice_no", "customer_id", "day as order_date", f"cast(order_value as {MONEY}) as order_value", "order_items"
     )
 
 

@@ -2,7 +2,8 @@
 
 from tillmark.plans.drift import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS
 from tillmark.plans.engineering_sql import THRESHOLDS, engineered
-from tillmark.plans.inputs_sql import SCORES, bin_of, cells, quantiles, risk_band
+from tillmark.plans.inputs_sql import SCORES, bin_of, cells, names, quantiles, risk_band
+from tillmark.sources.schemas import MEASURES
 
 _SEVERITY = "case when psi >= 0.25 then 'major' when psi >= 0.1 then 'moderate' when psi >= 0 then 'none' end"
 
@@ -15,7 +16,7 @@ def psi_term(reference_share: str, current_share: str) -> str:
 def _stability(binned: str) -> str:
     """The index per ``feature`` of rows with ``bin`` and ``is_reference``."""
     return f"""
-    select feature, sum(term) as psi, {_SEVERITY} as severity,
+    select feature, if(sum(earlier) * sum(later) > 0, sum(term), null) as psi, {_SEVERITY} as severity,
            count(*) filter (earlier > 0) as n_categories_reference, count(*) filter (later > 0) as n_categories_current
     from (
         select feature, count(*) filter (is_reference) as earlier, count(*) filter (not is_reference) as later,
@@ -32,16 +33,19 @@ def _numeric(sided_cells: str) -> str:
     return f"""
     with present as (select * from ({sided_cells}) where value is not null),
     deciles as ({quantiles("(from present where is_reference)", "value", 10, "feature")}),
+    counted as (
+        select feature, value, sum(is_reference::int) as earlier, count(*) - earlier as later
+        from present group by feature, value
+    ),
     gaps as (
-        select *, abs(count(*) filter (is_reference) over so_far / count(*) filter (is_reference) over own
-                      - count(*) filter (not is_reference) over so_far
-                        / count(*) filter (not is_reference) over own) as gap
-        from present window own as (partition by feature), so_far as (partition by feature order by value)
+        select *, abs(sum(earlier) over so_far / sum(earlier) over own
+                      - sum(later) over so_far / sum(later) over own) as gap
+        from counted window own as (partition by feature), so_far as (partition by feature order by value)
     ),
     tests as (
-        select feature, count(*) filter (is_reference) as n_reference, count(*) - n_reference as n_current,
-               max(gap) as ks_statistic, ks_statistic * sqrt(n_reference * n_current / count(*)) as scaled,
-               avg(value) filter (is_reference) as reference_mean, avg(value) filter (not is_reference) as current_mean
+        select feature, sum(earlier)::bigint as n_reference, sum(later)::bigint as n_current, max(gap) as ks_statistic,
+               ks_statistic * sqrt(n_reference * n_current / (n_reference + n_current)) as scaled,
+               sum(value * earlier) / n_reference as reference_mean, sum(value * later) / n_current as current_mean
         from gaps group by feature having n_reference > 0 and n_current > 0
     )
     select feature, n_reference, n_current, psi, severity, ks_statistic,
@@ -67,7 +71,9 @@ runs as (
 )"""
 
 NUMERIC_DRIFT_REPORT = f"""
-with {_SNAPSHOTS} select * exclude (n_reference, n_current) from ({_numeric(cells("sides", keep="is_reference"))})"""
+with {_SNAPSHOTS}
+select * exclude (n_reference, n_current)
+from {names(MEASURES)} left join ({_numeric(cells("sides", keep="is_reference"))}) using (feature)"""
 
 CATEGORICAL_DRIFT_REPORT = f"with {_SNAPSHOTS} {_categorical('sides', CATEGORICAL_INPUTS[:-1])}"
 
@@ -97,12 +103,13 @@ both_sides as (
 ),
 sides as ({engineered("both_sides")})
 select feature, 'numeric' as kind, psi, severity, ks_statistic, ks_drifted
-from ({_numeric(cells("sides", CONTINUOUS_INPUTS, "is_reference"))})
+from {names(CONTINUOUS_INPUTS)}
+left join ({_numeric(cells("sides", CONTINUOUS_INPUTS, "is_reference"))}) using (feature)
 union all
 select feature, 'categorical', psi, severity, null, null from ({_categorical("sides", CATEGORICAL_INPUTS)})
 union all
 select 'churn_probability', 'prediction', psi, severity, ks_statistic, ks_drifted
-from ({_numeric("from runs where model_name = 'final'")})"""
+from {names(("final",))} left join ({_numeric("from runs")}) using (feature)"""
 
 DRIFT_STATUS = f"""
 select count(*) filter (kind != 'prediction' and severity = 'major') as n_major,

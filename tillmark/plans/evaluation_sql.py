@@ -80,11 +80,16 @@ worth as (
     select median(monetary_total::double)::decimal(18, 3) as value
     from partner_features where cutoff_date = date '2011-06-09' and not is_holdout
 ),
+final_confusion as (
+    select threshold_pct, coalesce(tp, 0) as tp, coalesce(fp, 0) as fp, coalesce(fn, 0) as fn, coalesce(tn, 0) as tn
+    from (select unnest(range(5, 96))::int as threshold_pct)
+    left join (from confusion where model_name = 'final') using (threshold_pct)
+),
 priced as (
     select scenario, threshold_pct, tp, fp, fn, tn,
            tp * (contact - success * value) + fp * contact + fn * success * value as total_cost,
            (tp + fn) * success * value - total_cost as net_value
-    from confusion, scenarios, worth where model_name = 'final'
+    from final_confusion, scenarios, worth
 )"""
 
 COST_SWEEP = f"""

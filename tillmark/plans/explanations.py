@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.special import sigmoid
 from tillmark.models import explain
-from tillmark.models.boosting import TUNED, BoostingSettings, fit_boosted_trees
+from tillmark.models.boosting import fit_boosted
 from tillmark.models.linear import fit_logistic
 from tillmark.operators.evaluation import telling_cases
 from tillmark.operators.labels import training_table
 from tillmark.operators.reshape import attach
-from tillmark.plans.training import ensure_final_model, training_data
+from tillmark.plans.training import ensure_final_model, training_data, tuned_settings
 from tillmark.runtime import materialise, spread
 from tillmark.settings import DEFAULT_DEFINITION, ChurnDefinition
 from tillmark.sources.tables import read_tables
@@ -24,11 +24,10 @@ def explainability_job(
     data_dir: str,
     warehouse_dir: str | None = None,
     definition: ChurnDefinition = DEFAULT_DEFINITION,
-    settings: BoostingSettings = TUNED,
 ) -> DataFrame:
     """Split each holdout prediction of the tuned model among its inputs, and rank the inputs by their weight."""
-    data = training_data(spark, data_dir, definition)
-    (model,) = fit_boosted_trees(data, [(settings, None)])
+    warehouse, data = Warehouse(spark, warehouse_dir), training_data(spark, data_dir, definition)
+    model = fit_boosted(data, tuned_settings(warehouse))
     attributed = materialise(explain.with_attributions(data.holdout, model))
     attributed = attributed.withColumn("churn_probability", sigmoid(F.col("log_odds")))
 
@@ -36,7 +35,7 @@ def explainability_job(
     importance = materialise(explain.global_importance(rows))
     cases = materialise(telling_cases(attributed.withColumnRenamed("churn_probability", "score"), []).drop("score"))
     explained = explain.explanations(attributed.join(F.broadcast(cases), "customer_id", "left_semi"))
-    Warehouse(spark, warehouse_dir).publish(
+    warehouse.publish(
         attributions=rows,
         global_importance=importance.orderBy(F.desc("global_importance"), "input_name"),
         case_explanations=cases.join(explained, "customer_id"),

@@ -1,6 +1,7 @@
 """The exploration plans as DuckDB SQL."""
 
-from tillmark.plans.inputs_sql import LABELLED, bin_of, cells, quantiles
+from tillmark.plans.inputs_sql import LABELLED, bin_of, cells, names, quantiles
+from tillmark.sources.schemas import MEASURES
 
 
 def _chi_square_tail(statistic: str, dof: str) -> str:
@@ -38,8 +39,9 @@ sums as (
            median(value) filter (not is_churned) as median_retained,
            median(value) filter (is_churned) as median_churned,
            coalesce(sum(mean_rank) filter (not is_churned), 0) - n_retained * (n_retained + 1) / 2 as u_stat,
-           n_retained * n_churned / 12 * (count(*) + 1 - sum(tied * tied - 1) / (count(*) * (count(*) - 1))) as variance
-    from ranked group by feature
+           n_retained * n_churned / 12 * (count(*) + 1 - sum(tied * tied - 1) / nullif(count(*) * (count(*) - 1), 0))
+               as variance
+    from {names(MEASURES)} left join ranked using (feature) group by feature
 )
 select * exclude (variance), if(z_score is null, null, {_chi_square_tail("greatest(z_score, 0) ** 2", "1")}) as p_value,
        p_value < 0.01 as is_significant

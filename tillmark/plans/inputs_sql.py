@@ -71,3 +71,8 @@ def risk_band(probability: str) -> str:
     return f"""case when {probability} >= 0.6 then 'High'
                     when {probability} >= 0.3 then 'Medium'
                     when {probability} >= 0 then 'Low' end"""
+
+
+def names(values: tuple[str, ...], column: str = "feature") -> str:
+    """A subquery with one row per name, for reports that list a name even where it has no values."""
+    return f"(select unnest({list(values)}) as {column})"

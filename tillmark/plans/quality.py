@@ -32,6 +32,9 @@ RAW_RULES = {
 # The last rule can never be evaluated. Its row shows readers of the report that broken rules do surface.
 REPORTED_RULES = {**RAW_RULES, "unknown_column": "nonexistent_column < 0"}
 
+# Country labels that are placeholders or no standard names of a country.
+AMBIGUOUS_COUNTRIES = ("Unspecified", "European Community", "RSA", "Channel Islands")
+
 RAW_KEYS = {
     "raw_full_row": RAW_COLUMNS,
     "raw_line_key": ("invoice", "stock_code", "quantity", "price", "invoice_date", "customer_id"),
@@ -136,12 +139,13 @@ def data_quality_job(
     """Publish profiles of the raw export and the training table, and the cleaned table with its treatment log."""
     raw, features, labels = read_tables(spark, data_dir, "raw_lines", "partner_features", "partner_labels")
     labelled = materialise(training_table(features, labels, definition))
+    is_ambiguous = F.col("country").isin(*AMBIGUOUS_COUNTRIES)
     profiles = concurrently_by_name(
         spark,
         raw_missing_values=lambda: profiling.missing_values(raw, "raw_lines"),
         raw_duplicates=lambda: _duplicate_checks(raw, RAW_KEYS),
         raw_rule_violations=lambda: profiling.rule_violations(raw, RAW_RULES),
-        raw_countries=lambda: profiling.value_frequencies(raw, "country"),
+        raw_countries=lambda: profiling.value_frequencies(raw, "country").withColumn("is_ambiguous", is_ambiguous),
         raw_dates=lambda: profiling.date_range(raw, "invoice_date", FIRST_TRADING_DAY, LAST_TRADING_DAY),
         feature_missing_values=lambda: profiling.missing_values(labelled, "training_table"),
         feature_distributions=lambda: profiling.numeric_profile(labelled, MEASURES),

@@ -111,7 +111,9 @@ def segment_stability(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
     )
     assigned = materialise(
         halves.join(F.broadcast(centres), "repeat_no").select(
-            *("repeat_no", "customer_id", "half"),
+            "repeat_no",
+            "customer_id",
+            "half",
             nearest_centre(F.expr("if(half = 'a', of_a, of_b)"))["cluster_id"].alias("own_cluster"),
             F.when(F.col("half") == "b", nearest_centre(F.col("of_a"))["cluster_id"]).alias("other_cluster"),
         )

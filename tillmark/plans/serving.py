@@ -23,8 +23,16 @@ from tillmark.sources.warehouse import Warehouse
 
 SERVED_MEASURES = ("recency_days", "frequency", "monetary_total", "tenure_days")
 SERVED_COLUMNS = (
-    *("customer_id", "country_name", *SERVED_MEASURES, "is_churned"),
-    *("churn_probability", "risk_band", "clv", "retention_priority_score", "quadrant", "segment_name"),
+    "customer_id",
+    "country_name",
+    *SERVED_MEASURES,
+    "is_churned",
+    "churn_probability",
+    "risk_band",
+    "clv",
+    "retention_priority_score",
+    "quadrant",
+    "segment_name",
 )
 
 

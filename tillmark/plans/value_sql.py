@@ -1,6 +1,6 @@
 """The lifetime value plans as DuckDB SQL. Purchases use the textbook formula with its series summed in full."""
 
-from tillmark.plans.inputs_sql import SCORES, bin_of, correlation, quantiles
+from tillmark.plans.inputs_sql import SCORES, bin_of, correlation, names, quantiles
 from tillmark.plans.snapshots_sql import churn_labels
 
 # These expressions follow one that defines ``merchandise``.
@@ -72,11 +72,11 @@ lists as (
     (select 'churn_only' as strategy, * from priorities order by churn_probability desc, customer_id limit 200)
     union all select 'priority', * from priorities where priority_rank <= 200
 )
-select strategy, count(*) as n_selected, avg(clv) as avg_clv, sum(retention_priority_score) as total_clv_at_risk,
+select strategy, count(clv) as n_selected, avg(clv) as avg_clv, sum(retention_priority_score) as total_clv_at_risk,
        (select (count(*) - count(distinct customer_id)) / 2 from lists) as overlap_pct,
        (select count(*) from priorities where churn_probability = (select max(churn_probability) from priorities))
            as n_at_max_probability
-from lists group by strategy"""
+from {names(("churn_only", "priority"), "strategy")} left join lists using (strategy) group by strategy"""
 
 _AUDITED = f"""{_WITH},
 audited as (

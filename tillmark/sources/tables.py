@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillmark.errors import MissingInputError
+from tillmark.runtime import new_run_folder, spread
 from tillmark.sources.csv_files import read_exported_csv
 from tillmark.sources.files import Folder
 from tillmark.sources.schemas import SCHEMAS
@@ -20,12 +21,19 @@ from tillmark.sources.warehouse import Warehouse
 DEFAULT_FILES_PER_BATCH = 1000
 
 
+def _parsed_once(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV table as Parquet in the shared folder. Jobs scan a table several times, each for a few columns."""
+    rows, copy = read_exported_csv(spark, path, schema), new_run_folder(spark)
+    spread(rows, rows.columns[0]).write.parquet(copy)
+    return spark.read.schema(schema).parquet(copy)
+
+
 def _reader(spark: SparkSession, folder: Folder, name: str) -> Callable[[], DataFrame] | None:
     schema = SCHEMAS[name]
     if folder.exists(f"{name}.parquet"):
         return lambda: spark.read.schema(schema).parquet(folder.path(f"{name}.parquet"))
     if folder.exists(f"{name}.csv"):
-        return lambda: read_exported_csv(spark, folder.path(f"{name}.csv"), schema)
+        return lambda: _parsed_once(spark, folder.path(f"{name}.csv"), schema)
     release = Warehouse(spark, folder.location).latest()
     return (lambda: release.read(name).select(StructType.fromDDL(schema).names)) if release.has(name) else None
 

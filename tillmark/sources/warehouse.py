@@ -78,12 +78,15 @@ def _slice_name(where: Slice) -> str:
     return "/".join(f"{column}={value}" for column, value in where.items())
 
 
-def _slice_number(slices: Sequence[Slice]) -> Column:
-    number = F.raise_error("a row belongs to none of the slices being replaced")
-    for index, where in enumerate(slices):
-        belongs = reduce(Column.__and__, [F.col(column) == value for column, value in where.items()])
-        number = F.when(belongs, index).otherwise(number)
-    return number
+def _slice_values(where: Slice) -> str:
+    return "_".join(map(str, where.values()))
+
+
+def _slice_of_row(slices: Sequence[Slice]) -> Column:
+    """The values that name a row's slice. A row of any other slice would be lost, so it stops the write."""
+    values = F.concat_ws("_", *(slices[0] if slices else ()))
+    is_expected = values.isin([_slice_values(where) for where in slices])
+    return F.when(is_expected, values).otherwise(F.raise_error("a row belongs to none of the slices being replaced"))
 
 
 class Release:
@@ -190,7 +193,7 @@ class Warehouse:
         folder = "/".join(filter(None, [write.table, _slice_name(where), uuid.uuid4().hex]))
         path = self.folder.path(folder)
         if isinstance(write, ReplaceSlices):
-            write.rows.withColumn("slice", _slice_number(write.slices)).write.partitionBy("slice").parquet(path)
+            write.rows.withColumn("slice", _slice_of_row(write.slices)).write.partitionBy("slice").parquet(path)
         elif isinstance(write, Replace) and write.as_csv:
             write_csv(write.rows, path)
         else:
@@ -206,8 +209,8 @@ class Warehouse:
         if isinstance(write, Upsert):
             entry.update(key=list(write.key), upserts=[*entry["upserts"], folder])
         elif isinstance(write, ReplaceSlices):
-            for index, where in enumerate(write.slices):
-                written = f"{folder}/slice={index}"
+            for where in write.slices:
+                written = f"{folder}/slice={_slice_values(where)}"
                 entry["slices"][_slice_name(where)] = written if self.folder.exists(written) else None
         elif write.where:
             entry.update(csv=write.as_csv, slices={**entry["slices"], _slice_name(write.where): folder})

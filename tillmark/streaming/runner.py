@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmark.operators.reshape import broadcast_if_small
+from tillmark.operators.reshape import MAX_BROADCAST_ROWS
 from tillmark.runtime import materialise
 from tillmark.sources.warehouse import Upsert, Warehouse
 
@@ -46,8 +47,10 @@ def update_customers(
     """
     changed = materialise(details.rows)
     stored = warehouse.publish(Upsert(details.table, changed, details.key)).read(details.table)
+    customers = changed.select("customer_id").distinct()
     # Spark moves a broadcast join below the summary. A shuffle join stays above it, where no customer is large.
-    customers = broadcast_if_small(changed.select("customer_id").distinct())
+    if changed.count() <= MAX_BROADCAST_ROWS:
+        customers = F.broadcast(customers)
     warehouse.publish(Upsert(table, summarise(stored).join(customers, "customer_id", "left_semi"), ["customer_id"]))
 
 
