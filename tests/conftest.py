@@ -18,13 +18,15 @@ from tillmark.settings import DEFAULT_DEFINITION
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # A zone far from UTC shows up any timestamp that the session's zone is allowed to shift.
     session = build_session(
         "tillmark tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            # On tables this small, the optimising compiler would only take cores from the tests.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # A zone far from UTC shows up any timestamp that the session's zone is allowed to shift.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
         },

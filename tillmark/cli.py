@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import TillmarkError
+from tillmark.operators.serving import RANKING_COLUMNS
 from tillmark.plans import (
     campaigns,
     drift,
@@ -84,6 +85,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("--reference", type=date.fromisoformat, help="the cutoff that a drift report compares with")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the last fully observed day, for lapses")
     parser.add_argument("--threshold", type=float, help="the probability from which churn is predicted")
+    parser.add_argument("--rank-by", nargs="+", choices=RANKING_COLUMNS, help="what the top customers lead by")
+    parser.add_argument("--length", type=int, help="the number of top customers")
     parser.add_argument("--customer", dest="customer_ids", type=int, nargs="+", help="the customers to look up")
     parser.add_argument("--table", help="the published table to read")
     parser.add_argument("--skip-build", action="store_const", const=True, help="resume from the staged CSV files")

@@ -27,17 +27,27 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Invoice lines compress so well that a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A job is many short queries, so compiling their code and talking to Python are a good part of its time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "tillmark", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs run best with. They are correct under any session."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise TillmarkError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillmark-")
     if context.getCheckpointDir() is None:
