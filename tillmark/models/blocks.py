@@ -59,6 +59,13 @@ def add_sums(first: Sums, second: Sums) -> Sums:
     return [left + right for left, right in zip(first, second)]
 
 
+def _merged(entries: Iterable[tuple[Any, Sums]], merge: Callable[[Sums, Sums], Sums]) -> dict[Any, Sums]:
+    totals: dict[Any, Sums] = {}
+    for key, sums in entries:
+        totals[key] = merge(totals[key], sums) if key in totals else sums
+    return totals
+
+
 class Blocks:
     """The packed rows of ``n_fits`` fits, numbered from 0. Use it in a ``with`` statement to release the cache.
 
@@ -90,39 +97,41 @@ class Blocks:
         self,
         fits: Mapping[int, Any],
         measure: Callable[[Block, int, Any], Sums],
-        conclude: Callable[[Any, Sums], Any] = lambda fit, sums: sums,
+        conclude: Callable[[Any, Sums], Any] | None = None,
         merge: Callable[[Sums, Sums], Sums] = add_sums,
     ) -> dict[int, Any]:
-        """One pass: ``measure`` every block for every fit, ``merge`` the results and ``conclude`` from the total."""
+        """One pass: ``measure`` every block for every fit, ``merge`` the results and ``conclude`` from the total.
+
+        Without ``conclude`` the totals themselves are returned. They must be small, as up to
+        ``MERGE_FAN_IN`` parts of each are collected, which saves the last shuffle.
+        """
         n_lanes = self.n_lanes
 
         def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Sums]]:
             for lane, shard, block in _unwrapped(batches):
                 yield from ((n, shard, measure(block, n, fit)) for n, fit in fits.items() if n % n_lanes == lane)
 
-        def stage(source: Callable, is_last: bool) -> Callable:
+        def stage(source: Callable, finish: Callable | None) -> Callable:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                totals: dict[tuple[int, int], Sums] = {}
-                for number, shard, sums in source(batches):
-                    totals[number, shard] = merge(totals[number, shard], sums) if (number, shard) in totals else sums
+                totals = _merged((((number, shard), sums) for number, shard, sums in source(batches)), merge)
                 return _wrapped(
-                    (number, shard, conclude(fits[number], sums) if is_last else sums)
+                    (number, shard, finish(fits[number], sums) if finish else sums)
                     for (number, shard), sums in totals.items()
                 )
 
             return run
 
-        frame, source, n_pieces = self._frame, measured, self.n_shards
-        while n_pieces > 1:
-            n_pieces = math.ceil(n_pieces / MERGE_FAN_IN)
+        frame, source, n_parts = self._frame, measured, self.n_shards
+        while n_parts > (1 if conclude else MERGE_FAN_IN):
+            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
             frame = (
-                frame.mapInArrow(stage(source, is_last=False), _PARCELS)
+                frame.mapInArrow(stage(source, None), _PARCELS)
                 .selectExpr("number", f"int(shard div {MERGE_FAN_IN}) as shard", "content")
-                .repartition(min(len(fits) * n_pieces, self.n_shards * n_lanes), "number", "shard")
+                .repartition(min(len(fits) * n_parts, self.n_shards * n_lanes), "number", "shard")
             )
             source = _unwrapped
-        rows = frame.mapInArrow(stage(source, is_last=True), _PARCELS).collect()
-        return {number: pickle.loads(content) for number, _, content in rows}
+        rows = frame.mapInArrow(stage(source, conclude), _PARCELS).collect()
+        return _merged(((number, pickle.loads(content)) for number, _, content in rows), merge)
 
     def update(self, fits: Mapping[int, Any], change: Callable[[Block, int, Any], None]) -> None:
         """Let every fit alter its own part of every block, and checkpoint the result."""

@@ -15,12 +15,6 @@ def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return frame.groupBy(*key).count().where("count > 1").select(*key)
 
 
-def require_rows(frame: DataFrame, what: str) -> None:
-    """Fail if there is no row."""
-    if frame.isEmpty():
-        raise DataError(f"{what} has no rows")
-
-
 def require_unique(frame: DataFrame, key: Sequence[str], what: str) -> None:
     """Fail, with an example, if a key value occurs twice."""
     example = repeated_keys(frame, key).first()

@@ -155,7 +155,10 @@ def monthly_snapshot_backfill(
     definition: ChurnDefinition = DEFAULT_DEFINITION,
     cutoffs: Sequence[date] = MONTHLY_CUTOFFS,
 ) -> DataFrame:
-    """Build the snapshots still missing in a series of cutoffs, and return the series for walk-forward training."""
+    """Build the snapshots still missing in a series of cutoffs, and return the series for walk-forward training.
+
+    A cutoff that has labels for the horizon counts as done. ``feature_snapshot_build`` builds one anew.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     snapshots = warehouse.latest()
     missing = [day for day in cutoffs if not snapshots.has("churn_labels", replace(definition, cutoff=day).label_slice)]
