@@ -34,8 +34,8 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function over texts. Each task calls ``start_task`` once and feeds its result bounded slices."""
 
-    @F.arrow_udf(returns, F.ArrowUDFType.SCALAR_ITER)
-    def over_texts(batches):
+    @F.arrow_udf(returns)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(start_task(), bounded_texts(batches, max_bytes))
 
     return over_texts

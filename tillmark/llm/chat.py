@@ -137,11 +137,9 @@ def format_conversations(
     rows, and other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select(
-        "conv_id",
-        F.call_function("div", number, F.lit(turns_per_segment)).alias("segment"),
-        F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text")).alias("turn"),
-    )
+    turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    segment = F.call_function("div", number, F.lit(turns_per_segment))
+    rows = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"))
     long_ones = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.count_distinct("segment").alias("n_segments"))
     long_ones = long_ones.where("n_segments > 1")
     if long_ones.count() <= MAX_BROADCAST_CONVERSATIONS:
