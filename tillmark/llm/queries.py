@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.llm.jaccard_join import jaccard_join
 from tillmark.llm.language import identify_language, train_language_model
+from tillmark.llm.line_dedup import remove_repeated_lines
+from tillmark.llm.neighbours import nearest_neighbours
 from tillmark.llm.packing import pack, token_pieces
 from tillmark.llm.quality import BASE_RULES, assess_quality
+from tillmark.llm.sentence_pieces import SentencePieceCodec
 from tillmark.llm.token_counts import count_tokens
 from tillmark.llm.tokenising import tokenizer_file
 from tillmark.runtime import new_run_folder
@@ -63,3 +67,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest embeddings of every hundredth id, among all rows."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with SentencePiece, and tell whether decoding its ``ids`` gives the text back."""
+    codec = SentencePieceCodec(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return codec.encode(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_chunks",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (F.xxhash64(codec.decode("ids")) == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the blocks of lines that an earlier document holds."""
+    edited = remove_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return edited.withColumn("n_removed_lines", F.size("removed_lines").cast("long"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class and its number of links, on five-word shingles at a similarity of 0.8."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))
