@@ -19,11 +19,6 @@ from tillmark.runtime import materialise
 Order = Sequence[str | Column]
 
 
-def _is_single(sliced: DataFrame) -> bool:
-    """Whether adaptive execution found the rows too few to be worth a second slice."""
-    return sliced.rdd.getNumPartitions() <= 1
-
-
 def _totals_within_slices(sliced: DataFrame, keys: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
     rows = Window.partitionBy(*keys).orderBy(*order)
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -42,9 +37,6 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Se
     """
     sliced = materialise(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     keys = ["_slice", *by]
-    if _is_single(sliced):
-        return _totals_within_slices(sliced.coalesce(1), keys, order, counts).drop("_slice")
-
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,9 +70,6 @@ def with_rank(frame: DataFrame, by: Sequence[str], order: Order, name: str, size
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    if not by and not size and _is_single(sliced):
-        return sliced.selectExpr(*frame.columns, f"_id + 1 as {name}")
-
     keys = ["_slice", *by]
     group = Window.partitionBy(*by)
     offsets = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_choosing_folder = threading.Lock()
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -50,20 +52,29 @@ def build_session(app_name: str = "tillmark", options: Mapping[str, str] | None
     return spark
 
 
+def _stand_in_folder(spark: SparkSession) -> str:
+    """A new folder in Spark's warehouse for this session alone. It is removed when the JVM ends."""
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, in which case a temporary folder stands in.
+    Only a local session may leave it unset, in which case a folder under ``spark.sql.warehouse.dir`` stands in.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder and not _is_local(spark):
             raise TillmarkError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillmark-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder or _stand_in_folder(spark))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession) -> str:
