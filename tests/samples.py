@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillmark.sources.schemas import MEASURES
+
 CUTOFF, EARLIER_CUTOFF = date(2011, 6, 9), date(2011, 3, 9)
 COUNTRIES = ("United Kingdom", "France", "Éire")
 GOODS = tuple(str(code) for code in range(10001, 10013))
@@ -233,6 +235,15 @@ def partners() -> dict[str, list]:
     }
 
 
+def partner_tables(customers: Iterable[dict]) -> dict[str, list]:
+    """Features and labels of retained train customers from id 1, each with every measure at 1 but for its changes."""
+    plain = {**dict.fromkeys((*MEASURES, "account_value"), 1), "cutoff_date": CUTOFF, "country_name": "France"}
+    plain |= {"is_uk": False, "is_holdout": False, "is_churned": False}
+    features = [{"customer_id": at, **plain, **changes} for at, changes in enumerate(customers, 1)]
+    labels = [(row["customer_id"], row["cutoff_date"], 183, 365, row["is_churned"]) for row in features]
+    return {"partner_features": features, "partner_labels": labels}
+
+
 def all_tables() -> dict[str, list]:
     random, customers = np.random.default_rng(4), range(1, N_STORE_CUSTOMERS + 1)
     tables = {**store(trade()), **partners()}

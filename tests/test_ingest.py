@@ -12,11 +12,12 @@ import pytest
 
 from tests import samples
 from tests.samples import Invoice, raw_line
-from tests.support import keyed, write_tables
+from tests.support import keyed, session_settings, write_tables
 from tillmark.errors import DataError, MissingInputError
 from tillmark.operators import relational
-from tillmark.plans import ingest
-from tillmark.sources.tables import read_tables
+from tillmark.plans import ingest, snapshots
+from tillmark.sources.schemas import RAW_COLUMNS
+from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -47,6 +48,31 @@ def test_an_export_may_come_as_csv(spark, tmp_path):
     assert (line.description, line.invoice_ts, line.customer_id) == ('a,\n"b"', datetime(2011, 5, 1, 10), None)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_parse_one_file_with_quoted_line_breaks(spark, tmp_path, line_end):
+    # Made-up notes: one spans several splits, and one holds what looks like a whole record.
+    notes = [*samples.AWKWARD_DESCRIPTIONS, "x\n\n" * 3000, f"see\n{samples.DELIVERED_RECORDS[1][1]}\nabove", '"\n"']
+    lines = [raw_line(quantity=at, description=notes[at % 50] or None if at % 50 < 10 else "Mug") for at in range(600)]
+    rows = [tuple(line[name] for name in RAW_COLUMNS) for line in lines]
+    (tmp_path / "raw_lines.csv").mkdir()
+    for name, own in {"large.csv": rows[:590], "small.csv": rows[590:]}.items():
+        with open(tmp_path / "raw_lines.csv" / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([RAW_COLUMNS, *own, ()])
+    small = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with session_settings(spark, small):
+        found = read_table(spark, str(tmp_path), "raw_lines")
+    assert len(found.inputFiles()) > 30
+    assert found.orderBy("quantity").collect() == rows
+
+
+@pytest.mark.parametrize("fields, problem", [('7" plate,2', "stray quote"), ("Mug,two", "MALFORMED_RECORD")])
+def test_a_broken_export_stops_the_job_rather_than_lose_lines(spark, tmp_path, fields, problem):
+    record = f"500001,10001,{fields},2011-05-01 10:00:00,1.5,,France"
+    (tmp_path / "raw_lines.csv").write_text("\n".join(["header", record, samples.DELIVERED_RECORDS[1][1], record]))
+    with pytest.raises(Exception, match=problem):
+        read_table(spark, str(tmp_path), "raw_lines")
+
+
 def test_a_missing_export_stops_the_load(spark, tmp_path):
     with pytest.raises(MissingInputError, match="raw_lines"):
         ingest.relational_load(spark, str(tmp_path))
@@ -106,3 +132,15 @@ def test_merging_replaces_whole_invoices_and_old_deliveries_cannot_undo_newer_on
     assert merge(outdated, inserted) == expected
     quarantined = Warehouse(spark, warehouse_dir).read("quarantined_records")
     assert quarantined.select("record_id", "reject_reason").collect() == [(5, "quantity")]
+
+
+def test_the_merged_store_has_every_country_and_feeds_the_features(spark, tmp_path, warehouse_dir):
+    texts = ["600001,10001,Mug,3,2011-06-08 10:00:00,2.00,1.0,France", "600002,10001,,1,2011-06-01 10:00:00,1,,Peru"]
+    records = [(at, date(2011, 12, 1), text) for at, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, late_records=records, **samples.store([Invoice(1, "2011-01-01")]))
+    ingest.late_invoice_merge(spark, data_dir, warehouse_dir)
+    invoices, countries = read_tables(spark, warehouse_dir, "invoices", "countries")
+    named = invoices.join(countries, "country_id", "left").select("invoice_no", "country_id", "country_name")
+    assert sorted(named.collect()) == [("500001", 1, "United Kingdom"), ("600001", 2, "France"), ("600002", 4, "Peru")]
+    (features,) = snapshots.rfm_features(spark, warehouse_dir).collect()
+    assert (features.recency_days, features.frequency, features.monetary_total) == (1, 2, 16)

@@ -51,6 +51,25 @@ def test_the_overview_of_a_warehouse_reads_its_served_table(spark, shop, tmp_pat
     assert (everyone.n_customers, everyone.total_clv) == (len(served), pytest.approx(served.clv.sum()))
 
 
+def test_every_view_of_a_warehouse_gives_the_same_lifetime_value(spark, shop):
+    def values(rows) -> dict:
+        return {customer: row.clv for customer, row in keyed(rows, "customer_id").items() if customer in served}
+
+    served = dict(lookups.published_table(spark, shop, "served_customers").select("customer_id", "clv").collect())
+    for view in (serving.served_customer_table, value.clv_estimate, value.retention_priority_list):
+        assert values(view(spark, shop)) == served
+
+
+def test_segments_are_profiled_from_the_served_table_alone(spark, shop, tmp_path):
+    served = lookups.published_table(spark, shop, "served_customers").toPandas().groupby("segment_name")
+    profiles = serving.segment_profiles(spark, str(tmp_path), shop).toPandas().set_index(["feature", "segment_name"])
+    for feature in ("clv", "distinct_products"):
+        assert profiles.median_value[feature].to_dict() == pytest.approx(served[feature].median().to_dict())
+    name, members = next(iter(served))
+    (answer,) = serving.segment_lookup(spark, str(tmp_path), shop, segment_names=[name]).collect()
+    assert answer[2:6] == ("found", len(members), members.is_churned.mean(), pytest.approx(members.clv.median()))
+
+
 def test_a_customer_in_two_segments_stops_the_serving(spark, tmp_path):
     tables = {**samples.all_tables(), "crm_segments": [(5, "Loyal"), (5, "New")]}
     with pytest.raises(DataError, match="crm_segments repeats"):

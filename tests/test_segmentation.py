@@ -8,8 +8,9 @@ import pytest
 
 from tests import samples
 from tests.support import adjusted_rand, keyed
-from tillmark.models import blocks
-from tillmark.models.clustering import fit_kmeans
+from tillmark.errors import ConvergenceError
+from tillmark.models import blocks, clustering, optimise
+from tillmark.models.clustering import Clustering, fit_kmeans, silhouettes
 from tillmark.models.power import PowerScaler
 from tillmark.operators.segments import name_clusters
 from tillmark.plans import segmentation
@@ -141,3 +142,16 @@ def test_a_hierarchy_agrees_with_k_means_beyond_chance(spark, odd_data, points):
     assert (len(cells), len(members)) == (16, len(points))
     assert np.allclose(cells.adjusted_rand, adjusted_rand(members.kmeans_cluster, members.hierarchical_cluster))
     assert cells.adjusted_rand[0] > 0.3
+
+
+@pytest.mark.parametrize("fitter", [optimise, clustering])
+def test_a_fit_that_has_not_settled_stops_the_job(spark, odd_data, monkeypatch, fitter):
+    monkeypatch.setattr(fitter, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError, match="after 1 passes"):
+        segmentation.segmentation_job(spark, odd_data)
+
+
+def test_the_silhouette_refuses_points_with_too_many_axes(spark):
+    points = local_frame(spark, [(1, [0.0] * 11)], "customer_id long, point array<double>")
+    with pytest.raises(ValueError, match="at most 10 axes"):
+        silhouettes(points, [Clustering(0, 2, 1, np.zeros((2, 11)))])

@@ -65,6 +65,45 @@ def test_a_backfill_builds_only_what_is_missing(spark, odd_data, warehouse_dir):
     assert_same_table(alone.toArrow(), together.where(together.cutoff_date == EARLIER_CUTOFF).toArrow())
 
 
+@pytest.mark.parametrize("horizon_days", [183, 91])
+def test_a_backfill_rebuilds_what_was_stored_with_another_lookback(spark, tmp_path, warehouse_dir, horizon_days):
+    data_dir = write_tables(tmp_path, **samples.store([Invoice(1, "2011-01-01"), Invoice(2, "2011-06-01")]))
+    fresh = snapshots.monthly_snapshot_backfill(spark, data_dir, warehouse_dir, cutoffs=[CUTOFF]).toArrow()
+    snapshots.feature_snapshot_build(spark, data_dir, warehouse_dir, ChurnDefinition(CUTOFF, horizon_days, 30))
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert warehouse.read("feature_rows").collect() == [(CUTOFF, 1)]
+    again = snapshots.monthly_snapshot_backfill(spark, data_dir, warehouse_dir, cutoffs=[CUTOFF]).toArrow()
+    assert fresh.num_rows == 2
+    assert_same_table(again, fresh)
+
+
+def test_a_restatement_names_each_change_and_is_the_same_day_by_day(spark, tmp_path):
+    def record(day, invoice, time, customer):
+        return day, date(2011, 12, day), f"{invoice},10001,Mug,1,{time} 10:00:00,10.00,{customer}.0,France"
+
+    def restate(name, *records):
+        data_dir = write_tables(tmp_path / f"{name} {records[-1][0]}", late_records=records, **store)
+        return snapshots.snapshot_restatement(spark, data_dir, str(tmp_path / name), cutoffs=[CUTOFF]).collect()
+
+    def stored(name):
+        return snapshots.monthly_snapshot_backfill(spark, "unused", str(tmp_path / name), cutoffs=[CUTOFF]).toArrow()
+
+    store = samples.store([*(Invoice(customer, "2011-01-01") for customer in (1, 2, 3, 4)), Invoice(5, "2009-12-01")])
+    moved, comeback = record(1, 500001, "2011-01-01", 5), record(2, 600001, "2011-08-01", 2)
+    redated, stranger = record(3, 500003, "2011-06-08", 3), record(4, 600002, "2011-01-01", 777)
+    found = restate("together", moved, comeback, redated, stranger)
+    assert sorted((row.customer_id, row.recency_days, *row[-3:]) for row in found) == [
+        (1, 159, True, True, "removed"),
+        (2, 159, False, True, "changed"),
+        (3, 1, True, True, "changed"),
+        (4, 159, True, True, "unchanged"),
+        (5, 159, True, None, "added"),
+    ]
+    restate("daily", moved, comeback)
+    restate("daily", comeback, redated, stranger)
+    assert_same_table(stored("daily"), stored("together"))
+
+
 def test_a_definition_without_customers_still_replaces_its_labels(spark, tmp_path):
     data_dir = write_tables(tmp_path, **samples.store([Invoice(1, "2011-01-01")]))
     history = [ChurnDefinition(horizon_days=91), ChurnDefinition(), ChurnDefinition(lookback_days=1)]

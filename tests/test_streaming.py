@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.samples import Invoice
 from tests.support import assert_same_table, run_sql, write_tables
-from tillmark.sources.warehouse import Warehouse
+from tillmark.runtime import local_frame
+from tillmark.sources.warehouse import Upsert, Warehouse
 from tillmark.streaming import jobs, jobs_sql
+from tillmark.streaming.runner import update_customers
 
 STREAMED_TABLES = {
     "stream_invoice_upsert": "raw_lines",
@@ -69,3 +72,41 @@ def test_a_late_invoice_joins_two_spells(spark, tmp_path, warehouse_dir):
     assert spells() == [("2010-06-09", "2010-06-09", 1, True), ("2011-06-10", "2011-06-10", 1, False)]
     deliver(tmp_path, "invoices", 1, invoices[2:])
     assert spells() == [("2010-06-09", "2011-06-10", 3, False)]
+
+
+def test_a_model_whose_reference_arrives_later_gets_all_its_drift_rows(spark, odd_data, tmp_path, warehouse_dir):
+    rows = samples.churn_scores()
+    reference = [row for row in rows if row[1:3] == (samples.CUTOFF, "final")]
+    deliver(tmp_path, "churn_scores", 0, [row for row in rows if row not in reference])
+    early = jobs.stream_prediction_drift(spark, str(tmp_path), warehouse_dir)
+    assert {row.model_name for row in early.collect()} == {"baseline", "flat"}
+    deliver(tmp_path, "churn_scores", 1, reference)
+    final = jobs.stream_prediction_drift(spark, str(tmp_path), warehouse_dir)
+    assert_same_table(final.toArrow(), run_sql(odd_data, jobs_sql.STREAM_PREDICTION_DRIFT))
+
+
+def test_twenty_small_batches_neither_read_nor_rewrite_other_buckets(spark, warehouse_dir):
+    warehouse, files_read = Warehouse(spark, warehouse_dir), set()
+
+    def count_orders(details):
+        files_read.update(details.inputFiles())
+        return details.groupBy("customer_id").count()
+
+    def take_in(orders):
+        details = Upsert("orders", local_frame(spark, orders, "customer_id long, number int"), ["customer_id", "number"])
+        update_customers(warehouse, details, "totals", count_orders)
+
+    def stored_files() -> set[str]:
+        return {*warehouse.read("orders").inputFiles(), *warehouse.read("totals").inputFiles()}
+
+    def buckets(files: set[str]) -> set[str]:
+        return {re.search(r"bucket=\d+", path)[0] for path in files}
+
+    take_in([(customer, 0) for customer in range(200)])
+    at_first = stored_files()
+    files_read.clear()
+    for number in range(20):
+        take_in([(7, number)])
+    assert len(buckets(at_first)) > 1 == len(buckets(files_read | (stored_files() ^ at_first)))
+    assert len(stored_files() - at_first) < 20
+    assert dict(warehouse.read("totals").collect()) == {**dict.fromkeys(range(200), 1), 7: 20}

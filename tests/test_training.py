@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from dataclasses import replace
 from decimal import Decimal
 
@@ -12,16 +13,18 @@ import pytest
 
 from tests import samples
 from tests.support import assert_same_table, keyed, logistic_optimum, roc_auc, write_tables
-from tillmark.errors import DataError, NotFittedError
+from tillmark.errors import DataError, MissingInputError, NotFittedError
 from tillmark.models import tuning
 from tillmark.models.boosting import BoostingSettings, fit_boosted_trees
 from tillmark.models.calibrated import METHODS
 from tillmark.models.dictionary import DEFINITIONS
 from tillmark.models.engineering import FeatureEngineer
+from tillmark.models.forest import ForestSettings
 from tillmark.models.inputs import INPUT_NAMES
 from tillmark.models.linear import LINEAR_INPUTS
 from tillmark.plans import explanations, lookups, training
 from tillmark.plans.drift import saved_model_drift
+from tillmark.settings import ChurnDefinition
 from tillmark.sources.warehouse import Warehouse
 
 FEW_TREES = BoostingSettings(n_trees=8, max_depth=3)
@@ -86,7 +89,9 @@ def test_logistic_attributions_add_up_to_the_prediction(spark, odd_data, baselin
 
 def test_the_comparison_reuses_the_baseline_and_reports_true_areas(spark, odd_data, baseline, training_data):
     warehouse_dir = baseline[0].folder.location
-    scored = training.model_comparison_job(spark, odd_data, warehouse_dir, boosting=FEW_TREES, forest_trees=30)
+    small = {"boosting": FEW_TREES, "forest_settings": ForestSettings(n_trees=30, max_depth=7)}
+    scored = training.model_comparison_job(spark, odd_data, warehouse_dir, **small)
+    assert baseline[0].load_model("forest").stages[-2].getMaxDepth() == 7
     reloaded = keyed(lookups.saved_model_metrics(spark, odd_data, warehouse_dir), "model_name")
     assert set(reloaded) == {"logistic", "forest", "boosted"}
     for name, rows in scored.toPandas().groupby("model_name"):
@@ -100,7 +105,8 @@ def test_the_comparison_reuses_the_baseline_and_reports_true_areas(spark, odd_da
 
 
 def test_both_tree_models_rely_most_on_recency(spark, odd_data):
-    found = training.tree_feature_importance(spark, odd_data, boosting=FEW_TREES, forest_trees=100).toPandas()
+    small = {"boosting": FEW_TREES, "forest_settings": ForestSettings(n_trees=100)}
+    found = training.tree_feature_importance(spark, odd_data, **small).toPandas()
     assert found.groupby("model_name").importance.sum().tolist() == pytest.approx([1, 1])
     assert len(found) == 68 and set(found.input_name[found.importance_rank == 1]) == {"recency_days"}
 
@@ -108,6 +114,7 @@ def test_both_tree_models_rely_most_on_recency(spark, odd_data):
 def test_the_search_draws_fifty_repeatable_settings_within_its_space():
     drawn = tuning.draw_settings()
     assert len(set(drawn)) == 50 and drawn == tuning.draw_settings()
+    assert len({settings.learning_rate for settings in drawn}) == 50 and max(each.n_trees for each in drawn) > 490
     for name, (low, high, *_) in {**tuning.SEARCH_SPACE, "n_trees": (50, 500)}.items():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
@@ -163,6 +170,18 @@ def test_the_saved_model_scores_everyone_as_it_did_before_saving(population, cal
     assert both.churn_probability.equals(both.final_probability)
 
 
+def test_a_model_of_another_horizon_is_never_reused(spark, tmp_path, trained_warehouse, population):
+    tables, warehouse_dir = samples.partners(), str(shutil.copytree(trained_warehouse, tmp_path / "warehouse"))
+    # Made-up labels that are the opposite of those that the saved model has learned.
+    tables["partner_labels"] = [(*row[:2], 91, 365, not row[4]) for row in tables["partner_labels"] if row[2] == 183]
+    data_dir, shorter = write_tables(tmp_path, **tables), ChurnDefinition(horizon_days=91)
+    with pytest.raises(MissingInputError, match="horizon_days=91"):
+        lookups.saved_model_metrics(spark, data_dir, warehouse_dir, shorter)
+    rescored = training.population_batch_scoring(spark, data_dir, warehouse_dir, shorter).toPandas()
+    both = population.merge(rescored, on=["customer_id", "cutoff_date"])
+    assert both.churn_probability_x.corr(both.churn_probability_y) < -0.9
+
+
 def test_more_recent_buyers_show_as_a_shift_to_low_risk(spark, odd_data, trained_warehouse, population):
     found = keyed(saved_model_drift(spark, odd_data, trained_warehouse), "risk_band")
     current = population[population.cutoff_date == samples.EARLIER_CUTOFF]

@@ -105,6 +105,8 @@ def test_the_priority_job_ranks_by_its_own_fits(spark, odd_data, histories, ware
     assert found.priority_rank.tolist() == list(range(1, len(found) + 1))
     assert (found.churn_probability * found.clv).is_monotonic_decreasing
     assert (found.quadrant.str.endswith("High value") == (found.clv >= found.clv.median())).all()
+    medians = tuple(warehouse.read("quadrant_medians").first())
+    assert medians == pytest.approx((found.churn_probability.median(), found.clv.median()))
     listed = warehouse.read("retention_priority_list").collect()
     assert [row.customer_id for row in listed] == found.customer_id.tolist()
 

@@ -56,15 +56,24 @@ def test_a_row_outside_the_replaced_slices_is_not_silently_dropped(warehouse, ta
         warehouse.publish(ReplaceSlices("notes", table((1, "a"), (2, "b")), [{"key": 1}]))
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(warehouse, table, monkeypatch):
+def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, warehouse_dir, table, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "BUCKETS_PER_CORE", 1000)
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
+    warehouse = Warehouse(spark, warehouse_dir)
     warehouse.publish(notes=table((1, "a"), (1, "b"), (2, "c")))
     warehouse.publish(Upsert("notes", table((1, "d"), (3, "e")), ["key"]))
     warehouse.publish(Upsert("notes", table((3, "f"), (3, "f")), ["key"]))
     assert contents(warehouse) == [(1, "d"), (2, "c"), (3, "f"), (3, "f")]
-    release = warehouse.publish(Upsert("notes", table((2, "g")), ["key"]))
-    assert not release.tables["notes"]["upserts"]
-    assert contents(warehouse) == [(1, "d"), (2, "g"), (3, "f"), (3, "f")]
+    release = warehouse.publish(Upsert("notes", table((2, "g"), (3, "h"), (3, "h")), ["key"]))
+    assert {len(folders) for folders in release.tables["notes"]["upserts"].values()} == {1}
+    assert contents(warehouse) == [(1, "d"), (2, "g"), (3, "h"), (3, "h")]
+
+
+def test_an_output_keeps_its_basis_only_until_it_is_replaced(warehouse, table):
+    warehouse.publish(ReplaceSlices("notes", table((1, "a")), [{"key": 1}, {"key": 2}]), basis="strict")
+    warehouse.publish(Replace("notes", table((2, "b")), {"key": 2}))
+    assert warehouse.has("notes", {"key": 1}, "strict") and warehouse.has("notes", {"key": 2})
+    assert not warehouse.has("notes", {"key": 1}, "loose") and not warehouse.has("notes", {"key": 2}, "strict")
 
 
 def test_threads_of_one_job_lose_none_of_each_others_tables(spark, warehouse, table):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.errors import TillmarkError
 from tillmark.operators.serving import RANKING_COLUMNS
 from tillmark.plans import (
+    backtest,
     campaigns,
     drift,
     engineering,
@@ -44,6 +45,7 @@ _MODULES = (
     exploration,
     engineering,
     training,
+    backtest,
     explanations,
     evaluation,
     value,
@@ -79,17 +81,20 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("--warehouse", dest="warehouse_dir", help="the folder that the job publishes to")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     parser.add_argument("--cutoff", type=date.fromisoformat, help="the last day that features may see")
+    parser.add_argument("--cutoffs", type=date.fromisoformat, nargs="+", help="the cutoffs of a backfill or backtest")
     parser.add_argument("--horizon", dest="horizon_days", type=int, help="the days without a sale that make churn")
     parser.add_argument("--lookback", dest="lookback_days", type=int, help="the days in which an order makes eligible")
     parser.add_argument("--current", type=date.fromisoformat, help="the cutoff that a drift report examines")
     parser.add_argument("--reference", type=date.fromisoformat, help="the cutoff that a drift report compares with")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the last fully observed day, for lapses")
     parser.add_argument("--threshold", type=float, help="the probability from which churn is predicted")
+    parser.add_argument("--band-cutoffs", type=float, nargs=2, help="where medium and high risk begin")
+    parser.add_argument("--segment", dest="segment_names", nargs="+", help="the segments to look up")
     parser.add_argument("--rank-by", nargs="+", choices=RANKING_COLUMNS, help="what the top customers lead by")
     parser.add_argument("--length", type=int, help="the number of top customers")
     parser.add_argument("--customer", dest="customer_ids", type=int, nargs="+", help="the customers to look up")
     parser.add_argument("--table", help="the published table to read")
-    parser.add_argument("--skip-build", action="store_const", const=True, help="resume from the staged CSV files")
+    parser.add_argument("--skip-build", action="store_const", const=True, help="resume from the staged lines")
     parser.add_argument("--skip-load", action="store_const", const=True, help="resume from the loaded tables")
     return parser
 

@@ -15,3 +15,7 @@ class DataError(TillmarkError):
 
 class NotFittedError(TillmarkError):
     """An estimator was asked to transform rows before it had learned anything."""
+
+
+class ConvergenceError(TillmarkError):
+    """An iterative fit had not settled after the most passes that it may take, so nothing is made of it."""

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RISK_BANDS = ("Low", "Medium", "High")
-MEDIUM_RISK_FROM = 0.30
-HIGH_RISK_FROM = 0.60
+RISK_BAND_CUTOFFS = (0.30, 0.60)
 
 # The customary readings of the population stability index.
 MODERATE_DRIFT_FROM = 0.10
 MAJOR_DRIFT_FROM = 0.25
 
 
-def risk_band(probability: Column) -> Column:
-    """Low, Medium or High. A probability on a boundary takes the higher band; null has no band."""
+def risk_band(probability: Column, cutoffs: Sequence[float] = RISK_BAND_CUTOFFS) -> Column:
+    """Low, Medium or High. A probability on one of the two cutoffs takes the higher band; null has no band."""
+    medium_from, high_from = cutoffs
+    if not 0 <= medium_from <= high_from <= 1:
+        raise ValueError(f"risk band cutoffs must ascend within [0, 1], got {cutoffs}")
     return (
-        F.when(probability >= HIGH_RISK_FROM, "High")
-        .when(probability >= MEDIUM_RISK_FROM, "Medium")
+        F.when(probability >= high_from, "High")
+        .when(probability >= medium_from, "Medium")
         .when(probability.isNotNull(), "Low")
     )
 

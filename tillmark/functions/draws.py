@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def customer_hash(purpose: str, seed: int | Column) -> Column:
     """64 pseudo-random bits per ``customer_id``. Different purposes give independent draws."""
     return F.xxhash64(F.lit(purpose), F.lit(seed).cast("bigint"), "customer_id")
-
-
-def customer_uniform(purpose: str, seed: int) -> Column:
-    """A pseudo-random double in ``[0, 1)`` per ``customer_id``."""
-    return F.shiftrightunsigned(customer_hash(purpose, seed), 11) / float(2**53)

@@ -29,6 +29,9 @@ Sums = Sequence[np.ndarray]
 MIN_SHARD_ROWS = 25_000
 MAX_SHARD_ROWS = 500_000
 
+# A block holds each row's state for at most this many fits.
+MAX_LANE_FITS = 32
+
 # No task merges more than this many shards' sums of one fit.
 MERGE_FAN_IN = 32
 
@@ -69,16 +72,18 @@ def _merged(entries: Iterable[tuple[Any, Sums]], merge: Callable[[Sums, Sums], S
 class Blocks:
     """The packed rows of ``n_fits`` fits, numbered from 0. Use it in a ``with`` statement to release the cache.
 
-    If there are fewer shards than cores, each shard is copied into several lanes that divide the fits.
+    With many fits, or fewer shards than cores, each shard is copied into several lanes that divide the fits.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, n_fits: int, pack: Callable[[pa.RecordBatch], Block]):
         self.n_shards = shard_count(rows, n_rows)
-        self.n_lanes = max(1, min(n_fits, rows.sparkSession.sparkContext.defaultParallelism // self.n_shards))
+        idle_lanes = min(n_fits, rows.sparkSession.sparkContext.defaultParallelism // self.n_shards)
+        self.n_lanes = max(1, idle_lanes, math.ceil(n_fits / MAX_LANE_FITS))
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _wrapped([(batch["_lane"][0].as_py(), batch["_shard"][0].as_py(), pack(batch))])
+            if parts := list(batches):
+                shard = pa.concat_batches(parts)
+                yield from _wrapped([(shard["_lane"][0].as_py(), shard["_shard"][0].as_py(), pack(shard))])
 
         placed = rows.selectExpr(
             "*",
@@ -147,6 +152,12 @@ class Blocks:
         before, self._frame = self._frame, materialise(self._frame.mapInArrow(change_blocks, _PARCELS)).persist()
         before.unpersist()
 
+    def unpack(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """What the blocks hold now, as rows again."""
+        return self._frame.mapInArrow(
+            lambda batches: (rows for _, _, block in _unwrapped(batches) for rows in rows_of(block)), schema
+        )
+
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:
     """A non-empty column of equally long numeric arrays as one row each."""

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.errors import ConvergenceError
 from tillmark.functions.draws import customer_hash
 from tillmark.models.blocks import Block, Blocks, Sums, as_matrix
 from tillmark.models.inputs import in_fixed_order
@@ -28,8 +29,9 @@ MAX_PASSES = 300
 ROUGH_TOLERANCE = 1e-3
 FINAL_TOLERANCE = 1e-5
 
-# The silhouette splits a cluster at its centre along at most this many axes.
-MAX_CELL_AXES = 7
+# The silhouette halves a cluster along every axis, so its cells double with each one.
+MAX_SILHOUETTE_AXES = 10
+SILHOUETTE_ROWS_PER_STEP = 4096
 
 
 @dataclass
@@ -105,8 +107,6 @@ def _settle(blocks: Blocks, runs: dict[int, Clustering], tolerance: float) -> No
     """Lloyd's iteration. A run drops out of the passes once its centres have all but stopped."""
     runs = dict(runs)
     for _ in range(MAX_PASSES):
-        if not runs:
-            return
         for number, (sizes, sums, errors) in blocks.aggregate(runs, _assign).items():
             run = runs[number]
             means = np.divide(sums, sizes[:, None], out=run.centres.copy(), where=sizes[:, None] > 0)
@@ -114,6 +114,9 @@ def _settle(blocks: Blocks, runs: dict[int, Clustering], tolerance: float) -> No
             run.centres, run.inertia = means, max(float(errors.sum() - sizes @ moves), 0.0)
             if moves.sum() <= tolerance:
                 del runs[number]
+        if not runs:
+            return
+    raise ConvergenceError(f"the centres of {len(runs)} clusterings were still moving after {MAX_PASSES} passes")
 
 
 def fit_kmeans(
@@ -136,21 +139,25 @@ def fit_kmeans(
     return list(best.values())
 
 
-def nearest_centre(centres: Column) -> Column:
-    """A struct of a ``point``'s ``squared_distance`` to the nearest of an array of centres, and that ``cluster_id``."""
+def nearest_centre(centres: Column, max_centres: int, n_axes: int) -> Column:
+    """A struct of a ``point``'s ``squared_distance`` to the nearest of an array of centres, and that ``cluster_id``.
+
+    The arithmetic is written out, because lambdas over the arrays would leave generated code.
+    """
 
-    def distance_to(centre: Column, number: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
-        total = F.aggregate(squares, F.lit(0.0), lambda left, right: left + right)
-        return F.struct(total.alias("squared_distance"), number.alias("cluster_id"))
+    def candidate(number: int) -> Column:
+        centre = F.get(centres, number)
+        gaps = [F.get("point", axis) - F.get(centre, axis) for axis in range(n_axes)]
+        distance = sum(gap * gap for gap in gaps).alias("squared_distance")
+        return F.when(centre.isNotNull(), F.struct(distance, F.lit(number).alias("cluster_id")))
 
-    return F.array_min(F.transform(centres, distance_to))
+    return F.array_min(F.array(*map(candidate, range(max_centres))))
 
 
 def _cells(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Each point's cluster and its cell in it, which says on what side of the centre it lies along each axis."""
     cluster = _squared_distances(points, centres).argmin(axis=1)
-    sides = (points > centres[cluster])[:, :MAX_CELL_AXES]
+    sides = points > centres[cluster]
     return cluster, sides @ 2 ** np.arange(sides.shape[1]), 2 ** sides.shape[1]
 
 
@@ -160,8 +167,7 @@ def _summarise_cells(block: Block, _: int, centres: np.ndarray) -> Sums:
     return _moments(points, cluster * n_cells + cell, len(centres) * n_cells, (points * points).sum(axis=1))
 
 
-def _sum_silhouettes(block: Block, _: int, summary: tuple[np.ndarray, Sums]) -> Sums:
-    points, (centres, moments) = block["points"], summary
+def _silhouette_total(points: np.ndarray, centres: np.ndarray, moments: Sums) -> float:
     cluster, cell, _ = _cells(points, centres)
     mean_distances = np.empty((len(points), len(centres)))
     for other, (sizes, sums, squares) in enumerate(zip(*(np.split(each, len(centres)) for each in moments))):
@@ -178,7 +184,13 @@ def _sum_silhouettes(block: Block, _: int, summary: tuple[np.ndarray, Sums]) ->
 
     is_own = cluster[:, None] == np.arange(len(centres))
     within, between = mean_distances[is_own], np.fmin.reduce(np.where(is_own, np.nan, mean_distances), axis=1)
-    return [np.nansum((between - within) / np.maximum(between, within)), len(points)]
+    return np.nansum((between - within) / np.maximum(between, within))
+
+
+def _sum_silhouettes(block: Block, _: int, summary: tuple[np.ndarray, Sums]) -> Sums:
+    points = block["points"]
+    parts = np.split(points, range(SILHOUETTE_ROWS_PER_STEP, len(points), SILHOUETTE_ROWS_PER_STEP))
+    return [sum(_silhouette_total(part, *summary) for part in parts), len(points)]
 
 
 def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[float]:
@@ -188,6 +200,8 @@ def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[fl
     cell follows from these, so every customer counts on both ends of the distances.
     """
     centres = {number: clustering.centres for number, clustering in enumerate(clusterings)}
+    if any(each.shape[1] > MAX_SILHOUETTE_AXES for each in centres.values()):
+        raise ValueError(f"the silhouette takes points of at most {MAX_SILHOUETTE_AXES} axes")
     with _blocks(points, F.lit(0), len(centres)) as blocks:
         cells = blocks.aggregate(centres, _summarise_cells)
         sums = blocks.aggregate({number: (centres[number], cells[number]) for number in centres}, _sum_silhouettes)

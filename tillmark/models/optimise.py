@@ -7,7 +7,6 @@ each running search, which yields the value, gradient and curvature of all searc
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from tillmark.errors import ConvergenceError
 
 STENCIL_WIDTH = 3e-4
 TOLERANCE = 1e-12
@@ -80,7 +79,7 @@ def minimise_per_group(
     """The best search of each group, given one or more starting points for it.
 
     ``objective`` takes one column per parameter and aggregates a group's rows. ``frame`` is read in
-    every pass, so it should be condensed and materialised.
+    every pass, so it should be condensed and materialised. A search that does not settle is an error.
     """
     searches = {name: [Search(np.array(start, float)) for start in points] for name, points in starts.items()}
     if not searches:
@@ -110,7 +109,7 @@ def minimise_per_group(
             for search, own_values in zip(running[name], np.split(found, len(running[name]))):
                 search.advance(own_values)
     else:
-        log.warning("a fit stopped after %d passes without converging", MAX_PASSES)
+        raise ConvergenceError(f"no optimum after {MAX_PASSES} passes for: {', '.join(probes)}")
     return {name: min(own, key=lambda search: search.value) for name, own in searches.items()}
 
 

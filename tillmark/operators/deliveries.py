@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.codes import invoice_type
 from tillmark.functions.exact import MONEY
 from tillmark.operators.normalise import accepted_lines, rejected_lines
+from tillmark.operators.ordering import with_rank
+from tillmark.operators.reshape import broadcast_if_small
 from tillmark.sources.schemas import RAW_COLUMNS, RAW_TYPES
 
 HEADER_PREFIX = "Invoice,StockCode,"
@@ -69,41 +71,42 @@ def latest_delivered_lines(parsed: DataFrame) -> DataFrame:
     return lines.join(latest, ["invoice_no", "file_date"], "left_semi")
 
 
-def mergeable_headers(invoices: DataFrame) -> DataFrame:
-    """Stored headers with the columns in which a merge records what it did."""
-    return invoices.selectExpr(
-        "*", "'kept' as merge_action", "cast(null as date) as delivered_on", "cast(null as string) as delivered_country"
-    )
+def with_delivered_countries(countries: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored countries, and after them those that only the delivered lines name. No stored id changes."""
+    unknown = delivered.select("country_name").distinct().join(countries, "country_name", "left_anti")
+    last_id = countries.agg(F.max("country_id")).first()[0] or 0
+    added = with_rank(unknown, [], ["country_name"], "place")
+    return countries.unionByName(added.select((F.col("place") + last_id).alias("country_id"), "country_name"))
 
 
-def header_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def header_changes(delivered: DataFrame, stored: DataFrame, countries: DataFrame) -> DataFrame:
     """New headers for the delivered invoices, except those that a later delivery has already corrected.
 
-    An invoice that an earlier merge inserted stays marked so, which makes merging twice harmless.
+    They record their ``merge_action`` and the day they were ``delivered_on``; other stored headers have neither. An
+    invoice that an earlier merge inserted stays marked so, which makes merging twice harmless.
     """
-    before = stored.selectExpr("invoice_no", "country_id", "merge_action as last_action", "delivered_on as last_day")
-    is_new = F.col("last_action").isNull() | (F.col("last_action") == "inserted")
+    if "merge_action" not in stored.columns:
+        stored = stored.selectExpr("*", "string(null) as merge_action", "date(null) as delivered_on")
+    before = stored.selectExpr("invoice_no", "coalesce(merge_action, 'replaced') as action", "delivered_on as last_day")
     return (
         delivered.groupBy("invoice_no")
         .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("invoice_ts").alias("invoice_ts"),
-            F.min("country_name").alias("delivered_country"),
+            *(F.min(name).alias(name) for name in ("customer_id", "invoice_ts", "country_name")),
             F.max("file_date").alias("delivered_on"),
         )
         .join(before, "invoice_no", "left")
         .where("last_day is null or last_day <= delivered_on")
+        .join(broadcast_if_small(countries), "country_name")
         .withColumn("invoice_type", invoice_type(F.col("invoice_no")))
-        .withColumn("merge_action", F.when(is_new, "inserted").otherwise("replaced"))
+        .withColumn("merge_action", F.coalesce("action", F.lit("inserted")))
         .select(stored.columns)
     )
 
 
-def line_changes(delivered: DataFrame, headers: DataFrame) -> DataFrame:
+def line_changes(delivered: DataFrame, headers: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines of the changed invoices. Their ids are negative, so they cannot clash with the store's."""
-    return delivered.join(headers, "invoice_no", "left_semi").select(
-        F.bitwise_not("record_id").alias("line_id"), "invoice_no", "stock_code", "quantity", "unit_price"
-    )
+    changed = delivered.join(headers, "invoice_no", "left_semi")
+    return changed.withColumn("line_id", F.bitwise_not("record_id")).select(stored.columns)
 
 
 def with_line_totals(invoices: DataFrame, lines: DataFrame) -> DataFrame:

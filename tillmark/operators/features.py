@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.aggregates import total
 from tillmark.functions.exact import MONEY, decimal_literal, rounded_ratio, rounded_sample_std
+from tillmark.operators.reshape import broadcast_if_small
 from tillmark.settings import DAYS_PER_MONTH, HOME_COUNTRY
 from tillmark.sources.schemas import MEASURES
 
@@ -112,7 +113,7 @@ def with_country(
     homes = customers.selectExpr("customer_id", "primary_country_id as country_id")
     return (
         measures.join(homes, "customer_id")
-        .join(countries, "country_id")
+        .join(broadcast_if_small(countries), "country_id")
         .select(*measures.columns, "country_name", (F.col("country_name") == home_country).alias("is_uk"))
     )
 

@@ -123,8 +123,13 @@ def value_histogram(values: DataFrame, bins_per_decade: int = 4) -> DataFrame:
     )
 
 
-def forecasts_with_actuals(ledger: DataFrame, definition: ChurnDefinition) -> DataFrame:
-    """The deployed forecasts of the eligible customers beside their ``actual_purchases`` and ``actual_spend``.
+def forecasts_with_actuals(
+    ledger: DataFrame,
+    definition: ChurnDefinition,
+    purchases: PurchaseParameters | None = DEPLOYED_PURCHASES,
+    spend: SpendParameters | None = DEPLOYED_SPEND,
+) -> DataFrame:
+    """The forecasts of the eligible customers beside their ``actual_purchases`` and ``actual_spend``.
 
     ``ledger`` is a purchase ledger that reaches to the end of the horizon.
     """
@@ -140,7 +145,7 @@ def forecasts_with_actuals(ledger: DataFrame, definition: ChurnDefinition) -> Da
         .where("is_eligible")
         .drop("is_eligible")
     )
-    return lifetime_values(purchase_histories(ledger, definition.cutoff)).join(actuals, "customer_id")
+    return lifetime_values(purchase_histories(ledger, definition.cutoff), purchases, spend).join(actuals, "customer_id")
 
 
 def purchase_audit(audited: DataFrame) -> DataFrame:

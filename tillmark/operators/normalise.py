@@ -36,32 +36,43 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def accepted_lines(raw: DataFrame) -> DataFrame:
-    """The cleaned lines. Repeats are kept, as tills log each pick. Columns beyond the raw ones pass through."""
-    cleaned = raw.where(reduce(and_, _requirements().values())).withColumns(
-        {"invoice_no": F.upper(stripped("invoice")), "unit_price": F.col("price").try_cast("decimal(12,2)")}
-    )
-    return cleaned.select(
-        "invoice_no",
-        invoice_type(F.col("invoice_no")).alias("invoice_type"),
+def _cleaned() -> list[Column]:
+    invoice_no, unit_price = F.upper(stripped("invoice")), F.col("price").try_cast("decimal(12,2)")
+    return [
+        invoice_no.alias("invoice_no"),
+        invoice_type(invoice_no).alias("invoice_type"),
         F.upper(stripped("stock_code")).alias("stock_code"),
         stripped("description").alias("description"),
-        "quantity",
+        F.col("quantity"),
         F.col("invoice_date").alias("invoice_ts"),
-        "unit_price",
-        F.expr("try_cast(quantity * unit_price as decimal(16,2)) as line_revenue"),
-        F.expr("try_cast(customer_id as bigint) as customer_id"),
+        unit_price.alias("unit_price"),
+        (F.col("quantity") * unit_price).try_cast("decimal(16,2)").alias("line_revenue"),
+        F.col("customer_id").try_cast("bigint").alias("customer_id"),
         stripped("country").alias("country_name"),
-        *(name for name in raw.columns if name not in RAW_COLUMNS),
-    )
+    ]
+
+
+def _reject_reason() -> Column:
+    """The first rule that a raw row breaks, or null."""
+    broken = (F.when(~holds.eqNullSafe(True), reason) for reason, holds in _requirements().items())
+    return F.coalesce(*broken).alias("reject_reason")
+
+
+def accepted_lines(raw: DataFrame) -> DataFrame:
+    """The cleaned lines. Repeats are kept, as tills log each pick. Columns beyond the raw ones pass through."""
+    others = (name for name in raw.columns if name not in RAW_COLUMNS)
+    return raw.where(reduce(and_, _requirements().values())).select(*_cleaned(), *others)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The other rows, unchanged, with the first rule that they break as ``reject_reason``."""
-    requirements = _requirements()
-    broken = [F.when(~holds.eqNullSafe(True), reason) for reason, holds in requirements.items()]
-    is_accepted = reduce(and_, requirements.values()).eqNullSafe(True)
-    return raw.where(~is_accepted).withColumn("reject_reason", F.coalesce(*broken))
+    return raw.where(~reduce(and_, _requirements().values()).eqNullSafe(True)).select("*", _reject_reason())
+
+
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """Both kinds in one pass: every row cleaned, and if it has a ``reject_reason``, also as it was, as ``raw``."""
+    judged = raw.select(*_cleaned(), _reject_reason(), F.struct(*RAW_COLUMNS).alias("raw"))
+    return judged.withColumn("raw", F.when(F.col("reject_reason").isNotNull(), F.col("raw")))
 
 
 def rejection_counts(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillmark.operators.reshape import aggregate_to_rows, attach, stack
 from tillmark.runtime import materialise
 
 CONTACT_BUDGET = 200
+QUADRANT_AXES = ("churn_probability", "clv")
 STRATEGIES = {"churn_only": "churn_probability", "priority": "retention_priority_score"}
 
 
@@ -23,12 +26,16 @@ def value_at_risk(values: DataFrame, probabilities: DataFrame) -> DataFrame:
     return materialise(both.withColumn("retention_priority_score", F.expr("churn_probability * clv")))
 
 
-def with_quadrant(at_risk: DataFrame) -> DataFrame:
+def quadrant_medians(at_risk: DataFrame) -> dict[str, float | None]:
+    """Where high risk and high value begin; None without customers."""
+    medians = column_medians(at_risk, QUADRANT_AXES)
+    return {name: medians.get(name) for name in QUADRANT_AXES}
+
+
+def with_quadrant(at_risk: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """Add the ``quadrant`` that the medians of risk and value put each customer in. A median itself is High."""
-    medians = column_medians(at_risk, ["churn_probability", "clv"])
-    risk, value = (
-        F.when(F.col(name) >= medians.get(name), "High").otherwise("Low") for name in ("churn_probability", "clv")
-    )
+    medians = medians or quadrant_medians(at_risk)
+    risk, value = (F.when(F.col(name) >= medians[name], "High").otherwise("Low") for name in QUADRANT_AXES)
     return at_risk.withColumn("quadrant", F.concat(risk, F.lit(" risk / "), value, F.lit(" value")))
 
 

@@ -19,7 +19,7 @@ from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.reshape import aggregate_to_rows, attach, join_groups, melt
 from tillmark.runtime import local_frame
 
-_RULE_FAILURES = (PySparkException, Py4JJavaError)
+_FAILURES = (PySparkException, Py4JJavaError)
 
 
 def missing_values(frame: DataFrame, table_name: str) -> DataFrame:
@@ -86,12 +86,19 @@ def column_types(frame: DataFrame) -> DataFrame:
 
 def _count_rules(frame: DataFrame, rules: Mapping[str, str]) -> dict[str, int | Exception]:
     """All counts from one scan. Only if a rule fails on the data are the rules scanned one by one."""
-    try:
-        return frame.agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in rules.items())).first().asDict()
-    except _RULE_FAILURES as error:
-        if len(rules) == 1:
-            return dict.fromkeys(rules, error)
-        return {name: _count_rules(frame, {name: rule})[name] for name, rule in rules.items()}
+
+    def attempt(tried: Mapping[str, str]) -> dict[str, int | Exception]:
+        try:
+            return frame.agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in tried.items())).first().asDict()
+        except _FAILURES as error:
+            return dict.fromkeys(tried, error)
+
+    counts = attempt(rules)
+    if not any(isinstance(count, Exception) for count in counts.values()):
+        return counts
+    # If the table cannot be read even without the rules, none of them is to blame, and the job must stop.
+    frame.write.format("noop").mode("append").save()
+    return {name: attempt({name: rule})[name] for name, rule in rules.items()}
 
 
 def rule_violations(frame: DataFrame, rules: Mapping[str, str]) -> DataFrame:

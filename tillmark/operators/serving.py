@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.aggregates import rate
-from tillmark.functions.bands import risk_band
+from tillmark.functions.bands import RISK_BAND_CUTOFFS, risk_band
 from tillmark.operators.ordering import with_rank
+from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.reshape import melt
+from tillmark.runtime import collect_bounded, local_frame
 
 RANKING_COLUMNS = ("retention_priority_score", "churn_probability", "clv")
 MAX_LIST_LENGTH = 50
 OVERVIEW_DIMENSIONS = ("risk_band", "quadrant", "segment_name")
+SEGMENT_MEDIANS = ("clv", "recency_days", "frequency", "tenure_days")
+MAX_SEGMENTS = 100_000
 
 
-def served_customers(features: DataFrame, at_risk: DataFrame, segments: DataFrame) -> DataFrame:
+def served_customers(
+    features: DataFrame, at_risk: DataFrame, segments: DataFrame, band_cutoffs: Sequence[float] = RISK_BAND_CUTOFFS
+) -> DataFrame:
     """Feature rows with their risk, value and segment, each null where it is not known."""
     return (
         features.join(at_risk, "customer_id", "left")
         .join(segments, "customer_id", "left")
-        .withColumn("risk_band", risk_band(F.col("churn_probability")))
+        .withColumn("risk_band", risk_band(F.col("churn_probability"), band_cutoffs))
     )
 
 
@@ -84,3 +90,29 @@ def member_lists(served: DataFrame) -> DataFrame:
     """Every customer with a segment, with their ``member_rank`` by value at risk. Unscored ones come last."""
     order = [F.desc_nulls_last("retention_priority_score"), "customer_id"]
     return with_rank(served.where("segment_name is not null"), ["segment_name"], order, "member_rank")
+
+
+def segment_answers(served: DataFrame, names: Sequence[str | None]) -> DataFrame:
+    """One row per requested name: the segment's size, churn rate and medians, or else the names that there are.
+
+    Names are compared exactly. ``status`` is found, unknown, or no_name for a null or empty request.
+    """
+    per_segment = served.where("segment_name is not null").groupBy("segment_name").agg(F.count("*"), rate("is_churned"))
+    known = {name: figures for name, *figures in collect_bounded(per_segment, MAX_SEGMENTS, "segments")}
+    members = served.where(F.col("segment_name").isin([name for name in names if name in known]))
+    halves = exact_quantiles(melt(members, SEGMENT_MEDIANS, ["segment_name"]), "value", 2, ["segment_name", "feature"])
+    medians = {(row.segment_name, row.feature): row.quantiles[1] for row in halves.collect()}
+
+    def answer(name: str | None) -> tuple:
+        own_medians = (medians.get((name, feature)) for feature in SEGMENT_MEDIANS)
+        if name in known:
+            return "found", *known[name], *own_medians, None
+        return "unknown" if name else "no_name", None, None, *own_medians, sorted(known)
+
+    return local_frame(
+        served.sparkSession,
+        [(number, name, *answer(name)) for number, name in enumerate(names, 1)],
+        "request_no int, segment_name string, status string, n_customers bigint, churn_rate double, "
+        + "".join(f"median_{feature} double, " for feature in SEGMENT_MEDIANS)
+        + "available_segments array<string>",
+    )

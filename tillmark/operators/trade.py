@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.aggregates import total
 from tillmark.functions.calendar import within
 from tillmark.functions.exact import MONEY
+from tillmark.operators.reshape import broadcast_if_small
 
 TRADE_TABLES = ("invoices", "invoice_lines", "products")
 
@@ -35,7 +36,8 @@ def line_revenue() -> Column:
 
 
 def _goods(products: DataFrame) -> DataFrame:
-    return products.where("item_type = 'PRODUCT'").select("stock_code")
+    """Broadcast if it is small, because one stock code can hold a large share of all lines."""
+    return broadcast_if_small(products.where("item_type = 'PRODUCT'").select("stock_code"))
 
 
 def _customer_invoices(invoices: DataFrame, kinds: list[str], start: date | None, end: date | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.aggregates import total
 from tillmark.operators.guards import repeated_keys
-from tillmark.operators.reshape import aggregate_to_rows, stack
+from tillmark.operators.reshape import aggregate_to_rows, broadcast_if_small, stack
 from tillmark.operators.trade import Trade
 from tillmark.runtime import local_frame
 from tillmark.settings import ChurnDefinition
@@ -67,7 +67,7 @@ EXCLUSION_REASONS = (
 def line_census(trade: Trade) -> DataFrame:
     """One row that counts the lines of each notable kind. Lines are tallied per invoice before the join."""
     per_invoice = (
-        trade.lines.join(trade.products, "stock_code", "left")
+        trade.lines.join(broadcast_if_small(trade.products.select("stock_code", "item_type")), "stock_code", "left")
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("lines"),

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import campaigns
-from tillmark.plans.inputs import campaign_results, final_probabilities, logged_scores
+from tillmark.plans.inputs import campaign_results, logged_scores
 from tillmark.runtime import materialise
-from tillmark.settings import SEED, TRAINING_CUTOFF
+from tillmark.settings import TRAINING_CUTOFF
 
 PER_MODEL = ["model_name"]
 
@@ -31,18 +31,3 @@ def auuc_ranking(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUT
 def uplift_by_decile(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Measure the offer's effect on retention within each decile of each model's scores."""
     return campaigns.effect_by_decile(materialise(_scored_trial(spark, data_dir, cutoff)), PER_MODEL)
-
-
-def campaign_rehearsal(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, seed: int = SEED
-) -> DataFrame:
-    """Randomise the scored customers into two arms and draw outcomes under the assumed response to an offer."""
-    return campaigns.rehearse(final_probabilities(spark, data_dir, cutoff), seed)
-
-
-def rehearsal_benchmark(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, seed: int = SEED
-) -> DataFrame:
-    """Set targeting by risk against targeting by the assumed uplift itself, which bounds what any model can gain."""
-    rehearsal = materialise(campaign_rehearsal(spark, data_dir, cutoff, seed))
-    return campaigns.benchmark(rehearsal, campaigns.YARDSTICKS)

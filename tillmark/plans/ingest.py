@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators import deliveries, relational
-from tillmark.operators.normalise import accepted_lines, rejected_lines, rejection_counts
+from tillmark.operators.normalise import accepted_lines, checked_lines, rejection_counts
 from tillmark.operators.reshape import broadcast_if_small, stack
 from tillmark.runtime import concurrently, materialise, spread
 from tillmark.sources.schemas import RAW_COLUMNS
@@ -29,11 +30,24 @@ def rejected_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_counts(read_table(spark, data_dir, "raw_lines"))
 
 
-def normalise_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_export(raw: DataFrame, warehouse: Warehouse) -> Release:
+    """Clean and check the export once. Everything after this reads a few columns of ``staged_lines``."""
+    return warehouse.publish(staged_lines=checked_lines(spread(raw, "invoice")))
+
+
+def _accepted(staged: Release) -> DataFrame:
+    return staged.read("staged_lines").where("reject_reason is null").drop("reject_reason", "raw")
+
+
+def _rejected(staged: Release) -> DataFrame:
+    return staged.read("staged_lines").where("reject_reason is not null").select("raw.*", "reject_reason")
+
+
+def normalise_raw_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean, type and classify the raw lines, and log how many had to be rejected."""
-    rejected = dict(rejected_line_report(spark, data_dir).collect())
-    log.info("rejected %d raw lines: %s", sum(rejected.values()), rejected)
-    return _export_lines(spark, data_dir)
+    staged = stage_export(read_table(spark, data_dir, "raw_lines"), Warehouse(spark, warehouse_dir))
+    log.info("rejected %d raw lines", _rejected(staged).count())
+    return _accepted(staged)
 
 
 def build_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,29 +77,28 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.key_audit(_export_lines(spark, data_dir))
 
 
-def stage_export(raw: DataFrame, warehouse: Warehouse) -> None:
-    """Write the five tables as CSV files that other tools can take too, and quarantine the rejected rows."""
-    tables = relational.relational_tables(accepted_lines(raw))
-    warehouse.publish(
-        *(Replace(f"staged_{name}", rows, as_csv=True) for name, rows in tables.items()),
-        rejected_lines=rejected_lines(raw),
+def _load(warehouse: Warehouse, tables: Mapping[str, DataFrame], rejected: DataFrame) -> Release:
+    """Replace the five tables and the quarantine together, and only if the tables' keys hold."""
+    return warehouse.publish(
+        **tables,
+        rejected_lines=rejected,
+        audit=lambda load: relational.require_integrity({name: load.read(name) for name in tables}),
     )
 
 
 def load_staged(warehouse: Warehouse) -> Release:
-    """Replace the five loaded tables from the staged files, together, and only if their keys hold."""
+    """Split the staged lines into the five tables and load these."""
     staged = warehouse.latest()
-    return warehouse.publish(
-        *(Replace(name, staged.read(f"staged_{name}")) for name in RELATIONAL_TABLES),
-        audit=lambda load: relational.require_integrity({name: load.read(name) for name in RELATIONAL_TABLES}),
-    )
+    return _load(warehouse, relational.relational_tables(_accepted(staged)), _rejected(staged))
 
 
 def relational_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the raw export into five relational tables, load them and return each table's row count."""
+    """Split the raw export into five CSV tables that other tools can take too, load them and count their rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stage_export(read_table(spark, data_dir, "raw_lines"), warehouse)
-    load = load_staged(warehouse)
+    staged = stage_export(read_table(spark, data_dir, "raw_lines"), warehouse)
+    tables = relational.relational_tables(_accepted(staged))
+    files = warehouse.publish(*(Replace(f"staged_{name}", rows, as_csv=True) for name, rows in tables.items()))
+    load = _load(warehouse, {name: files.read(f"staged_{name}") for name in tables}, _rejected(staged))
     return stack(
         load.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
         for name in (*RELATIONAL_TABLES, "rejected_lines")
@@ -106,27 +119,37 @@ def csv_typed_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return parsed.drop("csv_text")
 
 
-def late_invoice_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge late and corrected invoices into the warehouse's copy of the store and summarise the result.
+def merge_deliveries(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Release:
+    """Merge late and corrected invoices into the warehouse's store, which is copied from the data on first use.
 
-    The copy is made on first use. After that only delivered invoices are written, their headers and
-    lines in one release, so a rerun can neither lose nor double a line.
+    After that only delivered invoices are written, their headers and lines in one release, so a rerun can
+    neither lose nor double a line. Every job that reads the store can take the warehouse as its data folder.
     """
-    records, invoices, lines = read_tables(spark, data_dir, "late_records", "invoices", "invoice_lines")
-    warehouse = Warehouse(spark, warehouse_dir)
-
-    def copy_store() -> None:
-        if not warehouse.has("store_invoices"):
-            warehouse.publish(store_invoices=deliveries.mergeable_headers(invoices), store_invoice_lines=lines)
-
-    parsed, _ = concurrently(spark, lambda: _parsed(records), copy_store)
+    records = read_table(spark, data_dir, "late_records")
+    missing = [name for name in RELATIONAL_TABLES if not warehouse.has(name)]
+    copies = dict(zip(missing, read_tables(spark, data_dir, *missing)))
+    parsed, store = concurrently(spark, lambda: _parsed(records), lambda: warehouse.publish(**copies))
     delivered = materialise(deliveries.latest_delivered_lines(parsed))
-    headers = materialise(deliveries.header_changes(delivered, warehouse.read("store_invoices")))
-    merged = warehouse.publish(
-        Upsert("store_invoices", headers, ["invoice_no"]),
-        Upsert("store_invoice_lines", deliveries.line_changes(delivered, headers), ["invoice_no"]),
+    countries = deliveries.with_delivered_countries(store.read("countries"), delivered)
+    headers = materialise(deliveries.header_changes(delivered, store.read("invoices"), countries))
+    lines = deliveries.line_changes(delivered, headers, store.read("invoice_lines"))
+    return warehouse.publish(
+        Upsert("invoices", headers, ["invoice_no"]),
+        Upsert("invoice_lines", lines, ["invoice_no"]),
         Upsert("quarantined_records", deliveries.quarantined_records(parsed), ["record_id"]),
+        countries=countries,
     )
-    return deliveries.with_line_totals(merged.read("store_invoices"), merged.read("store_invoice_lines")).select(
-        "invoice_no", "customer_id", "invoice_ts", "invoice_type", "merge_action", "n_lines", "revenue"
+
+
+def late_invoice_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge late and corrected invoices into the warehouse's store, and say what became of every invoice."""
+    merged = merge_deliveries(spark, data_dir, Warehouse(spark, warehouse_dir))
+    return deliveries.with_line_totals(merged.read("invoices"), merged.read("invoice_lines")).selectExpr(
+        "invoice_no",
+        "customer_id",
+        "invoice_ts",
+        "invoice_type",
+        "coalesce(merge_action, 'kept') as merge_action",
+        "n_lines",
+        "revenue",
     )

@@ -38,15 +38,16 @@ def saved_model_metrics(
     definition: ChurnDefinition = DEFAULT_DEFINITION,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Measure every saved churn model afresh on the holdout, so that no figure outlives its model."""
+    """Measure every saved model of a churn definition afresh on the holdout, so that no figure outlives its model."""
     warehouse = Warehouse(spark, warehouse_dir or data_dir)
     holdout = labelled_partners(spark, data_dir, definition).where("is_holdout")
-    outputs = {name: warehouse.load_model(name).transform(holdout) for name in warehouse.latest().models}
+    names = [name for name in warehouse.latest().models if warehouse.has_model(name, definition)]
+    outputs = {name: warehouse.load_model(name).transform(holdout) for name in names}
     scored = [
         rows.select(F.lit(name).alias("model_name"), "is_churned", F.col("churn_probability").alias("score"))
         for name, rows in outputs.items()
         if "churn_probability" in rows.columns
     ]
     if not scored:
-        raise MissingInputError(f"no churn model is published in {warehouse.folder.location}")
+        raise MissingInputError(f"no model of {definition} is published in {warehouse.folder.location}")
     return metrics(stack(scored), ["model_name"], threshold)

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import MONEY
 from tillmark.models.lifetime import fit_purchases, fit_spend
-from tillmark.operators import features, labels, lifetime, priority
+from tillmark.operators import features, labels, lifetime
 from tillmark.operators.reshape import stack
 from tillmark.operators.splits import with_split
 from tillmark.operators.trade import Trade, activity_ledger
 from tillmark.plans import ingest, snapshots
-from tillmark.plans.inputs import final_probabilities, labelled_partners
 from tillmark.plans.segmentation import segmentation_job
-from tillmark.plans.serving import publish_served
+from tillmark.plans.serving import served_customer_table
 from tillmark.plans.training import population_batch_scoring
+from tillmark.plans.value import value_model_tables
 from tillmark.runtime import concurrently, materialise
 from tillmark.settings import COMPARISON_CUTOFF, DEFAULT_DEFINITION, FINAL_MODEL, ChurnDefinition
 from tillmark.sources.tables import read_table, read_tables
@@ -36,7 +36,7 @@ def raw_to_feature_export(
 ) -> DataFrame:
     """Load the raw export, build features and labels, validate them and export one training table.
 
-    Each stage publishes before the next begins. ``skip_build`` resumes from the staged CSV files and
+    Each stage publishes before the next begins. ``skip_build`` resumes from the staged lines and
     ``skip_load`` from the loaded tables, which is also the way to add another cutoff cheaply.
     """
     warehouse = Warehouse(spark, warehouse_dir)
@@ -61,16 +61,19 @@ def raw_to_feature_export(
     return exported
 
 
-def _account_values(ledger: DataFrame, fitted_at: date, cutoffs: Sequence[date]) -> DataFrame:
-    """Each customer's lifetime value as of each cutoff, from value models fitted on the shop's own history."""
-    histories = materialise(lifetime.purchase_histories(ledger, fitted_at))
-    fits = concurrently(ledger.sparkSession, lambda: fit_purchases(histories), lambda: fit_spend(histories))
-    return stack(
+def _account_values(
+    ledger: DataFrame, fitted_at: date, cutoffs: Sequence[date]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Each customer's lifetime value as of each cutoff, and the value models, fitted on the shop's own history."""
+    spark, histories = ledger.sparkSession, materialise(lifetime.purchase_histories(ledger, fitted_at))
+    fits = concurrently(spark, lambda: fit_purchases(histories), lambda: fit_spend(histories))
+    values = stack(
         lifetime.lifetime_values(lifetime.purchase_histories(ledger, cutoff), *(fit.parameters for fit in fits)).select(
             "customer_id", F.lit(cutoff).alias("cutoff_date"), F.col("clv").try_cast(MONEY).alias("account_value")
         )
         for cutoff in cutoffs
     )
+    return values, value_model_tables(spark, *fits)
 
 
 def modelling_table_build(
@@ -90,7 +93,7 @@ def modelling_table_build(
     ledger = materialise(activity_ledger(trade, cutoffs[-1] + timedelta(days=1)))
     measures = features.customer_measures(ledger, cutoffs, definition.lookback_days)
     outcomes = labels.labels_from_purchases(ledger.where("n_orders > 0"), trade.invoices, [definition])
-    values, split = concurrently(
+    (values, models), split = concurrently(
         spark, lambda: _account_values(ledger, definition.cutoff, cutoffs), lambda: with_split(outcomes)
     )
     rows = (
@@ -100,7 +103,7 @@ def modelling_table_build(
         .withColumn("is_holdout", F.col("split_name").eqNullSafe("test"))
     )
     release = Warehouse(spark, warehouse_dir).publish(
-        partner_features=rows.drop("split_name"), partner_labels=split.drop("split_name")
+        partner_features=rows.drop("split_name"), partner_labels=split.drop("split_name"), **models
     )
     return release.read("partner_features")
 
@@ -113,8 +116,8 @@ def raw_to_served_customers(
 ) -> DataFrame:
     """Take a new shop from its raw export to the served table, with churn, value and segment models of its own.
 
-    The scores and segments are published under the names of the input tables, so that afterwards the
-    evaluation, drift and retention reports run on the warehouse too.
+    The scores and segments are published under the names of the input tables, beside the value models, so that
+    afterwards the evaluation, drift and retention reports run on the warehouse too and agree with the served table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     shop = warehouse.folder.location
@@ -130,7 +133,4 @@ def raw_to_served_customers(
         ),
         crm_segments=segments,
     )
-    snapshot = labelled_partners(spark, shop, definition)
-    values = snapshot.selectExpr("customer_id", "double(account_value) as clv").dropna()
-    at_risk = priority.value_at_risk(values, final_probabilities(spark, shop, definition.cutoff))
-    return publish_served(snapshot, priority.with_quadrant(at_risk), segments, warehouse)
+    return served_customer_table(spark, shop, shop, definition)

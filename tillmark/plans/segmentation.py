@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.models.clustering import fit_kmeans, nearest_centre, silhouettes, with_divisive_cluster
@@ -38,14 +38,19 @@ def _complete_rows(spark: SparkSession, data_dir: str, cutoff: date) -> DataFram
 
 
 def _points(customers: DataFrame) -> DataFrame:
-    """Customers on the power-scaled axes. On raw ones a few wholesalers would get clusters of their own."""
-    scaled = PowerScaler(SEGMENT_FEATURES).fit(customers).transform(customers)
-    return materialise(scaled.select("customer_id", F.array(*SEGMENT_FEATURES).alias("point")))
+    """Customers on the power-scaled axes. On their ``raw`` ones a few wholesalers would get clusters of their own."""
+    scaler = PowerScaler(SEGMENT_FEATURES).fit(customers)
+    scaled = scaler.transform(customers.withColumn("raw", F.struct(*SEGMENT_FEATURES)))
+    return materialise(scaled.select("customer_id", "raw", F.array(*SEGMENT_FEATURES).alias("point")))
+
+
+def _nearest(centres: Column) -> Column:
+    return nearest_centre(centres, N_SEGMENTS, len(SEGMENT_FEATURES))
 
 
 def _clustered(points: DataFrame) -> DataFrame:
     centres = [centre for found in fit_kmeans(points, [(0, N_SEGMENTS)]) for centre in found.centres.tolist()]
-    nearest = nearest_centre(F.lit(centres).cast("array<array<double>>"))
+    nearest = _nearest(F.lit(centres).cast("array<array<double>>"))
     return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
@@ -80,8 +85,8 @@ def segmentation_job(
     """
     customers = _complete_rows(spark, data_dir, definition.cutoff)
     outcomes = label_of(read_table(spark, data_dir, "partner_labels"), definition)
-    assigned = _clustered(_points(customers)).drop("point")
-    members = materialise(assigned.join(customers, "customer_id").join(outcomes, "customer_id", "left"))
+    assigned = _clustered(_points(customers)).select("customer_id", "squared_distance", "cluster_id", "raw.*")
+    members = materialise(assigned.join(outcomes, "customer_id", "left"))
     traits = {"churn_rate": F.col("is_churned")}
     profiles = materialise(segments.profiles(members, "cluster_id", SEGMENT_FEATURES, traits))
 
@@ -114,8 +119,8 @@ def segment_stability(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
             "repeat_no",
             "customer_id",
             "half",
-            nearest_centre(F.expr("if(half = 'a', of_a, of_b)"))["cluster_id"].alias("own_cluster"),
-            F.when(F.col("half") == "b", nearest_centre(F.col("of_a"))["cluster_id"]).alias("other_cluster"),
+            _nearest(F.expr("if(half = 'a', of_a, of_b)"))["cluster_id"].alias("own_cluster"),
+            F.when(F.col("half") == "b", _nearest(F.col("of_a"))["cluster_id"]).alias("other_cluster"),
         )
     )
     pair = ("own_cluster", "other_cluster")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.bands import RISK_BAND_CUTOFFS
 from tillmark.operators import features, lifetime, priority, segments, serving
 from tillmark.operators.guards import require_unique
 from tillmark.operators.labels import with_outcome
@@ -15,13 +16,15 @@ from tillmark.operators.reshape import stack
 from tillmark.operators.trade import Trade, activity_ledger, purchase_ledger
 from tillmark.plans.inputs import final_probabilities
 from tillmark.plans.snapshots import STORE_TABLES
-from tillmark.plans.value import deployed_value_at_risk
+from tillmark.plans.value import scored_value_at_risk, value_models
 from tillmark.runtime import concurrently, map_concurrently, materialise
 from tillmark.settings import DEFAULT_DEFINITION, TRAINING_CUTOFF, ChurnDefinition
 from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Warehouse
 
 SERVED_MEASURES = ("recency_days", "frequency", "monetary_total", "tenure_days")
+# The stored table also has the last two of these, for the segment profiles.
+PROFILE_MEASURES = (*SERVED_MEASURES, "distinct_products", "spend_ratio_90d")
 SERVED_COLUMNS = (
     "customer_id",
     "country_name",
@@ -35,9 +38,12 @@ SERVED_COLUMNS = (
     "segment_name",
 )
 
+# What a lookup asks for unless told otherwise: a name, the same one misspelt, and none.
+EXAMPLE_REQUESTS = ("Regulars", "regulars", None)
+
 
 def _parts(
-    spark: SparkSession, data_dir: str, definition: ChurnDefinition, measures: Sequence[str] = SERVED_MEASURES
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, definition: ChurnDefinition, measures: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The labelled features, the value at risk and the segments. The first two share one pass over the lines."""
     *trade, customers, countries, crm_segments, _ = read_tables(
@@ -49,43 +55,46 @@ def _parts(
 
     snapshot = features.customer_measures(ledger, [definition.cutoff], definition.lookback_days, measures)
     labelled = with_outcome(snapshot.drop("cutoff_date"), trade.invoices, [definition])
-    values = lifetime.lifetime_values(lifetime.purchase_histories(ledger, definition.cutoff))
+    histories = lifetime.purchase_histories(ledger, definition.cutoff)
+    values = lifetime.lifetime_values(histories, *value_models(spark, data_dir, warehouse_dir))
     probabilities = final_probabilities(spark, data_dir, definition.cutoff)
     at_risk = priority.value_at_risk(values.select("customer_id", "clv"), probabilities)
     return features.with_country(labelled, customers, countries), at_risk, crm_segments
 
 
-def publish_served(snapshot: DataFrame, at_risk: DataFrame, tagged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the served table, sorted by customer so that a lookup can skip all other files and row groups."""
-    sources = {"the features": snapshot, "the retention list": at_risk, "crm_segments": tagged}
-    map_concurrently(warehouse.spark, lambda name: require_unique(sources[name], ["customer_id"], name), sources)
-
-    served = serving.served_customers(snapshot, at_risk, tagged).select(*SERVED_COLUMNS)
-    release = warehouse.publish(
-        served_customers=served.orderBy("customer_id"), served_coverage=serving.coverage(served)
-    )
-    return release.read("served_customers")
-
-
 def served_customer_table(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     definition: ChurnDefinition = DEFAULT_DEFINITION,
+    band_cutoffs: Sequence[float] = RISK_BAND_CUTOFFS,
 ) -> DataFrame:
-    """Publish one checked row per eligible customer with features, risk, value and segment, for lookups to read."""
-    snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition)
+    """Publish one checked row per eligible customer with features, risk, value and segment, for lookups to read.
+
+    The table is sorted by customer, so that a lookup can skip all other files and row groups.
+    """
+    snapshot, at_risk, tagged = _parts(spark, data_dir, warehouse_dir, definition, PROFILE_MEASURES)
     snapshot, placed = concurrently(spark, lambda: materialise(snapshot), lambda: priority.with_quadrant(at_risk))
-    return publish_served(snapshot, placed, crm_segments, Warehouse(spark, warehouse_dir))
+    sources = {"the features": snapshot, "the retention list": placed, "crm_segments": tagged}
+    map_concurrently(spark, lambda name: require_unique(sources[name], ["customer_id"], name), sources)
+
+    served = serving.served_customers(snapshot, placed, tagged, band_cutoffs)
+    stored = served.select(*dict.fromkeys([*SERVED_COLUMNS, *PROFILE_MEASURES])).orderBy("customer_id")
+    release = Warehouse(spark, warehouse_dir).publish(
+        served_customers=stored, served_coverage=serving.coverage(served), basis=definition
+    )
+    return release.read("served_customers").select(*SERVED_COLUMNS)
 
 
 def _served(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, definition: ChurnDefinition, columns: Sequence[str]
 ) -> DataFrame:
-    """Columns of the table that the warehouse serves. Without a warehouse, just these are computed afresh."""
-    if warehouse_dir:
-        return Warehouse(spark, warehouse_dir).read("served_customers").select(*columns)
-    snapshot, at_risk, crm_segments = _parts(spark, data_dir, definition)
+    """Columns of the table that is served for the definition. Where there is none, just these are computed afresh."""
+    published = Warehouse(spark, warehouse_dir or data_dir).latest()
+    if published.has("served_customers", basis=definition):
+        return published.read("served_customers").select(*columns)
+    measures = [name for name in PROFILE_MEASURES if name in columns]
+    snapshot, at_risk, crm_segments = _parts(spark, data_dir, warehouse_dir, definition, measures)
     placed = priority.with_quadrant(at_risk) if "quadrant" in columns else at_risk
     return materialise(serving.served_customers(snapshot, placed, crm_segments).select(*columns))
 
@@ -127,17 +136,35 @@ def segment_member_lists(
     return serving.member_lists(served).select("customer_id", "segment_name", "member_rank", *details)
 
 
-def segment_profiles(spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION) -> DataFrame:
+def segment_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+) -> DataFrame:
     """Describe each marketing segment by its churn and by how its behaviour differs from the others'."""
-    measures = (*SERVED_MEASURES, "distinct_products", "spend_ratio_90d")
-    served = serving.served_customers(*_parts(spark, data_dir, definition, measures))
+    columns = ("segment_name", "is_churned", "churn_probability", "clv", *PROFILE_MEASURES)
+    members = _served(spark, data_dir, warehouse_dir, definition, columns).where("segment_name is not null")
     traits = {"churn_rate": F.col("is_churned"), "mean_churn_probability": F.col("churn_probability")}
-    members = materialise(served.where("segment_name is not null"))
-    return segments.profiles(members, "segment_name", (*measures, "clv"), traits)
+    return segments.profiles(members, "segment_name", (*PROFILE_MEASURES, "clv"), traits)
+
+
+def segment_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+    segment_names: Sequence[str | None] = EXAMPLE_REQUESTS,
+) -> DataFrame:
+    """Profile the named segments. For a name that is unknown or missing, offer the known ones instead of failing."""
+    columns = ("segment_name", "is_churned", *serving.SEGMENT_MEDIANS)
+    return serving.segment_answers(_served(spark, data_dir, warehouse_dir, definition, columns), segment_names)
 
 
-def segment_quadrant_agreement(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def segment_quadrant_agreement(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Cross segments with quadrants. Low agreement means that segments tell something that quadrants do not."""
     tagged = read_table(spark, data_dir, "crm_segments").where("segment_name is not null")
-    placed = priority.with_quadrant(deployed_value_at_risk(spark, data_dir, cutoff))
+    placed = priority.with_quadrant(scored_value_at_risk(spark, data_dir, cutoff, warehouse_dir))
     return segments.agreement_table(placed.join(tagged, "customer_id"), "segment_name", "quadrant")

@@ -14,7 +14,9 @@ from tillmark.errors import DataError
 from tillmark.functions.aggregates import rate
 from tillmark.operators import features, labels, validation
 from tillmark.operators.guards import require_unique
+from tillmark.operators.restatement import snapshot_changes
 from tillmark.operators.trade import TRADE_TABLES, Trade, activity_ledger, credit_notes, orders, purchase_ledger
+from tillmark.plans.ingest import merge_deliveries
 from tillmark.plans.inputs import store_trade
 from tillmark.runtime import materialise
 from tillmark.settings import COMPARISON_CUTOFF, DEFAULT_DEFINITION, TRAINING_CUTOFF, ChurnDefinition
@@ -86,6 +88,11 @@ def basket_return_features(
     return _measures_at(ledger, definition, features.BASKET_MEASURES)
 
 
+def _eligibility(definition: ChurnDefinition) -> str:
+    """What a stored slice depends on beyond the cutoff and horizon that name it."""
+    return f"lookback_days={definition.lookback_days}"
+
+
 def publish_snapshots(
     store: Sequence[DataFrame], warehouse: Warehouse, definition: ChurnDefinition, cutoffs: Sequence[date]
 ) -> Release:
@@ -114,6 +121,7 @@ def publish_snapshots(
             labels.with_outcome(eligible, invoices, definitions),
             [each.label_slice for each in definitions],
         ),
+        basis=_eligibility(definition),
     )
 
 
@@ -148,6 +156,15 @@ def feature_snapshot_build(
     return stored_training_table(snapshots, definition)
 
 
+def _stored_series(snapshots: Release, definition: ChurnDefinition, cutoffs: Sequence[date]) -> DataFrame:
+    outcomes = snapshots.read("churn_labels").where(F.col("horizon_days") == definition.horizon_days)
+    return (
+        snapshots.read("customer_features")
+        .join(outcomes.select("customer_id", "cutoff_date", "is_churned"), ["customer_id", "cutoff_date"])
+        .where(F.col("cutoff_date").isin(*cutoffs))
+    )
+
+
 def monthly_snapshot_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -157,19 +174,38 @@ def monthly_snapshot_backfill(
 ) -> DataFrame:
     """Build the snapshots still missing in a series of cutoffs, and return the series for walk-forward training.
 
-    A cutoff that has labels for the horizon counts as done. ``feature_snapshot_build`` builds one anew.
+    A cutoff counts as done if its features and its labels were both built with this definition's lookback.
+    ``feature_snapshot_build`` builds one anew.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     snapshots = warehouse.latest()
-    missing = [day for day in cutoffs if not snapshots.has("churn_labels", replace(definition, cutoff=day).label_slice)]
-    if missing:
+
+    def is_done(own: ChurnDefinition) -> bool:
+        slices = {"customer_features": own.feature_slice, "churn_labels": own.label_slice}
+        return all(snapshots.has(table, where, _eligibility(own)) for table, where in slices.items())
+
+    if missing := [day for day in cutoffs if not is_done(replace(definition, cutoff=day))]:
         snapshots = publish_snapshots(read_tables(spark, data_dir, *STORE_TABLES), warehouse, definition, missing)
-    outcomes = snapshots.read("churn_labels").where(F.col("horizon_days") == definition.horizon_days)
-    return (
-        snapshots.read("customer_features")
-        .join(outcomes.select("customer_id", "cutoff_date", "is_churned"), ["customer_id", "cutoff_date"])
-        .where(F.col("cutoff_date").isin(*cutoffs))
-    )
+    return _stored_series(snapshots, definition, cutoffs)
+
+
+def snapshot_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+    cutoffs: Sequence[date] = MONTHLY_CUTOFFS,
+) -> DataFrame:
+    """Carry late and corrected invoices through to the stored snapshots, and show what this run changed in them.
+
+    The snapshots are rebuilt from the merged store, in one pass and one release, rather than patched. So neither
+    the order of deliveries nor a stop between the two steps can leave a trace.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    before = monthly_snapshot_backfill(spark, data_dir, warehouse.folder.location, definition, cutoffs)
+    merged = merge_deliveries(spark, data_dir, warehouse)
+    restated = publish_snapshots([merged.read(name) for name in STORE_TABLES], warehouse, definition, cutoffs)
+    return snapshot_changes(before, _stored_series(restated, definition, cutoffs))
 
 
 def label_slice_replace(

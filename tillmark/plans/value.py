@@ -1,9 +1,13 @@
-"""Lifetime value of the store's customers, the retention list built on it, and audits of its forecasts."""
+"""Lifetime value of the store's customers, the retention list built on it, and audits of its forecasts.
+
+Every view values customers with the models that ``clv_priority_job`` or ``modelling_table_build`` last published
+to its warehouse, or to its data folder if that is one. Without such a fit it uses the deployed parameters.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple
+from dataclasses import astuple, fields
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +16,7 @@ from tillmark.errors import DataError
 from tillmark.models.lifetime import PurchaseFit, SpendFit, fit_purchases, fit_spend
 from tillmark.operators import lifetime, priority
 from tillmark.operators.labels import churn_labels, with_outcome
+from tillmark.operators.lifetime import PurchaseParameters, SpendParameters
 from tillmark.operators.trade import TRADE_TABLES, purchase_ledger
 from tillmark.plans.inputs import final_probabilities, store_trade
 from tillmark.runtime import concurrently, local_frame, materialise
@@ -34,6 +39,27 @@ def _spend_fit_table(spark: SparkSession, fit: SpendFit) -> DataFrame:
     return local_frame(spark, [(fit.n_repeat_customers, *parameters, fit.objective, fit.frequency_value_corr)], schema)
 
 
+def value_model_tables(spark: SparkSession, purchases: PurchaseFit, spend: SpendFit) -> dict[str, DataFrame]:
+    """Both fits under the names that ``value_models`` reads."""
+    return {"purchase_model": _purchase_fit_table(spark, purchases), "spend_model": _spend_fit_table(spark, spend)}
+
+
+def value_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[PurchaseParameters | None, SpendParameters | None]:
+    """The published parameters of both models, or the deployed ones if none have been fitted."""
+    releases = (Warehouse(spark, folder).latest() for folder in (warehouse_dir, data_dir) if folder)
+    fitted = next((release for release in releases if release.has("purchase_model")), None)
+    if fitted is None:
+        return lifetime.DEPLOYED_PURCHASES, lifetime.DEPLOYED_SPEND
+
+    def parameters(table: str, kind: type):
+        row = fitted.read(table).first()
+        return None if row.objective is None else kind(*(row[field.name] for field in fields(kind)))
+
+    return parameters("purchase_model", PurchaseParameters), parameters("spend_model", SpendParameters)
+
+
 def clv_summary(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Condense every customer's purchase days through the cutoff into the inputs of the value models."""
     ledger = purchase_ledger(store_trade(spark, data_dir), cutoff + timedelta(days=1))
@@ -50,38 +76,52 @@ def spend_model_fit(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_
     return _spend_fit_table(spark, fit_spend(materialise(clv_summary(spark, data_dir, cutoff))))
 
 
-def clv_estimate(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Forecast every customer's purchases and value over six months with the deployed parameters."""
-    return lifetime.lifetime_values(clv_summary(spark, data_dir, cutoff))
+def clv_estimate(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Forecast every customer's purchases and value over six months."""
+    return lifetime.lifetime_values(clv_summary(spark, data_dir, cutoff), *value_models(spark, data_dir, warehouse_dir))
 
 
-def clv_histogram(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def clv_histogram(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Spread customers over logarithmic bins of lifetime value, to show how few of them hold most of it."""
-    return lifetime.value_histogram(clv_estimate(spark, data_dir, cutoff))
+    return lifetime.value_histogram(clv_estimate(spark, data_dir, cutoff, warehouse_dir))
 
 
-def deployed_value_at_risk(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    """Each scored customer's probability, value and their product, from the models in production."""
-    values = clv_estimate(spark, data_dir, cutoff).select("customer_id", "clv")
+def scored_value_at_risk(spark: SparkSession, data_dir: str, cutoff: date, warehouse_dir: str | None) -> DataFrame:
+    """Each scored customer's probability, value and their product."""
+    values = clv_estimate(spark, data_dir, cutoff, warehouse_dir).select("customer_id", "clv")
     at_risk = priority.value_at_risk(values, final_probabilities(spark, data_dir, cutoff))
     return at_risk.select("customer_id", "churn_probability", "clv", "retention_priority_score")
 
 
-def retention_priority_list(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def retention_priority_list(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank all scored customers by value at risk and place each in a risk and value quadrant."""
-    return priority.with_priority_rank(priority.with_quadrant(deployed_value_at_risk(spark, data_dir, cutoff)))
+    at_risk = scored_value_at_risk(spark, data_dir, cutoff, warehouse_dir)
+    return priority.with_priority_rank(priority.with_quadrant(at_risk))
 
 
-def quadrant_summary(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def quadrant_summary(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show which risk and value quadrant the value at risk sits in."""
-    return priority.quadrant_totals(priority.with_quadrant(deployed_value_at_risk(spark, data_dir, cutoff)))
+    at_risk = scored_value_at_risk(spark, data_dir, cutoff, warehouse_dir)
+    return priority.quadrant_totals(priority.with_quadrant(at_risk))
 
 
 def targeting_comparison(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, budget: int = priority.CONTACT_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    budget: int = priority.CONTACT_BUDGET,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Compare the value reached by contacting the riskiest customers and those with most value at risk."""
-    return priority.compare_strategies(deployed_value_at_risk(spark, data_dir, cutoff), budget)
+    return priority.compare_strategies(scored_value_at_risk(spark, data_dir, cutoff, warehouse_dir), budget)
 
 
 def clv_priority_job(
@@ -97,12 +137,13 @@ def clv_priority_job(
     at_risk = priority.value_at_risk(values, probabilities).select(
         "customer_id", "churn_probability", *values.columns[1:], "retention_priority_score"
     )
-    ranked = priority.with_priority_rank(priority.with_quadrant(at_risk))
+    medians = priority.quadrant_medians(at_risk)
+    ranked = priority.with_priority_rank(priority.with_quadrant(at_risk, medians))
     without_history = probabilities.join(histories, "customer_id", "left_anti")
     release = Warehouse(spark, warehouse_dir).publish(
         Replace("retention_priority_list", ranked.orderBy("priority_rank"), as_csv=True),
-        purchase_model=_purchase_fit_table(spark, purchases),
-        spend_model=_spend_fit_table(spark, spend),
+        **value_model_tables(spark, purchases, spend),
+        quadrant_medians=local_frame(spark, [medians.values()], "median_churn_probability double, median_clv double"),
         scored_without_history=without_history,
         quadrant_summary=priority.quadrant_totals(ranked),
         targeting_comparison=priority.compare_strategies(ranked),
@@ -111,16 +152,21 @@ def clv_priority_job(
     return ranked
 
 
-def _forecasts_with_actuals(spark: SparkSession, data_dir: str, definition: ChurnDefinition) -> DataFrame:
+def _forecasts_with_actuals(
+    spark: SparkSession, data_dir: str, definition: ChurnDefinition, warehouse_dir: str | None
+) -> DataFrame:
     ledger = materialise(purchase_ledger(store_trade(spark, data_dir), definition.outcome_end))
-    return lifetime.forecasts_with_actuals(ledger, definition)
+    return lifetime.forecasts_with_actuals(ledger, definition, *value_models(spark, data_dir, warehouse_dir))
 
 
 def spend_forecast_audit(
-    spark: SparkSession, data_dir: str, definition: ChurnDefinition = DEFAULT_DEFINITION
+    spark: SparkSession,
+    data_dir: str,
+    definition: ChurnDefinition = DEFAULT_DEFINITION,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Check the forecast spend per purchase against later spend, for repeat and one-time buyers apart."""
-    return lifetime.spend_audit(_forecasts_with_actuals(spark, data_dir, definition))
+    return lifetime.spend_audit(_forecasts_with_actuals(spark, data_dir, definition, warehouse_dir))
 
 
 def forecast_audit_job(
@@ -137,7 +183,7 @@ def forecast_audit_job(
     trade = store_trade(spark, data_dir)
     forecasts, n_churned = concurrently(
         spark,
-        lambda: _forecasts_with_actuals(spark, data_dir, definition),
+        lambda: _forecasts_with_actuals(spark, data_dir, definition, warehouse_dir),
         lambda: churn_labels(trade, [definition]).where("is_churned").count(),
     )
     audited = materialise(with_outcome(forecasts, trade.invoices, [definition]))

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import accumulate, groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.runtime import collect_bounded, materialise, new_run_folder
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -18,6 +26,11 @@ _OWN_LAYOUT = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSS
 # A file with quoted line breaks is read by a single task, so files are kept to a bounded size.
 _MAX_RECORDS_PER_FILE = 2_000_000
 
+MAX_SPLITS = 5_000_000
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write to a new folder. Null becomes an empty field and empty text a quoted one."""
@@ -33,6 +46,67 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType | str) ->
     return spark.read.schema(schema).options(**_STRICT_READING, **_OWN_LAYOUT, nullValue=" ").csv(paths)
 
 
+def _record_numbers(lines: DataFrame) -> Column:
+    """For each line: n if it is part of its file's n-th record of several lines, null for the header, else 0.
+
+    A line with an odd number of quotes opens or closes such a record. One light scan counts those lines per split,
+    and each task counts on from the total of the splits before its own.
+    """
+    per_split = lines.groupBy("file", "start", "split").agg(F.count_if("is_odd").alias("n_odd"))
+    before, first_splits = {}, set()
+    for _, own in groupby(sorted(collect_bounded(per_split, MAX_SPLITS, "splits")), lambda row: row.file):
+        splits, counts = zip(*((row.split, row.n_odd) for row in own))
+        before.update(zip(splits, accumulate(counts, initial=0)))
+        first_splits.add(splits[0])
+
+    @F.arrow_udf("long")
+    def number_records(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reached = {}
+        for batch in batches:
+            splits, is_odd = (column.to_numpy(zero_copy_only=False) for column in batch)
+            n_odd, is_header = np.zeros(len(splits), np.int64), np.zeros(len(splits), bool)
+            for split in np.unique(splits).tolist():
+                rows = np.flatnonzero(splits == split)
+                is_header[rows[0]] = split in first_splits and split not in reached
+                n_odd[rows] = reached.get(split, before[split]) + is_odd[rows].cumsum()
+                reached[split] = n_odd[rows[-1]]
+            yield pa.array(np.where(is_odd | (n_odd % 2 == 1), (n_odd + 1) // 2, 0), mask=is_header)
+
+    # The result depends on the rows before, so Spark must not move a filter below it.
+    return number_records.asNondeterministic()("split", "is_odd")
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read another system's CSV export by column position. A value of the wrong type fails the job."""
-    return spark.read.schema(schema).options(**_STRICT_READING).csv(path)
+    """Read another system's CSV export by column position, with many tasks per file.
+
+    Spark gives a file with quoted line breaks to one task, so it is split as plain text instead. Only the lines of
+    records that span several are shuffled; all others are parsed where they are read, once, into a Parquet copy in
+    the shared folder. A value of the wrong type fails the job, and so does a stray quote.
+    """
+
+    def parsed(record: Column) -> Column:
+        bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+        return F.from_csv(bare, schema, {**_DIALECT, "header": False, "mode": "FAILFAST"})
+
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path as file",
+        "_metadata.file_block_start as start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) as split",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 as is_odd""",
+    )
+    numbered = lines.withColumns({"record": _record_numbers(lines), "line": F.monotonically_increasing_id()})
+    is_whole, folder = F.col("record") == 0, new_run_folder(spark)
+    sorted_out = numbered.where((F.col("record") > 0) | (is_whole & ~F.col("value").isin("", "\r"))).select(
+        "record",
+        F.when(is_whole, parsed(F.col("value"))).alias("fields"),
+        F.when(~is_whole, F.struct("file", "start", "line", "value")).alias("part"),
+    )
+    sorted_out.write.parquet(folder)
+    copy = spark.read.schema(sorted_out.schema).parquet(folder)
+
+    text = F.array_join(F.sort_array(F.collect_list("part"))["value"], "\n")
+    checked = F.when(text.rlike(_RECORD), text).otherwise(F.raise_error(F.concat(F.lit("a stray quote in "), "file")))
+    rejoined = copy.where("record > 0").groupBy(F.col("part.file").alias("file"), "record").agg(checked.alias("text"))
+    rejoined = materialise(rejoined.select(parsed(F.col("text")).alias("fields")))
+    return copy.where(is_whole).select("fields.*").union(rejoined.select("fields.*"))

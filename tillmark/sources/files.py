@@ -30,6 +30,10 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._hadoop_path(pattern)) or ()]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(name))
         try:

@@ -4,6 +4,8 @@ Spark writes every output to a folder of its own. A small release file then says
 each table, and creating that file is the only step that readers can notice. So a job that stops
 halfway changes nothing, and the tables of one release change together. Nothing is overwritten or
 removed. A warehouse expects one publishing job at a time, whose threads may share it.
+
+An output can carry a ``basis``, the settings that it was made with, so that no job reuses it under others.
 """
 
 from __future__ import annotations
@@ -11,9 +13,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.errors import MissingInputError
-from tillmark.runtime import map_concurrently, new_run_folder
+from tillmark.runtime import distinct_values, map_concurrently, new_run_folder
 from tillmark.sources.csv_files import read_csv, write_csv
 from tillmark.sources.files import Folder
 
 Slice = Mapping[str, object]
 
-# Readers apply upserts on the fly. Once a table has this many, they are folded into its base rows.
+# Upserted rows are kept in buckets by a hash of their key's first column, and readers apply them on the fly.
+# Once a bucket has been written to so many times, it is folded into one set of files, without touching the others.
+BUCKETS_PER_CORE = 2
 MAX_PENDING_UPSERTS = 16
 
 
@@ -59,6 +62,10 @@ class Upsert:
     key: Sequence[str]
 
 
+class _Fold(Upsert):
+    """All upserted rows of some buckets, in place of those buckets' files."""
+
+
 @dataclass(frozen=True)
 class SaveModel:
     """Make a fitted pipeline the model of that name."""
@@ -71,13 +78,20 @@ Write = Replace | ReplaceSlices | Upsert | SaveModel
 
 
 def _new_entry(schema: StructType) -> dict:
-    return {"schema": schema.jsonValue(), "csv": False, "slices": {}, "upserts": []}
+    return {"schema": schema.jsonValue(), "csv": False, "slices": {}, "upserts": {}}
 
 
 def _slice_name(where: Slice) -> str:
     return "/".join(f"{column}={value}" for column, value in where.items())
 
 
+def _output_names(write: Write) -> list[str]:
+    if isinstance(write, SaveModel):
+        return [write.name]
+    slices = write.slices if isinstance(write, ReplaceSlices) else [write.where if isinstance(write, Replace) else {}]
+    return [f"{write.table}/{_slice_name(where)}" for where in slices]
+
+
 def _slice_values(where: Slice) -> str:
     return "_".join(map(str, where.values()))
 
@@ -89,15 +103,24 @@ def _slice_of_row(slices: Sequence[Slice]) -> Column:
     return F.when(is_expected, values).otherwise(F.raise_error("a row belongs to none of the slices being replaced"))
 
 
+def _bucket(key: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key[0]), F.lit(n_buckets)).alias("bucket")
+
+
 class Release:
     """The tables and models of a warehouse as they stood at one moment."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, number: int, tables: dict, models: dict):
-        self.spark, self.folder, self.number, self.tables, self.models = spark, folder, number, tables, models
+    def __init__(self, spark: SparkSession, folder: Folder, number: int, tables: dict, models: dict, bases: dict):
+        self.spark, self.folder, self.number = spark, folder, number
+        self.tables, self.models, self.bases = tables, models, bases
+
+    def has(self, table: str, where: Slice | None = None, basis: object = None) -> bool:
+        """Whether a table, or one slice of it, has been published, be it without rows; and on that ``basis``."""
+        is_there = table in self.tables and (not where or _slice_name(where) in self.tables[table]["slices"])
+        return is_there and (basis is None or self.bases.get(f"{table}/{_slice_name(where or {})}") == str(basis))
 
-    def has(self, table: str, where: Slice | None = None) -> bool:
-        """Whether a table, or one slice of it, has been published, be it without rows."""
-        return table in self.tables and (not where or _slice_name(where) in self.tables[table]["slices"])
+    def has_model(self, name: str, basis: object = None) -> bool:
+        return name in self.models and (basis is None or self.bases.get(name) == str(basis))
 
     def read(self, table: str, where: Slice | None = None) -> DataFrame:
         """A table, or one slice of it without touching the others' files."""
@@ -105,19 +128,40 @@ class Release:
             raise MissingInputError(f"not published in {self.folder.location}: {table} {_slice_name(where or {})}")
         entry = self.tables[table]
         folders = [entry["slices"][_slice_name(where)]] if where else entry["slices"].values()
-        base = self._scan(entry, [folder for folder in folders if folder])
-        if not entry["upserts"]:
-            return base
-        changed = self._newest_upserts(entry)
-        return base.join(changed, entry["key"], "left_anti").unionByName(changed).select(base.columns)
-
-    def _newest_upserts(self, entry: dict) -> DataFrame:
-        batches = [self._scan(entry, [folder]) for folder in entry["upserts"]]
-        if len(batches) == 1:
-            return batches[0]
-        rows = reduce(DataFrame.union, [batch.withColumn("_upsert", F.lit(n)) for n, batch in enumerate(batches)])
-        newest = rows.groupBy(entry["key"]).agg(F.max("_upsert").alias("_upsert"))
-        return rows.join(newest, [*entry["key"], "_upsert"], "left_semi").drop("_upsert")
+        return self._with_upserts(entry, folders, entry["upserts"])
+
+    def read_buckets_of(self, table: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that share the first key column with one of ``keys``. Other buckets are not read."""
+        entry = self.tables[table]
+        touched = distinct_values(keys.select(_bucket(entry["key"], entry["n_buckets"])), "bucket", entry["n_buckets"])
+        rows = self._with_upserts(entry, entry["slices"].values(), [f"bucket={number}" for number in touched])
+        return rows.where(_bucket(entry["key"], entry["n_buckets"]).isin(touched))
+
+    def folds(self) -> list[_Fold]:
+        """The writes that tidy up the buckets which have been written to too often."""
+        crowded = {
+            table: [bucket for bucket, folders in entry["upserts"].items() if len(folders) >= MAX_PENDING_UPSERTS]
+            for table, entry in self.tables.items()
+        }
+        return [
+            _Fold(table, self._with_upserts(entry, [], crowded[table]), entry["key"])
+            for table, entry in self.tables.items()
+            if crowded[table]
+        ]
+
+    def _with_upserts(self, entry: dict, folders: Iterable[str | None], buckets: Iterable[str]) -> DataFrame:
+        """Three layers, each overriding the one before: the given folders, the buckets' oldest files, and the rest."""
+        written = [[f"{folder}/{bucket}" for folder in entry["upserts"].get(bucket, ())] for bucket in buckets]
+        base, oldest = [folder for folder in folders if folder], [paths[0] for paths in written if paths]
+        layers = [self._scan(entry, paths) for paths in (base, oldest) if paths] or [self._scan(entry, [])]
+        if later := [self.folder.path(path) for paths in written for path in paths[1:]]:
+            rows = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_release", "long")).parquet(*later)
+            newest = rows.groupBy(entry["key"]).agg(F.max("_release").alias("_release"))
+            layers.append(rows.join(newest, [*entry["key"], "_release"], "left_semi").drop("_release"))
+        rows, *overrides = layers
+        for changed in overrides:
+            rows = rows.join(changed, entry["key"], "left_anti").unionByName(changed).select(rows.columns)
+        return rows
 
     def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
         schema, paths = StructType.fromJson(entry["schema"]), [self.folder.path(folder) for folder in folders]
@@ -133,22 +177,27 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location or new_run_folder(spark))
         self._releasing = threading.Lock()
+        self._default_buckets = BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
 
     def latest(self) -> Release:
         """The current release. Read related tables from one release to see them in step."""
         name = self.folder.last_match("_releases/*.json")
         if name is None:
-            return Release(self.spark, self.folder, 0, {}, {})
+            return Release(self.spark, self.folder, 0, {}, {}, {})
         return Release(self.spark, self.folder, **json.loads(self.folder.read_text(f"_releases/{name}")))
 
-    def has(self, table: str, where: Slice | None = None) -> bool:
-        return self.latest().has(table, where)
+    def has(self, table: str, where: Slice | None = None, basis: object = None) -> bool:
+        return self.latest().has(table, where, basis)
 
     def read(self, table: str, where: Slice | None = None) -> DataFrame:
         return self.latest().read(table, where)
 
     def publish(
-        self, *writes: Write, audit: Callable[[Release], None] | None = None, **outputs: DataFrame | PipelineModel
+        self,
+        *writes: Write,
+        basis: object = None,
+        audit: Callable[[Release], None] | None = None,
+        **outputs: DataFrame | PipelineModel,
     ) -> Release:
         """Apply all writes or none. A keyword argument replaces the whole table or the model of that name.
 
@@ -161,11 +210,12 @@ class Warehouse:
             release = self.latest()
             for write, folder in zip(writes, folders):
                 self._record(release, write, folder)
+                release.bases.update(dict.fromkeys(_output_names(write), str(basis)))
             if audit:
                 audit(release)
             self._commit(release)
-        crowded = [name for name, entry in release.tables.items() if len(entry["upserts"]) >= MAX_PENDING_UPSERTS]
-        return self.publish(*(Replace(name, release.read(name)) for name in crowded)) if crowded else release
+        folds = release.folds()
+        return self.publish(*folds) if folds else release
 
     def declare(self, table: str, schema: StructType) -> None:
         """Make sure that a table exists, so that it can be read before anything has been written to it."""
@@ -175,8 +225,8 @@ class Warehouse:
                 release.tables[table] = _new_entry(schema)
                 self._commit(release)
 
-    def has_model(self, name: str) -> bool:
-        return name in self.latest().models
+    def has_model(self, name: str, basis: object = None) -> bool:
+        return self.latest().has_model(name, basis)
 
     def load_model(self, name: str) -> PipelineModel:
         folder = self.latest().models.get(name)
@@ -184,6 +234,10 @@ class Warehouse:
             raise MissingInputError(f"not published in {self.folder.location}: model {name}")
         return PipelineModel.load(self.folder.path(folder))
 
+    def _n_buckets(self, release: Release, table: str) -> int:
+        """Fixed for good by the size of the cluster that first upserts into the table."""
+        return release.tables.get(table, {}).get("n_buckets", self._default_buckets)
+
     def _write_files(self, write: Write) -> str:
         if isinstance(write, SaveModel):
             folder = f"models/{write.name}/{uuid.uuid4().hex}"
@@ -194,7 +248,12 @@ class Warehouse:
         path = self.folder.path(folder)
         if isinstance(write, ReplaceSlices):
             write.rows.withColumn("slice", _slice_of_row(write.slices)).write.partitionBy("slice").parquet(path)
-        elif isinstance(write, Replace) and write.as_csv:
+        elif isinstance(write, Upsert):
+            release = self.latest()
+            bucket, order = _bucket(write.key, self._n_buckets(release, write.table)), F.lit(release.number)
+            rows = write.rows.select("*", bucket, order.cast("long").alias("_release"))
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        elif write.as_csv:
             write_csv(write.rows, path)
         else:
             write.rows.write.parquet(path)
@@ -207,7 +266,10 @@ class Warehouse:
         entry = release.tables.setdefault(write.table, _new_entry(write.rows.schema))
         entry["schema"] = write.rows.schema.jsonValue()
         if isinstance(write, Upsert):
-            entry.update(key=list(write.key), upserts=[*entry["upserts"], folder])
+            entry.update(key=list(write.key), n_buckets=self._n_buckets(release, write.table))
+            for bucket in self.folder.matches(f"{folder}/bucket=*"):
+                earlier = () if isinstance(write, _Fold) else entry["upserts"].get(bucket, ())
+                entry["upserts"][bucket] = [*earlier, folder]
         elif isinstance(write, ReplaceSlices):
             for where in write.slices:
                 written = f"{folder}/slice={_slice_values(where)}"
@@ -215,9 +277,9 @@ class Warehouse:
         elif write.where:
             entry.update(csv=write.as_csv, slices={**entry["slices"], _slice_name(write.where): folder})
         else:
-            entry.update(csv=write.as_csv, slices={"": folder}, upserts=[])
+            entry.update(csv=write.as_csv, slices={"": folder}, upserts={})
 
     def _commit(self, release: Release) -> None:
         release.number += 1
-        content = {"number": release.number, "tables": release.tables, "models": release.models}
+        content = {"number": release.number, "tables": release.tables, "models": release.models, "bases": release.bases}
         self.folder.create_text(f"_releases/{release.number:012d}.json", json.dumps(content))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.operators.normalise import accepted_lines, rejected_lines
 from tillmark.operators.reshape import broadcast_if_small
@@ -13,7 +15,7 @@ from tillmark.plans.inputs import logged_scores, store_trade
 from tillmark.runtime import materialise
 from tillmark.settings import DEFAULT_DEFINITION, LAST_TRADING_DAY, TRAINING_CUTOFF
 from tillmark.sources.tables import DEFAULT_FILES_PER_BATCH, read_table, stream_table
-from tillmark.sources.warehouse import Upsert, Warehouse
+from tillmark.sources.warehouse import Replace, Upsert, Warehouse
 from tillmark.streaming import aggregations
 from tillmark.streaming.runner import catch_up, on_change, update_customers, upserts
 
@@ -44,7 +46,7 @@ def stream_customer_rfm(
     warehouse.declare("live_customers", aggregations.customer_totals(orders(store)).schema)
 
     def retotal(changed: DataFrame) -> None:
-        details = Upsert("live_orders", as_orders(changed, sales(store.invoices)), ["invoice_no"])
+        details = Upsert("live_orders", as_orders(changed, sales(store.invoices)), ["customer_id", "invoice_no"])
         update_customers(warehouse, details, "live_customers", aggregations.customer_totals)
 
     lines = stream_table(spark, data_dir, "invoice_lines", files_per_batch)
@@ -86,6 +88,24 @@ def stream_quality_monitor(
     return warehouse.read("live_quality")
 
 
+def _freeze_new_references(warehouse: Warehouse, reference_scores: DataFrame) -> list[dict[str, int]]:
+    """Freeze the bins of the models that have none yet as one more cohort, and name the slices of all cohorts."""
+    stored = warehouse.latest()
+    cohorts = list(takewhile(lambda each: stored.has("reference_score_edges", each), ({"cohort": n} for n in count())))
+    if cohorts:
+        frozen = broadcast_if_small(stored.read("reference_score_edges"))
+        reference_scores = reference_scores.join(frozen, "model_name", "left_anti")
+    new = materialise(reference_scores)
+    if not (cohorts and new.isEmpty()):
+        cohorts.append({"cohort": len(cohorts)})
+        edges = broadcast_if_small(aggregations.frozen_edges(new))
+        warehouse.publish(
+            Replace("reference_score_edges", edges, cohorts[-1]),
+            Replace("reference_score_bins", aggregations.bin_counts(new, edges), cohorts[-1]),
+        )
+    return cohorts
+
+
 def stream_prediction_drift(
     spark: SparkSession,
     data_dir: str,
@@ -95,21 +115,24 @@ def stream_prediction_drift(
 ) -> DataFrame:
     """Keep every scoring run's drift from the reference run current as scores are logged.
 
-    The first run freezes the reference bins in the warehouse, because the stream's counts depend on them.
+    A model's bins are frozen by the first run that finds its reference scores, because a stream's counts depend on
+    them. Models that are frozen together share a stream, which starts at the first file. So a model that arrives
+    later loses none of the scores that were logged before its reference.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has("reference_score_edges"):
-        known = materialise(logged_scores(spark, data_dir, reference))
-        fitted = broadcast_if_small(aggregations.frozen_edges(known))
-        warehouse.publish(reference_score_edges=fitted, reference_score_bins=aggregations.bin_counts(known, fitted))
-    edges, reference_counts = warehouse.read("reference_score_edges"), warehouse.read("reference_score_bins")
+    cohorts = _freeze_new_references(warehouse, logged_scores(spark, data_dir, reference))
+    scores = stream_table(spark, data_dir, "churn_scores", files_per_batch).where("score is not null")
 
-    def drift_table(counts: DataFrame) -> DataFrame:
-        return aggregations.drift_by_bin(counts, reference_counts, edges)
+    def watch(cohort: dict[str, int]) -> DataStreamWriter:
+        edges = broadcast_if_small(warehouse.read("reference_score_edges", cohort))
+        reference_counts = warehouse.read("reference_score_bins", cohort)
 
-    warehouse.declare("live_score_drift", drift_table(reference_counts).schema)
-    scores = stream_table(spark, data_dir, "churn_scores", files_per_batch).where("score is not null")
-    counts = aggregations.bin_counts(scores.dropDuplicates(["customer_id", "cutoff_date", "model_name"]), edges)
-    refresh = on_change(counts, lambda rows: warehouse.publish(live_score_drift=drift_table(rows)), mode="complete")
-    catch_up(warehouse, live_score_drift=refresh)
+        def refresh(counts: DataFrame) -> Replace:
+            return Replace("live_score_drift", aggregations.drift_by_bin(counts, reference_counts, edges), cohort)
+
+        warehouse.declare("live_score_drift", refresh(reference_counts).rows.schema)
+        own = scores.join(edges, "model_name", "left_semi").dropDuplicates(["customer_id", "cutoff_date", "model_name"])
+        return on_change(aggregations.bin_counts(own, edges), lambda rows: warehouse.publish(refresh(rows)), "complete")
+
+    catch_up(warehouse, **{f"live_score_drift_{cohort['cohort']}": watch(cohort) for cohort in cohorts})
     return warehouse.read("live_score_drift")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmark.operators.reshape import MAX_BROADCAST_ROWS
+from tillmark.operators.reshape import broadcast_if_small
 from tillmark.runtime import materialise
 from tillmark.sources.warehouse import Upsert, Warehouse
 
@@ -43,15 +43,15 @@ def update_customers(
 ) -> None:
     """Store changed detail rows, then summarise anew all details of the customers that they belong to.
 
-    This is the second step of an aggregation that a stream cannot do in one, such as counting distinct orders.
+    This is the second step of an aggregation that a stream cannot do in one, such as counting distinct orders. The
+    details' key starts with ``customer_id``, so only the buckets of the changed customers are read.
     """
     changed = materialise(details.rows)
-    stored = warehouse.publish(Upsert(details.table, changed, details.key)).read(details.table)
     customers = changed.select("customer_id").distinct()
+    stored = warehouse.publish(Upsert(details.table, changed, details.key)).read_buckets_of(details.table, customers)
     # Spark moves a broadcast join below the summary. A shuffle join stays above it, where no customer is large.
-    if changed.count() <= MAX_BROADCAST_ROWS:
-        customers = F.broadcast(customers)
-    warehouse.publish(Upsert(table, summarise(stored).join(customers, "customer_id", "left_semi"), ["customer_id"]))
+    summaries = summarise(stored).join(broadcast_if_small(customers), "customer_id", "left_semi")
+    warehouse.publish(Upsert(table, summaries, ["customer_id"]))
 
 
 @contextmanager
