@@ -27,9 +27,6 @@ N_FOLDS = 5
 # Boosted trees split an input only between its quantile bins. The number is even, so one edge is the median.
 MAX_BINS = 64
 
-# Tells MLlib that there are two classes even if the train rows show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def train_rows(frame: DataFrame) -> DataFrame:
     """The rows that may influence a model."""
@@ -93,8 +90,11 @@ class TrainingData:
     @classmethod
     def prepare(cls, labelled: DataFrame) -> TrainingData:
         labelled = materialise(labelled)
-        preprocessing = fit_preprocessing(train_rows(labelled))
-        n_train, n_churned = train_rows(labelled).agg(F.count("*"), F.count_if("is_churned")).first()
+        preprocessing, (n_train, n_churned) = concurrently(
+            labelled.sparkSession,
+            lambda: fit_preprocessing(train_rows(labelled)),
+            train_rows(labelled).agg(F.count("*"), F.count_if("is_churned")).first,
+        )
         class_size = F.when(F.col("is_churned"), max(n_churned, 1)).otherwise(max(n_train - n_churned, 1))
         rows = preprocessing.transform(labelled).select(
             "customer_id",
@@ -102,7 +102,7 @@ class TrainingData:
             "is_churned",
             *INPUT_NAMES,
             "country_slot",
-            F.col("is_churned").cast("double").alias("label", metadata=_TWO_CLASSES),
+            F.col("is_churned").cast("double").alias("label"),
             (n_train / 2 / class_size).alias("weight"),
         )
         rows = materialise(rows)

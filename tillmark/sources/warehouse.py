@@ -197,18 +197,24 @@ class Warehouse:
         *writes: Write,
         basis: object = None,
         audit: Callable[[Release], None] | None = None,
-        **outputs: DataFrame | PipelineModel,
+        **outputs: DataFrame | PipelineModel | Callable[[], DataFrame],
     ) -> Release:
         """Apply all writes or none. A keyword argument replaces the whole table or the model of that name.
 
+        A table that takes jobs to define can be given as a function, which runs beside the other writes.
         ``audit`` sees the release before anyone else does, and stops it by raising.
         """
+
+        def carried_out(write: Write) -> tuple[Write, str]:
+            if isinstance(write, Replace) and not isinstance(write.rows, DataFrame):
+                write = Replace(write.table, write.rows())
+            return write, self._write_files(write)
+
         named = [(SaveModel if isinstance(it, PipelineModel) else Replace)(name, it) for name, it in outputs.items()]
-        writes = (*writes, *named)
-        folders = map_concurrently(self.spark, self._write_files, writes)
+        written = map_concurrently(self.spark, carried_out, (*writes, *named))
         with self._releasing:
             release = self.latest()
-            for write, folder in zip(writes, folders):
+            for write, folder in written:
                 self._record(release, write, folder)
                 release.bases.update(dict.fromkeys(_output_names(write), str(basis)))
             if audit:
