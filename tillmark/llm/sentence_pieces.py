@@ -14,7 +14,6 @@ from tillmark.llm import max_plus
 from tillmark.llm.batches import as_lists, cuts, text_function
 from tillmark.llm.frames import collect_in_order, text_or_empty
 from tillmark.llm.piece_lattice import Chunk, PieceLattice, load_lattice
-from tillmark.runtime import materialise
 
 CHUNK_CHARS = 1 << 14
 CHUNKS_PER_BLOCK = 512
@@ -58,11 +57,9 @@ def _scan(matrices: DataFrame, chunks_per_block: int) -> DataFrame:
     the way down each block fixes the states within it. With the default sizes, the longest string that Spark can
     hold has 256 blocks, so two levels keep every group small.
     """
-    blocks = materialise(
-        matrices.groupBy("document", F.expr(f"number div {chunks_per_block}").alias("block")).agg(
-            collect_in_order("number", "matrix").alias("matrices")
-        )
-    )
+    # A join key that may be null gets a filter on one side only, and Spark could then not reuse the shuffles below.
+    block = F.expr(f"coalesce(int(number div {chunks_per_block}), 0)").alias("block")
+    blocks = matrices.groupBy("document", block).agg(collect_in_order("number", "matrix").alias("matrices"))
     between_blocks = (
         blocks.select("document", "block", _product(F.col("matrices")).alias("matrix"))
         .groupBy("document")
