@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import ranges, rows_as_lists
@@ -146,12 +146,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    """Ids are counted first, so that the vectors are shuffled for this only if some id is repeated."""
-    if vectors.groupBy("vec_id").count().where("count > 1").isEmpty():
-        return vectors
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _census(vectors: DataFrame) -> Row | None:
+    """The commonest vector length, the number of ids that have it, and whether one of these is repeated."""
+    per_id = vectors.groupBy("vec_id", F.size("embedding").alias("size")).count()
+    per_size = per_id.groupBy("size").agg(F.count("*").alias("n_ids"), F.max("count") > 1)
+    return per_size.orderBy(F.desc("n_ids"), "size").first()
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -175,12 +179,12 @@ def nearest_neighbours(
     another length than most. A repeated id counts once, with its smallest vector. An empty table gives no rows,
     and other columns are ignored.
     """
-    rows = _one_per_id(_usable(vectors))
-    commonest = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if commonest is None:
+    census = _census(_usable(vectors))
+    if census is None:
         return local_frame(vectors.sparkSession, [], _RESULT)
-    dimension, n_rows = commonest
-    rows, queries = (each.where(F.size("embedding") == dimension) for each in (rows, _one_per_id(_usable(queries))))
+    dimension, n_rows, has_repeats = census
+    rows, queries = (_usable(each).where(F.size("embedding") == dimension) for each in (vectors, queries))
+    rows, queries = materialise(_one_per_id(rows)) if has_repeats else rows, materialise(_one_per_id(queries))
 
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
     hasher = CrossPolytopeHash.draw(_matrix(sample["embedding"]).mean(axis=0), tables, math.isqrt(n_rows), seed)
