@@ -46,9 +46,10 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 1, None, None)]
     without_id, numbered, unnumbered = formatted(spark, [*rows, (None, 0, "assistant", "x" * 10**6)])
-    assert numbered.turns + unnumbered.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
+    assert numbered.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]
+    assert unnumbered.turns == [("user", "last")]
     assert without_id.loss == "x" * 10**6
     assert formatted(spark, []) == []
 

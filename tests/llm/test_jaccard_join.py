@@ -89,7 +89,8 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     rows = [(5, text), (2, text + " more"), (9, other), (9, other + " more"), (None, text), (7, None), (8, None)]
     kept = keep_one_per_class(documents(spark, rows).withColumn("class_id", F.lit("mine")))
     assert kept.columns == ["doc_id", "text", "class_id"]
-    assert sorted((row.doc_id or 0, row.class_id) for row in kept.collect()) == [(n, "mine") for n in (0, 2, 7, 8, 9, 9)]
+    found = sorted((row.doc_id or 0, row.class_id) for row in kept.collect())
+    assert found == [(doc_id, "mine") for doc_id in (0, 2, 7, 8, 9, 9)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -20,6 +20,7 @@ from tillmark.llm.tokenising import tokenizer_file
 from tillmark.runtime import local_frame
 
 MODEL = "piece_bpe_32k.model"
+SCRAPS = [*filter(None, AWKWARD_TEXTS), "a" * 23, "=" * 37, " " * 19, "thetion", "▁"]
 
 
 @cache
@@ -57,10 +58,7 @@ def test_products_and_states_are_those_of_the_best_of_all_paths():
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(
-    st.lists(st.sampled_from([*filter(None, AWKWARD_TEXTS), "a" * 23, "=" * 37, " " * 19, "thetion", "▁"]), max_size=14),
-    st.integers(32, 50),
-)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=14), st.integers(32, 50))
 def test_any_cuts_give_the_librarys_merges(parts, chunk_chars):
     text = "".join(parts)
     assert scanned(bpe_lattice(), text, chunk_chars) == library().encode(text)
@@ -98,7 +96,7 @@ def test_decoding_passes_over_what_is_not_text(spark, codec):
 def test_the_query_equals_the_library_on_sample_documents(spark, medium_data):
     texts = dict(queries.corpus_table(spark, medium_data, "documents").select("doc_id", "text").collect())
     found = keyed(queries.document_pieces(spark, medium_data), "doc_id")
-    assert {doc_id: row.ids for doc_id, row in found.items()} == dict(zip(texts, library().encode(list(texts.values()))))
+    assert {doc_id: row.ids for doc_id, row in found.items()} == {key: library().encode(texts[key]) for key in texts}
     assert all(row.round_trip for row in found.values())
 
 

@@ -11,7 +11,7 @@ from tillmark.llm import tokenising
 from tillmark.llm.tokenising import SharedTokenizer, TextEncoder, tokenizer_file
 
 # Made up so that random joins of them hit every kind of gap between two characters.
-SCRAPS = [*" \n\r\t.,!'sdAzéÉß×÷ÿя5<|>_\u00a0\u0085\u2003\u0301\x1c", "  ", "'ll", "<|endoftext|>", "the", "İ", "Σ", "🙂"]
+SCRAPS = [*" \n\r\t.,!'sdAzéÉß×÷ÿя5<|>_\u00a0\u0085\u2003\u0301\x1c", *"İΣ🙂", "  ", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -132,9 +132,9 @@ def format_conversations(
     An example covers ``turns_per_segment`` turn numbers. Nearly every conversation is thus one example, and an
     endless one is spread over many tasks as several examples, none of its turns being lost.
 
-    A null text or role counts as empty. Rows without a turn number come last, ties are ordered by role and text,
-    and a repeated row is a turn of its own. Rows without an id form one conversation. An empty table gives no
-    rows, and other columns are ignored.
+    A null text or role counts as empty. Rows without a turn number form a last segment, ties are ordered by role
+    and text, and a repeated row is a turn of its own. Rows without an id form one conversation. An empty table
+    gives no rows, and other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
