@@ -93,8 +93,8 @@ def test_twenty_small_batches_neither_read_nor_rewrite_other_buckets(spark, ware
         return details.groupBy("customer_id").count()
 
     def take_in(orders):
-        details = Upsert("orders", local_frame(spark, orders, "customer_id long, number int"), ["customer_id", "number"])
-        update_customers(warehouse, details, "totals", count_orders)
+        rows = local_frame(spark, orders, "customer_id long, number int")
+        update_customers(warehouse, Upsert("orders", rows, ["customer_id", "number"]), "totals", count_orders)
 
     def stored_files() -> set[str]:
         return {*warehouse.read("orders").inputFiles(), *warehouse.read("totals").inputFiles()}

@@ -119,6 +119,16 @@ def test_the_search_draws_fifty_repeatable_settings_within_its_space():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
+def test_the_default_search_fits_every_draw_and_rivals_recency(spark, medium_data):
+    data = training.training_data(spark, medium_data, ChurnDefinition())
+    result = tuning.search(data, tuning.draw_settings())
+    trials, train = result.trials(spark).toPandas(), data.train.toPandas()
+    assert trials.trial.tolist() == list(range(1, 51)) and trials.cv_score.nunique() == 50
+    assert trials.fold_scores.map(lambda scores: len(scores) == 5 and min(scores) > train.is_churned.mean()).all()
+    by_recency = [train.is_churned[train.recency_days >= days].mean() for days in train.recency_days[train.is_churned]]
+    assert data.n_train >= 2000 and trials.cv_score.max() >= np.mean(by_recency) - 0.02
+
+
 def test_a_trial_scores_what_its_own_model_scores_on_the_fold(spark, odd_data, training_data, warehouse_dir):
     candidates = [BoostingSettings(1, 1), replace(FEW_TREES, n_trees=4), FEW_TREES]
     trials = training.boosted_tuning_job(spark, odd_data, warehouse_dir, candidates=candidates, untuned=FEW_TREES)

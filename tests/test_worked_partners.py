@@ -90,7 +90,8 @@ def test_the_return_rate_is_capped_and_its_raw_value_kept(spark, eight):
 
 
 def test_class_sizes_and_their_ratio(spark, eight):
-    assert sorted(quality.target_distribution(spark, eight).collect()) == [(False, 5, 62.5, 5 / 3), (True, 3, 37.5, 5 / 3)]
+    found = sorted(quality.target_distribution(spark, eight).collect())
+    assert found == [(False, 5, 62.5, 5 / 3), (True, 3, 37.5, 5 / 3)]
 
 
 def test_a_column_is_near_constant_from_99_in_100_with_null_as_a_value(spark, tmp_path):

@@ -26,6 +26,7 @@ def sound():
 
 @pytest.fixture
 def faulty_store():
+    unpriced = [("10001", 1, "0.00"), ("10001", 1, "-1.00")]
     tables = samples.store(
         [
             Invoice(1, "2011-01-01", [("LOST", 1, "1.00")] * 2),
@@ -33,7 +34,7 @@ def faulty_store():
             Invoice(1, "2011-01-01", [("10001", 1, "1.00")] * 4, "CREDIT"),
             Invoice(1, "2011-01-01", [("10001", -1, "1.00")] * 5),
             Invoice(None, "2011-01-01", [("POST", -1, "1.00")] * 6),
-            Invoice(None, "2011-01-01", [("10001", 1, "0.00"), ("10001", 1, "-1.00"), ("POST", 1, "1.00")], "ADJUSTMENT"),
+            Invoice(None, "2011-01-01", [*unpriced, ("POST", 1, "1.00")], "ADJUSTMENT"),
         ]
     )
     tables["invoice_lines"].append((99, "999999", "10001", 1, Decimal(1)))

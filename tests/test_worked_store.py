@@ -113,7 +113,8 @@ def test_both_forecast_audits(spark, shop):
 
 def test_risk_bands_and_contact_order(spark, shop):
     overview = serving.population_overview(spark, shop).where("dimension in ('all', 'risk_band')").collect()
-    assert sorted(row[1:4] for row in overview) == [("High", 3, 2 / 3), ("Low", 1, 0), ("Medium", 2, 1), ("all", 7, 5 / 7)]
+    sizes = sorted(row[1:4] for row in overview)
+    assert sizes == [("High", 3, 2 / 3), ("Low", 1, 0), ("Medium", 2, 1), ("all", 7, 5 / 7)]
     members = serving.segment_member_lists(spark, shop).orderBy("segment_name", "member_rank").collect()
     assert [(row.customer_id, row.member_rank) for row in members] == [(5, 1), (2, 2), (1, 3), (7, 4), (3, 1)]
 
