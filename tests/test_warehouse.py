@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillmark.errors import DataError, MissingInputError
+from tillmark.errors import DataError, MissingInputError, TillmarkError
 from tillmark.runtime import local_frame, map_concurrently, shared_folder
 from tillmark.sources import warehouse as warehouse_module
 from tillmark.sources.tables import read_table, read_tables
@@ -98,3 +101,17 @@ def test_what_was_never_published_is_reported_missing(warehouse):
 
 def test_an_unnamed_warehouse_lies_in_the_shared_folder(spark):
     assert Warehouse(spark).folder.location.startswith(shared_folder(spark))
+
+
+def test_without_a_checkpoint_folder_only_a_local_session_falls_back_on_sparks_warehouse(spark, tmp_path):
+    def unconfigured(master: str) -> SimpleNamespace:
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        context.setCheckpointDir = lambda folder: setattr(context, "getCheckpointDir", lambda: folder)
+        settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    with pytest.raises(TillmarkError, match="set spark.checkpoint.dir"):
+        shared_folder(unconfigured("yarn"))
+    local = unconfigured("local[2]")
+    assert {shared_folder(local), shared_folder(local)} == set(map(str, tmp_path.iterdir()))
+    assert len(list(tmp_path.iterdir())) == 1
