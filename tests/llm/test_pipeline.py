@@ -28,7 +28,7 @@ TEXTS = {
 
 
 def table(spark, texts):
-    rows = [(key, text, None if key == 8 else "en", None, text and len(text) or 0) for key, text in texts]
+    rows = [(key, text, None if key == 8 else "en", None, len(text or "")) for key, text in texts]
     return local_frame(spark, rows, SCHEMA)
 
 
@@ -65,6 +65,11 @@ def test_only_the_quoted_passage_is_edited_and_all_that_is_left_is_packed(stage_
     assert sorted(row.doc_id or 0 for row in first_pieces) == [0, 1, 6, 8, 10, 10]
 
 
+@pytest.mark.parametrize("stage, n_rows", [*zip(dict(corpus_pipeline.STAGES).values(), [0, 0, 3, 3, 3])])
+def test_each_stage_takes_null_and_empty_texts_by_itself(spark, stage, n_rows):
+    assert stage(spark, table(spark, [(1, None), (2, ""), (None, None)]), "unused").count() == n_rows
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))

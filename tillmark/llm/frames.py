@@ -28,9 +28,7 @@ def text_or_empty(column: str = "text") -> Column:
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Append the fields of a struct, computed once per row, in place of any columns of the same names."""
     fields = F.inline(F.array(result))
-    taken = {name.lower() for name in frame.select(fields).columns}
-    others = [name.replace("`", "``") for name in frame.columns if name.lower() not in taken]
-    return frame.select(*(f"`{name}`" for name in others), fields)
+    return frame.drop(*frame.select(fields).columns).select("*", fields)
 
 
 def collect_in_order(order: str, value: str) -> Column:

@@ -161,5 +161,6 @@ def remove_repeated_lines(docs: DataFrame, **settings: int) -> DataFrame:
 
 def keep_new_lines(docs: DataFrame, **settings: int) -> DataFrame:
     """Like ``remove_repeated_lines``, but with no new column, and without the documents that it leaves blank."""
+    # Spark moves no filter below a generator, so each text is edited once and not again for the condition.
     edited = _edited(docs, **settings).select(F.inline(F.array(F.struct("*"))))
     return edited.where((F.size("removed_lines") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")

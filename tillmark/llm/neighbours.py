@@ -184,7 +184,9 @@ def nearest_neighbours(
         return local_frame(vectors.sparkSession, [], _RESULT)
     dimension, n_rows, has_repeats = census
     rows, queries = (_usable(each).where(F.size("embedding") == dimension) for each in (vectors, queries))
-    rows, queries = materialise(_one_per_id(rows)) if has_repeats else rows, materialise(_one_per_id(queries))
+    queries = materialise(_one_per_id(queries))
+    if has_repeats:
+        rows = materialise(_one_per_id(rows))
 
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
     hasher = CrossPolytopeHash.draw(_matrix(sample["embedding"]).mean(axis=0), tables, math.isqrt(n_rows), seed)

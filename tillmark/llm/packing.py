@@ -90,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     so drop ``ids`` first if only the layout is wanted. A length outside 1 to ``capacity`` is a ``DataError``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    hashable = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in pieces.dtypes if "map<" not in kind]
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).alias("length")
     rows = materialise(pieces.select(F.struct("*").alias("row"), length, F.xxhash64(*hashable).alias("draw")))
     histogram = dict(collect_bounded(rows.groupBy("length").count(), capacity + 1, "piece lengths"))
