@@ -37,14 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.distinct().write.parquet(f"{folder}/{number}")
         links = spark.read.schema(links.schema).parquet(f"{folder}/{number}")
         ends = links.select("node", "root").union(links.select("root", F.lit(None)))
-        moves = materialise(
-            ends.groupBy("node")
-            .agg(F.min("root").alias("lowest"), F.count("*").alias("count"))
-            .where("lowest is not null and count > 1")
+        junctions = materialise(
+            ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("count")).where("count > 1")
         )
+        moves = junctions.where("lowest is not null")
         if moves.count() == 0:
             return links
-        hubs = hot_keys(moves, "node")
+        hubs = hot_keys(junctions, "node")
         for end, other in (("node", "root"), ("root", "node")):
             targets = moves.select(F.col("node").alias(end), F.col("lowest").alias(f"{end}_moved"))
             links = salted_join(links, targets, hubs.withColumnRenamed("node", end), spread_by=other, how="left")
