@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, words
 from tests.support import keyed
+from tillmark.llm import jaccard_join as join_module
 from tillmark.llm import queries
 from tillmark.llm.components import connected_components, lowest_connected
-from tillmark.llm.jaccard_join import jaccard_join, keep_one_per_class
+from tillmark.llm.jaccard_join import jaccard_join, keep_one_per_class, similarity_classes
 from tillmark.llm.minhash import Similarity, prune, shingle_sets
 from tillmark.runtime import local_frame
 
@@ -74,6 +75,25 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, many_partitions
     assert outcomes(jaccard_join(docs, slice_variants=slice_variants)) == all_pairs(corpus)
 
 
+@pytest.mark.parametrize("slice_variants", [7, 1])
+def test_classes_without_link_counts_lose_no_connection(spark, corpus, slice_variants):
+    found = similarity_classes(documents(spark, corpus.items()), slice_variants=slice_variants).collect()
+    assert sorted(found) == sorted((doc_id, outcome[0]) for doc_id, outcome in all_pairs(corpus).items())
+
+
+def test_a_large_group_of_near_copies_is_classed_with_one_tile_per_member_and_band(spark, monkeypatch):
+    tile_rows = []
+
+    def counting(members, *rest, per_tile=join_module._per_tile):
+        tile_rows.append(members.count())
+        return per_tile(members, *rest)
+
+    monkeypatch.setattr(join_module, "_per_tile", counting)
+    docs = documents(spark, ((seed, edited(words(3, 200), 1, seed)) for seed in range(1500)))
+    assert similarity_classes(docs, slice_variants=50).groupBy("class_id").count().collect() == [(0, 1500)]
+    assert len(tile_rows) == 2 and max(tile_rows) <= 1500 * Similarity().bands
+
+
 def test_a_lower_threshold_gets_narrower_bands(spark, corpus):
     assert Similarity(0.5).band_values < Similarity(0.8).band_values
     assert outcomes(jaccard_join(documents(spark, corpus.items()), Similarity(0.5))) == all_pairs(corpus, 0.5)

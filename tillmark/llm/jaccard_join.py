@@ -9,7 +9,7 @@
 
 Pairs never leave a task: a tile reports one row per variant, with its number of links and the lowest variant that
 they connect it with. Counting the links among g distinct texts that are all alike still takes g² / 2 bitmap
-comparisons, which the tiles spread over the cluster.
+comparisons, which the tiles spread over the cluster. Deduplication needs no counts and avoids that cost.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ PAIRS_PER_STEP = 1 << 17
 TEXT_BYTES_PER_STEP = 1 << 19
 
 _TILE = ("bucket", "low", "high")
+_VERIFIED = "doc_id long, n_links long, relative long"
 
 
 def _fingerprint(similarity: Similarity) -> Column:
@@ -60,24 +61,6 @@ def _buckets(similarity: Similarity) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(similarity.bands - 1)), bucket)
 
 
-def _tile_members(variants: DataFrame, similarity: Similarity, slice_variants: int) -> DataFrame:
-    """One row per variant and tile. A long text takes up the room of several variants in its slice."""
-    room = F.ceil(F.col("size") / SHINGLES_PER_VARIANT).alias("room")
-    entries = variants.select("doc_id", room, F.explode(_buckets(similarity)).alias("bucket"))
-    slices = F.least(F.ceil(F.sum("room") / slice_variants), F.count("*")).cast("int")
-    shared = materialise(
-        entries.groupBy("bucket").agg(F.count("*").alias("count"), slices.alias("slices")).where("count > 1")
-    )
-    return (
-        salted_join(entries.drop("room"), shared.drop("count"), hot_keys(shared, "bucket"), spread_by="doc_id")
-        .join(variants, "doc_id")
-        .withColumn("slice", F.pmod(F.hash("doc_id"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .select(*_TILE, "slice", "doc_id", "text_hash", "count", "size", "signature")
-    )
-
-
 class _TileJudge:
     """The work on whole tiles, whose rows are sorted by tile, slice and id."""
 
@@ -139,6 +122,75 @@ def _per_tile(members: DataFrame, work: Callable[[pa.Table], pa.Table], schema:
     return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice", "doc_id").mapInArrow(run, schema)
 
 
+def _slice_among(slices: str) -> Column:
+    """Every bucket deals its variants out differently."""
+    return F.pmod(F.hash("doc_id", "bucket"), F.col(slices))
+
+
+def _classes(verified: DataFrame) -> DataFrame:
+    """Each linked variant's ``root``, but for the lowest variant of each class."""
+    ends = F.greatest("doc_id", "relative").alias("node"), F.least("doc_id", "relative").alias("root")
+    return connected_components(verified.where("doc_id != relative").select(*ends)).withColumnRenamed("node", "doc_id")
+
+
+class _Search:
+    """A corpus's variants, the ``members`` of the buckets that several of them share, and the ``hot`` buckets."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, slice_variants: int):
+        self._judge, self._slice_variants = _TileJudge(similarity), slice_variants
+        self._texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        summaries = summarise_texts(docs, _fingerprint(similarity))
+        self._fingerprints = materialise(summaries.select("doc_id", "text_hash", "summary.*"))
+        first_copy = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
+        self._variants = materialise(
+            self._fingerprints.where("size > 0")
+            .groupBy("digest", "size", "signature")
+            .agg(*first_copy, F.count("*").alias("count"))
+        )
+        # A long text takes up the room of several variants in its slice.
+        room = F.least(F.ceil(F.col("size") / SHINGLES_PER_VARIANT), F.lit(slice_variants)).alias("room")
+        entries = self._variants.select("doc_id", room, F.explode(_buckets(similarity)).alias("bucket"))
+        slices = self.slices_for(F.sum("room")).alias("slices")
+        buckets = materialise(entries.groupBy("bucket").agg(F.count("*").alias("count"), slices).where("count > 1"))
+        self.hot = hot_keys(buckets, "bucket")
+        self.members = salted_join(entries, buckets.drop("count"), self.hot, spread_by="doc_id")
+
+    def slices_for(self, room: Column) -> Column:
+        return F.ceil(room / self._slice_variants)
+
+    def verify(self, members: DataFrame, own_slice: Column, other_slices: Column) -> DataFrame:
+        """What the tiles report if each member's slice meets an array of other slices of its bucket."""
+        tiles = (
+            members.join(self._variants, "doc_id")
+            .withColumn("slice", own_slice)
+            .withColumn("other", F.explode(other_slices))
+            .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+            .select(*_TILE, "slice", "doc_id", "text_hash", "count", "size", "signature")
+        )
+        plausible = _per_tile(tiles, self._judge.plausible_members, tiles.schema.toNullable())
+        with_texts = self._texts.join(plausible.hint("shuffle_hash"), ["doc_id", "text_hash"])
+        with_texts = with_texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+        return materialise(_per_tile(with_texts, self._judge.verified_links, _VERIFIED))
+
+    def per_document(self, verified: DataFrame, classes: DataFrame) -> DataFrame:
+        """Hand each variant's class and links on to all its copies."""
+        outcomes = (
+            self._variants.select("doc_id", "digest", (F.col("count") - 1).alias("n_links"))
+            .unionByName(verified.drop("relative"), allowMissingColumns=True)
+            .unionByName(classes, allowMissingColumns=True)
+            .groupBy(F.col("doc_id").alias("copy_of"))
+            .agg(F.max("digest").alias("digest"), F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
+        )
+        documents = self._fingerprints.select("doc_id", "digest")
+        repeated = hot_keys(documents.groupBy("digest").count(), "digest")
+        return salted_join(documents, outcomes, repeated, spread_by="doc_id", how="left").select(
+            "doc_id",
+            F.coalesce("root", "copy_of", "doc_id").alias("class_id"),
+            F.coalesce("copy_of", "doc_id").alias("copy_of"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+
+
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_variants: int = SLICE_VARIANTS
 ) -> DataFrame:
@@ -153,48 +205,51 @@ def jaccard_join(
     Rows that repeat an id are one document, with one of their texts. An empty table gives no rows, and other
     columns are ignored.
     """
-    summaries = summarise_texts(docs, _fingerprint(similarity))
-    fingerprints = materialise(summaries.select("doc_id", "text_hash", "summary.*"))
-    variants = materialise(
-        fingerprints.where("size > 0")
-        .groupBy("digest", "size", "signature")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("text_hash", "doc_id").alias("text_hash"),
-            F.count("*").alias("count"),
-        )
+    search = _Search(docs, similarity, slice_variants)
+    verified = search.verify(search.members, _slice_among("slices"), F.sequence(F.lit(0), F.col("slices") - 1))
+    return search.per_document(verified, _classes(verified))
+
+
+def _links_of_outsiders(search: _Search, crowd: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """Compare the members outside a crowded bucket's largest class with everyone in it. None if there are none."""
+    placed = crowd.join(classes, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    outer_slices = search.slices_for(F.sum("room") - F.max("room")).alias("outer_slices")
+    mixed = materialise(
+        placed.groupBy("bucket", "root")
+        .agg(F.sum("room").alias("room"))
+        .groupBy("bucket")
+        .agg(F.max_by("root", "room").alias("largest"), outer_slices)
+        .where("outer_slices > 0")
+    )
+    if mixed.count() == 0:
+        return None
+    is_outsider, outer = F.col("root") != F.col("largest"), F.col("outer_slices")
+    return search.verify(
+        salted_join(placed, mixed, search.hot, spread_by="doc_id"),
+        F.when(is_outsider, _slice_among("outer_slices")).otherwise(outer + _slice_among("slices")),
+        F.sequence(F.lit(0), F.when(is_outsider, outer + F.col("slices")).otherwise(outer) - 1),
     )
 
-    judge, members = _TileJudge(similarity), _tile_members(variants, similarity, slice_variants)
-    plausible = _per_tile(members, judge.plausible_members, members.schema.toNullable())
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    with_texts = texts.join(plausible.hint("shuffle_hash"), ["doc_id", "text_hash"])
-    with_texts = with_texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    verified = materialise(_per_tile(with_texts, judge.verified_links, "doc_id long, n_links long, relative long"))
 
-    relatives = verified.where("doc_id != relative")
-    classes = connected_components(
-        relatives.select(F.greatest("doc_id", "relative").alias("node"), F.least("doc_id", "relative").alias("root"))
-    )
-    outcomes = (
-        variants.select("doc_id", "digest", (F.col("count") - 1).alias("n_links"))
-        .unionByName(verified.drop("relative"), allowMissingColumns=True)
-        .unionByName(classes.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
-        .groupBy(F.col("doc_id").alias("copy_of"))
-        .agg(F.max("digest").alias("digest"), F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
-    )
-    documents = fingerprints.select("doc_id", "digest")
-    repeated = hot_keys(documents.groupBy("digest").count(), "digest")
-    return salted_join(documents, outcomes, repeated, spread_by="doc_id", how="left").select(
-        "doc_id",
-        F.coalesce("root", "copy_of", "doc_id").alias("class_id"),
-        F.coalesce("copy_of", "doc_id").alias("copy_of"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_variants: int = SLICE_VARIANTS
+) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` that ``jaccard_join`` gives, with work that is linear in a class's size.
+
+    At first each slice meets only itself. As every band slices differently, that already joins up a large group of
+    near copies. Further links inside a class would change nothing, so only the outsiders still meet all slices.
+    """
+    search = _Search(docs, similarity, slice_variants)
+    members = materialise(search.members)
+    verified = search.verify(members, _slice_among("slices"), F.array("slice"))
+    classes = _classes(verified)
+    if (further := _links_of_outsiders(search, members.where("slices > 1"), classes)) is not None:
+        classes = _classes(further.drop("n_links").union(classes))
+    return search.per_document(verified, classes).select("doc_id", "class_id")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the lowest id in each class, with their columns as they are. Rows without an id stay."""
-    superfluous = jaccard_join(docs, similarity).where("class_id != doc_id").select("doc_id")
+    superfluous = similarity_classes(docs, similarity).where("class_id != doc_id").select("doc_id")
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     return rows.join(superfluous.hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
