@@ -137,10 +137,19 @@ def test_merging_replaces_whole_invoices_and_old_deliveries_cannot_undo_newer_on
 def test_the_merged_store_has_every_country_and_feeds_the_features(spark, tmp_path, warehouse_dir):
     texts = ["600001,10001,Mug,3,2011-06-08 10:00:00,2.00,1.0,France", "600002,10001,,1,2011-06-01 10:00:00,1,,Peru"]
     records = [(at, date(2011, 12, 1), text) for at, text in enumerate(texts)]
-    data_dir = write_tables(tmp_path, late_records=records, **samples.store([Invoice(1, "2011-01-01")]))
-    ingest.late_invoice_merge(spark, data_dir, warehouse_dir)
+    store = samples.store([Invoice(1, "2011-01-01")])
+    store["customers"].append((2, 4))
+    ingest.late_invoice_merge(spark, write_tables(tmp_path, late_records=records, **store), warehouse_dir)
     invoices, countries = read_tables(spark, warehouse_dir, "invoices", "countries")
     named = invoices.join(countries, "country_id", "left").select("invoice_no", "country_id", "country_name")
-    assert sorted(named.collect()) == [("500001", 1, "United Kingdom"), ("600001", 2, "France"), ("600002", 4, "Peru")]
+    assert sorted(named.collect()) == [("500001", 1, "United Kingdom"), ("600001", 2, "France"), ("600002", 5, "Peru")]
     (features,) = snapshots.rfm_features(spark, warehouse_dir).collect()
     assert (features.recency_days, features.frequency, features.monetary_total) == (1, 2, 16)
+
+
+def test_deliveries_merge_into_a_store_that_was_loaded_from_an_export(spark, tmp_path, warehouse_dir):
+    records = [(0, date(2011, 12, 1), "700001,10001,Mug,4,2011-06-08 10:00:00,2.00,7.0,France")]
+    data_dir = write_tables(tmp_path, late_records=records, raw_lines=[raw_line(), raw_line(invoice="700002")])
+    ingest.relational_load(spark, data_dir, warehouse_dir)
+    merged = ingest.late_invoice_merge(spark, data_dir, warehouse_dir).select("invoice_no", "merge_action", "revenue")
+    assert sorted(merged.collect()) == [("700001", "replaced", 8), ("700002", "kept", 3)]

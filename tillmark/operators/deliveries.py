@@ -71,10 +71,14 @@ def latest_delivered_lines(parsed: DataFrame) -> DataFrame:
     return lines.join(latest, ["invoice_no", "file_date"], "left_semi")
 
 
-def with_delivered_countries(countries: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored countries, and after them those that only the delivered lines name. No stored id changes."""
+def with_delivered_countries(countries: DataFrame, customers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored countries, and after them those that only the delivered lines name.
+
+    No stored id changes, and a new one never takes up the dangling reference of a customer.
+    """
     unknown = delivered.select("country_name").distinct().join(countries, "country_name", "left_anti")
-    last_id = countries.agg(F.max("country_id")).first()[0] or 0
+    used_ids = countries.select("country_id").union(customers.select("primary_country_id"))
+    last_id = used_ids.agg(F.max("country_id")).first()[0] or 0
     added = with_rank(unknown, [], ["country_name"], "place")
     return countries.unionByName(added.select((F.col("place") + last_id).alias("country_id"), "country_name"))
 

@@ -130,7 +130,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str, warehouse: Warehouse) -
     copies = dict(zip(missing, read_tables(spark, data_dir, *missing)))
     parsed, store = concurrently(spark, lambda: _parsed(records), lambda: warehouse.publish(**copies))
     delivered = materialise(deliveries.latest_delivered_lines(parsed))
-    countries = deliveries.with_delivered_countries(store.read("countries"), delivered)
+    countries = deliveries.with_delivered_countries(store.read("countries"), store.read("customers"), delivered)
     headers = materialise(deliveries.header_changes(delivered, store.read("invoices"), countries))
     lines = deliveries.line_changes(delivered, headers, store.read("invoice_lines"))
     return warehouse.publish(
