@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_ROWS_PER_SALT = 64
+SIEVE_WORDS = 1 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,6 +49,36 @@ def summarise_texts(docs: DataFrame, summary: Column) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
+def sift(frame: DataFrame, others: DataFrame, key: str, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose ``key`` may occur in ``others``, and those whose key is new or null.
+
+    Each key of ``others`` sets one bit in a table of at most ``words`` 64-bit words, which bounds the broadcast.
+    Only the first part then needs an exact join. The more keys there are, the more rows fall into it by chance:
+    by default 1.5% for a million keys, and nearly all from a few hundred million on.
+    """
+    code = F.xxhash64(F.col(key).cast(frame.schema.toNullable()[key].dataType))
+    word = F.pmod(F.shiftright(code, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    sieve = F.broadcast(others.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits")))
+    is_set = F.col(key).isNotNull() & (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return frame.join(sieve, is_set, "left_semi"), frame.join(sieve, is_set, "left_anti")
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to each ``wanted`` row the ``text`` that its ``doc_id``, which may be null, and its ``text_hash`` name.
+
+    Texts that nobody wants are sifted out at the scan. Repeated rows are merged before the shuffle, so they neither
+    crowd one task nor multiply the result. ``wanted`` is read twice, so materialise it if it is costly.
+    """
+    wanted = wanted.withColumn("origin", F.struct("doc_id", "text_hash"))
+    origin = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("origin")
+    texts, _ = sift(docs.select(origin, "text"), wanted, "origin")
+    # Merging sorts the texts, which a look at the ids alone can often show to be needless.
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["origin"])
+    return texts.join(wanted.hint("shuffle_hash"), "origin").drop("origin")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.batches import cuts, ranges, run_bounds, text_function, whole_groups
 from tillmark.llm.components import connected_components, lowest_connected
-from tillmark.llm.frames import hot_keys, salted_join, summarise_texts
+from tillmark.llm.frames import fetch_texts, hot_keys, salted_join, sift, summarise_texts
 from tillmark.llm.minhash import MAX_BAND_VALUES, Similarity, overlaps, prune, shingle_sets
 from tillmark.runtime import materialise
 
@@ -76,7 +76,6 @@ class _TileJudge:
 
     def verified_links(self, members: pa.Table) -> pa.Table:
         """For each row with a link: the documents that it is linked to, counted, and its lowest relative here."""
-        members = members.take(run_bounds(*(members[key].to_numpy() for key in (*_TILE, "doc_id")))[:-1])
         ids, copies, sizes = (members[name].to_numpy() for name in ("doc_id", "count", "size"))
         n_links, roots = np.zeros(len(ids), np.int64), ids.copy()
         tiles = run_bounds(*(members[key].to_numpy() for key in _TILE)).tolist()
@@ -137,8 +136,7 @@ class _Search:
     """A corpus's variants, the ``members`` of the buckets that several of them share, and the ``hot`` buckets."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, slice_variants: int):
-        self._judge, self._slice_variants = _TileJudge(similarity), slice_variants
-        self._texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        self._docs, self._judge, self._slice_variants = docs, _TileJudge(similarity), slice_variants
         summaries = summarise_texts(docs, _fingerprint(similarity))
         self._fingerprints = materialise(summaries.select("doc_id", "text_hash", "summary.*"))
         first_copy = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
@@ -167,9 +165,8 @@ class _Search:
             .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
             .select(*_TILE, "slice", "doc_id", "text_hash", "count", "size", "signature")
         )
-        plausible = _per_tile(tiles, self._judge.plausible_members, tiles.schema.toNullable())
-        with_texts = self._texts.join(plausible.hint("shuffle_hash"), ["doc_id", "text_hash"])
-        with_texts = with_texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+        plausible = materialise(_per_tile(tiles, self._judge.plausible_members, tiles.schema.toNullable()))
+        with_texts = fetch_texts(self._docs, plausible).withColumn("doc_id", F.col("doc_id").cast("long"))
         return materialise(_per_tile(with_texts, self._judge.verified_links, _VERIFIED))
 
     def per_document(self, verified: DataFrame, classes: DataFrame) -> DataFrame:
