@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tillmark.llm import chat
 from tillmark.llm.chat import INSTRUCT_TEMPLATE, format_conversations, read_loss_text, read_turns
 from tillmark.runtime import local_frame
 
@@ -47,9 +48,8 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 1, None, None)]
-    without_id, numbered, unnumbered = formatted(spark, [*rows, (None, 0, "assistant", "x" * 10**6)])
-    assert numbered.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]
-    assert unnumbered.turns == [("user", "last")]
+    without_id, with_id = formatted(spark, [*rows, (None, 0, "assistant", "x" * 10**6)])
+    assert with_id.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert without_id.loss == "x" * 10**6
     assert formatted(spark, []) == []
 
@@ -61,6 +61,32 @@ def test_an_endless_conversation_becomes_several_bounded_examples(spark):
     assert [turn for each in examples for turn in each.turns] == turns
 
 
+def test_a_short_conversation_numbered_by_the_clock_is_one_example(spark):
+    (example,) = formatted(spark, [(1, 1_700_000_000_000, "user", "Hi"), (1, 1_700_000_004_000, "assistant", "Hello")])
+    assert (example.segment, example.n_segments, example.turns) == (0, 1, [("user", "Hi"), ("assistant", "Hello")])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, chat.MAX_BROADCAST_CONVERSATIONS])
+def test_examples_are_bounded_however_the_turns_are_numbered(spark, many_partitions, monkeypatch, max_broadcast):
+    monkeypatch.setattr(chat, "MAX_BROADCAST_CONVERSATIONS", max_broadcast)
+    talks = {
+        None: [(at % 3, "user", str(at)) for at in range(100)],
+        1: [(None, ("user", "assistant")[at % 2], str(at)) for at in range(50)] + [(-(2**63), "system", "first")],
+        2: [(0, "user", "a"), *[(1, "assistant", "same")] * 70, (2, "user", "z")],
+        3: [(at * 1000, "user", str(at)) for at in range(32)],
+        4: [(at - 5, "user", str(at)) for at in range(33)],
+        5: [(at, "user", "tie and gap") for at in (0, 0, *range(2, 20))],
+        6: [(7, "user", str(at)) for at in range(16)],
+    }
+    expected = []
+    for conv_id, talk in talks.items():
+        turns = [turn[1:] for turn in sorted(talk, key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))]
+        parts = [turns[at : at + 16] for at in range(0, len(turns), 16)]
+        expected += [(conv_id, segment, len(parts), part) for segment, part in enumerate(parts)]
+    examples = formatted(spark, [(key, *turn) for key, talk in talks.items() for turn in talk], turns_per_segment=16)
+    assert [(each.conv_id, each.segment, each.n_segments, each.turns) for each in examples] == expected
+
+
 def test_no_python_runs_on_the_executors(spark, small_data, capsys):
     format_conversations(spark.read.parquet(f"{small_data}/conversations.parquet")).explain("formatted")
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import indices, let, text_or_empty
+from tillmark.llm.frames import hot_keys, indices, let, salted_join, text_or_empty
+from tillmark.operators.ordering import running_totals
+from tillmark.runtime import materialise
 
 TURNS_PER_SEGMENT = 1024
 MAX_BROADCAST_CONVERSATIONS = 100_000
@@ -121,42 +123,82 @@ def _lay_out(strips: Column, template: ChatTemplate) -> Column:
     )
 
 
+def _long_conversations(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Those with a ``count`` beyond ``max_turns``, and their ``first_number`` if the numbers have no gap or tie."""
+    n_turns, first = F.sum("count"), F.min("number")
+    is_consecutive = (F.max("count") == 1) & (F.try_subtract(F.max("number"), first) == n_turns - 1)
+    return materialise(
+        rows.groupBy("conversation", F.col("turn.number").alias("number"))
+        .count()
+        .groupBy("conversation")
+        .agg(n_turns.alias("count"), F.when(is_consecutive, first).alias("first_number"))
+        .where(F.col("count") > max_turns)
+    )
+
+
+def _segmented(rows: DataFrame, size: int) -> DataFrame:
+    """Each ``turn`` with its ``segment`` of at most ``size`` turns, its ``copies`` there, and ``n_segments``.
+
+    A short conversation is one segment, and consecutive numbers tell a turn's place in a long one. Only the other
+    long ones are sorted, by ranges across the cluster, with their repeated rows counted rather than moved.
+    """
+
+    def segment_at(place: Column) -> Column:
+        return F.coalesce(F.call_function("div", place, F.lit(size)), F.lit(0))
+
+    long_ones = _long_conversations(rows, size)
+    n_long, n_consecutive = long_ones.agg(F.count("*"), F.count("first_number")).first()
+    if n_long <= MAX_BROADCAST_CONVERSATIONS:
+        rows = rows.join(F.broadcast(long_ones), "conversation", "left")
+    else:
+        rows = salted_join(rows, long_ones, hot_keys(long_ones, "conversation"), spread_by="turn", how="left")
+    rows = rows.withColumn("n_segments", segment_at(F.col("count") - 1) + 1)
+    kept = ("conversation", "n_segments", "turn")
+    needs_sorting = F.col("count").isNotNull() & F.col("first_number").isNull()
+    by_number = segment_at(F.col("turn.number") - F.col("first_number")).alias("segment")
+    placed = rows.where(~needs_sorting).select(*kept, by_number, F.lit(1).alias("copies"))
+    if n_consecutive == n_long:
+        return placed
+
+    start, end, segment = F.col("cum_count") - F.col("count"), F.col("cum_count"), F.col("segment")
+    copies = F.least(end, (segment + 1) * size) - F.greatest(start, segment * size)
+    return placed.unionByName(
+        running_totals(rows.where(needs_sorting).groupBy(*kept).count(), ["conversation"], ["turn"], ["count"])
+        .withColumn("segment", F.explode(F.sequence(segment_at(start), segment_at(end - 1))))
+        .select(*kept, "segment", copies.cast("int").alias("copies"))
+    )
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE, turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples, with one shuffle of the texts.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     Returns ``conv_id``, ``segment``, ``n_segments``, the formatted ``text``, and ``loss_spans``: the half-open
     ranges of code points that hold the texts of trained roles. Adjacent turns of one role share a message.
 
-    An example covers ``turns_per_segment`` turn numbers. Nearly every conversation is thus one example, and an
-    endless one is spread over many tasks as several examples, none of its turns being lost.
+    An example holds at most ``turns_per_segment`` turns, however they are numbered. Nearly every conversation is
+    thus one example, and an endless one is spread over many tasks as segments 0, 1, ..., with no turn lost. Texts
+    are shuffled once, unless their conversation is long and its numbers have gaps or ties, or very many are long.
 
-    A null text or role counts as empty. Rows without a turn number form a last segment, ties are ordered by role
-    and text, and a repeated row is a turn of its own. Rows without an id form one conversation. An empty table
-    gives no rows, and other columns are ignored.
+    A null text or role counts as empty. Rows without a turn number come last, ties are ordered by role and text,
+    and a repeated row is a turn of its own. Rows without an id form one conversation. An empty table gives no
+    rows, and other columns are ignored.
     """
+    if turns_per_segment < 1:
+        raise ValueError("a segment must have room for a turn")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    segment = F.call_function("div", number, F.lit(turns_per_segment))
-    rows = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"))
-    long_ones = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.count_distinct("segment").alias("n_segments"))
-    long_ones = long_ones.where("n_segments > 1")
-    if long_ones.count() <= MAX_BROADCAST_CONVERSATIONS:
-        long_ones = F.broadcast(long_ones)
-
-    messages = let(F.sort_array("turns"), _merge_adjacent)
-    strips = F.flatten(F.transform(messages, lambda message: _strips(message, template)))
+    # Inside a struct, a null id joins like any other.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    ordered = F.flatten(F.transform(F.sort_array("turns"), lambda each: F.array_repeat(each["turn"], each["copies"])))
+    strips = F.flatten(F.transform(let(ordered, _merge_adjacent), lambda message: _strips(message, template)))
+    example = let(strips, lambda each: _lay_out(each, template))
     return (
-        rows.groupBy("conv_id", "segment")
-        .agg(F.collect_list("turn").alias("turns"))
-        .join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-        .select(
-            "conv_id",
-            "segment",
-            F.coalesce("n_segments", F.lit(1)).alias("n_segments"),
-            F.inline(F.array(let(strips, lambda each: _lay_out(each, template)))),
-        )
+        _segmented(rows, turns_per_segment)
+        .groupBy("conversation.conv_id", "segment", "n_segments")
+        .agg(F.collect_list(F.struct("turn", "copies")).alias("turns"))
+        .select("conv_id", "segment", "n_segments", F.inline(F.array(example)))
     )
 
 
