@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import text_function
-from tillmark.llm.frames import hot_keys, salted_join, text_or_empty
+from tillmark.llm.frames import fetch_texts, hot_keys, salted_join, text_or_empty
 from tillmark.llm.tokenising import TEXT_BYTES_PER_STEP, SharedTokenizer, TextEncoder
 from tillmark.runtime import local_frame, materialise
 from tillmark.sources.files import Folder
@@ -53,8 +53,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
 
     Counts are the library's for the whole text, without added special tokens, truncation or padding. Texts are
     reduced to digests, which are looked up among the counts that ``cache_dir`` holds for this tokenizer version.
-    One text per missing digest is then encoded, and its count is appended to the cache. If nothing is missing,
-    no text is shuffled or read a second time. A run that is stopped leaves the cache valid.
+    One text per missing digest is then fetched and encoded, and its count is appended to the cache. So a run with
+    few misses shuffles few texts, and one with none reads no text twice. A stopped run leaves the cache valid.
 
     A null text counts as empty, with 0 bytes and 0 tokens. Every input row gives one output row, also with a null
     or repeated id, and an empty table gives none. Other columns are ignored.
@@ -72,10 +72,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     contents = materialise(distinct.join(stored, "digest", "left"))
     counts = contents.select("digest", F.col("stored").alias("n_tokens"), F.col("stored").isNotNull().alias("cached"))
 
-    misses = contents.where(F.col("stored").isNull()).select("origin", "digest")
+    misses = contents.where(F.col("stored").isNull()).select("origin.*", "digest")
     if not misses.isEmpty():
-        texts = docs.select(origin, "text").join(misses.hint("shuffle_hash"), "origin")
-        fresh = materialise(texts.select("digest", _token_count(tokenizer).alias("n_tokens")).distinct())
+        fresh = materialise(fetch_texts(docs, misses).select("digest", _token_count(tokenizer).alias("n_tokens")))
         cache.append(fresh)
         counts = counts.where("cached").unionByName(fresh.withColumn("cached", F.lit(False)))
 
