@@ -25,9 +25,10 @@ def test_null_keys_are_cleared_even_by_a_full_sieve_and_all_keys_by_an_empty_one
     assert list(map(ids, sift(spark.range(3), spark.range(0), "id"))) == [[], [0, 1, 2]]
 
 
-def test_each_wanted_row_fetches_its_text_once(spark):
+@pytest.mark.parametrize("copies", [2, 50])
+def test_each_wanted_row_fetches_its_text_once(spark, copies):
     rows = [(1, "repeated"), (1, "same id"), (None, "no id"), (2, None), (3, "")]
-    docs = documents(spark, [*rows * 50, (4, "unwanted")])
+    docs = documents(spark, [*rows * copies, (4, "unwanted")])
     wanted = documents(spark, [*rows, rows[0]]).select("doc_id", F.xxhash64("text").alias("text_hash"))
     fetched = fetch_texts(docs, wanted).select("doc_id", "text").collect()
     assert sorted(map(tuple, fetched), key=str) == sorted([*rows, rows[0]], key=str)

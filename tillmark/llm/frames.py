@@ -67,14 +67,17 @@ def sift(frame: DataFrame, others: DataFrame, key: str, words: int = SIEVE_WORDS
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to each ``wanted`` row the ``text`` that its ``doc_id``, which may be null, and its ``text_hash`` name.
 
-    Texts that nobody wants are sifted out at the scan. Repeated rows are merged before the shuffle, so they neither
-    crowd one task nor multiply the result. ``wanted`` is read twice, so materialise it if it is costly.
+    If most texts are unwanted, they are sifted out at the scan. Repeated rows are merged before the shuffle, so they
+    neither crowd one task nor multiply the result. ``wanted`` is read several times, so materialise it if it is costly.
     """
     wanted = wanted.withColumn("origin", F.struct("doc_id", "text_hash"))
     origin = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("origin")
-    texts, _ = sift(docs.select(origin, "text"), wanted, "origin")
-    # Merging sorts the texts, which a look at the ids alone can often show to be needless.
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    texts = docs.select(origin, "text")
+    # Sifting costs a broadcast and merging a sort of the texts. The ids alone show whether either is worth it.
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if 2 * wanted.count() < n_rows:
+        texts, _ = sift(texts, wanted, "origin")
+    if n_ids < n_rows:
         texts = texts.dropDuplicates(["origin"])
     return texts.join(wanted.hint("shuffle_hash"), "origin").drop("origin")
 
