@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.batches import cuts, ranges, run_bounds, text_function, whole_groups
 from tillmark.llm.components import connected_components, lowest_connected
-from tillmark.llm.frames import fetch_texts, hot_keys, salted_join, sift, summarise_texts
+from tillmark.llm.frames import fetch_texts, hot_keys, salted_join, summarise_texts
 from tillmark.llm.minhash import MAX_BAND_VALUES, Similarity, overlaps, prune, shingle_sets
 from tillmark.runtime import materialise
 
