@@ -6,9 +6,6 @@ sections, so that every pair costs a bounded amount, however many documents quot
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,47 +17,73 @@ from tillmark.llm.frames import hot_keys, indices, let, salted_join, summarise_t
 from tillmark.llm.patience import common_blocks
 from tillmark.runtime import materialise
 
-MIN_BLOCK_CHARS = 50
+CHANCE_UP_TO = 32
 RARE_UP_TO = 32
 LINES_PER_SECTION = 128
 TEXT_BYTES_PER_STEP = 4 << 20
 
-_LINE = np.dtype([("hash", "<u8"), ("chars", "<i4"), ("number", "<i4")])
-_SECTIONS = pa.list_(pa.struct([("lines", pa.binary()), ("anchors", pa.list_(pa.int64()))]))
+# From this length on, a line without spaces is more than a word: an address, or a script that sets no spaces.
+PHRASE_BYTES = 20
+
+_LINE = np.dtype([("hash", "<u8"), ("is_word", "?"), ("number", "<i4")])
+_SECTIONS_DDL = "array<struct<lines: binary, anchors: array<long>, starts: array<int>, is_new: array<boolean>>>"
+_ANCHORS = {"anchors": pa.list_(pa.int64()), "starts": pa.list_(pa.int32()), "is_new": pa.list_(pa.bool_())}
+_SECTIONS = pa.list_(pa.struct({"lines": pa.binary(), **_ANCHORS}))
+
+
+def _is_word(line: str) -> bool:
+    return len(line) < PHRASE_BYTES and len(line.encode()) < PHRASE_BYTES and len(line.split()) == 1
 
 
-def _sections(text: str, min_block_chars: int, lines_per_section: int) -> list[tuple[bytes, list[int]]]:
-    """A text's non-blank lines in sections, each with the anchors that start in it and all the lines they need.
+def _sections(text: str, lines_per_section: int) -> list[tuple]:
+    """A text's non-blank lines in sections that overlap by one line, each with the anchors that start in it.
 
-    An anchor is the hash of a line that is long enough not to be shared by chance. A shorter line is hashed together
-    with as many following lines as make up that length. So every block that qualifies starts with an anchor.
+    Every line's hash is an anchor. So is the hash of two neighbours that decide something only together: whether a
+    single word is part of a block, or the blank lines between them are. Each anchor comes with its start in the
+    section, and with whether it is new to the text, so that its documents can be counted.
     """
     stripped = enumerate(line.strip() for line in text.split("\n"))
-    lines = np.array([(xxh3_64_intdigest(line.encode()), len(line), at) for at, line in stripped if line], _LINE)
-    hashes, reach = lines["hash"].tobytes(), [0, *accumulate(lines["chars"].tolist())]
-    ends = [bisect_left(reach, chars + min_block_chars) for chars in reach if chars + min_block_chars <= reach[-1]]
-    anchors = [xxh3_64_intdigest(hashes[8 * start : 8 * end]) - (1 << 63) for start, end in enumerate(ends)]
-    # A section runs on to the end of the next one's first anchor, or to the end of the text.
-    stops = [*ends[lines_per_section::lines_per_section], len(lines)]
-    return [
-        (lines[start:stop].tobytes(), anchors[start : start + lines_per_section])
-        for start, stop in zip(range(0, len(anchors), lines_per_section), stops)
-    ]
-
-
-def _overlapping_pairs(sections: DataFrame, rare_up_to: int) -> DataFrame:
+    lines = np.array([(xxh3_64_intdigest(line.encode()), _is_word(line), at) for at, line in stripped if line], _LINE)
+    if len(lines) == 1:
+        # A whole text is not shared by chance, however short.
+        lines["is_word"] = False
+    sections, seen = [], set()
+    for start in range(0, len(lines), lines_per_section):
+        section, anchors = lines[start : start + lines_per_section + 1], []
+        hashes, is_word, number = zip(*section.tolist())
+        packed = section["hash"].tobytes()
+        neighbours = (
+            (at, xxh3_64_intdigest(packed[8 * at : 8 * at + 16]))
+            for at in range(len(section) - 1)
+            if is_word[at] or is_word[at + 1] or number[at + 1] > number[at] + 1
+        )
+        for at, anchor in (*enumerate(hashes[:lines_per_section]), *neighbours):
+            anchors.append((anchor - (1 << 63), at, anchor not in seen))
+            seen.add(anchor)
+        sections.append((section.tobytes(), *zip(*anchors)))
+    return sections
+
+
+def _overlapping_pairs(sections: DataFrame, rare_up_to: int, chance_up_to: int) -> DataFrame:
     """Each ``section`` with a ``partner`` section of an earlier document, and the anchors they share as ``seeds``.
 
     Every occurrence of an anchor names one partner, so the pairs grow linearly. The few holders of a rare anchor
     are sorted, and each takes the one before it, which in a chain of revisions is the most alike. The holders of a
     frequent anchor never meet in one task: they all take its first holder, which a partial aggregation finds.
+    ``boilerplate`` lists the starts of the anchors that more than ``chance_up_to`` documents hold.
     """
-    occurrences = sections.select("section", F.posexplode("anchors").alias("at", "anchor")).select(
-        "anchor", F.col("section.doc_id").alias("doc_id"), F.struct("section", "at").alias("place")
+    anchors = F.inline(F.arrays_zip(*_ANCHORS)).alias("anchor", "at", "is_new")
+    occurrences = sections.select("section", anchors).select(
+        "anchor", "is_new", F.col("section.doc_id").alias("doc_id"), F.struct("section", "at").alias("place")
     )
     shared = materialise(
         occurrences.groupBy("anchor")
-        .agg(F.count("*").alias("count"), F.min("place").alias("first"), F.max("doc_id").alias("last_id"))
+        .agg(
+            F.count("*").alias("count"),
+            (F.count_if("is_new") > chance_up_to).alias("is_boilerplate"),
+            F.min("place").alias("first"),
+            F.max("doc_id").alias("last_id"),
+        )
         .where("last_id > first.section.doc_id")
         .drop("last_id")
     )
@@ -77,56 +100,61 @@ def _overlapping_pairs(sections: DataFrame, rare_up_to: int) -> DataFrame:
         holders.withColumn("source", source)
         .where("source.section.doc_id < doc_id")
         .groupBy(F.col("place.section").alias("section"), F.col("source.section").alias("partner"))
-        .agg(F.collect_list(F.array("place.at", "source.at")).alias("seeds"))
+        .agg(
+            F.collect_list(F.array("place.at", "source.at")).alias("seeds"),
+            F.collect_list(F.when(F.col("is_boilerplate"), F.col("place.at"))).alias("boilerplate"),
+        )
     )
 
 
-def _aligned_line_numbers(min_block_chars: int) -> Column:
-    def numbers(own: bytes, partners: bytes, seeds: list[list[int]]) -> list[int]:
-        hashes, chars, number = zip(*np.frombuffer(own, _LINE).tolist())
+def _aligned_line_numbers() -> Column:
+    def numbers(own: bytes, partners: bytes, seeds: list[list[int]], boilerplate: list[int]) -> list[int]:
+        hashes, is_word, number = zip(*np.frombuffer(own, _LINE).tolist())
         blocks = common_blocks(hashes, np.frombuffer(partners, _LINE)["hash"].tolist(), seeds)
-        long_enough = (block for block in blocks if sum(chars[block.start : block.stop]) >= min_block_chars)
-        return sorted({line for block in long_enough for line in range(number[block[0]], number[block[-1]] + 1)})
+        copied = (block for block in blocks if len(block) > 1 or not is_word[block[0]] or block[0] in boilerplate)
+        return sorted({line for block in copied for line in range(number[block[0]], number[block[-1]] + 1)})
 
     @F.arrow_udf("array<int>")
-    def align(own: pa.Array, partners: pa.Array, seeds: pa.Array) -> pa.Array:
-        return pa.array(map(numbers, own.to_pylist(), partners.to_pylist(), seeds.to_pylist()), pa.list_(pa.int32()))
+    def align(own: pa.Array, partners: pa.Array, seeds: pa.Array, boilerplate: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (own, partners, seeds, boilerplate))
+        return pa.array(map(numbers, *columns), pa.list_(pa.int32()))
 
-    return align("lines", "partner_lines", "seeds")
+    return align("lines", "partner_lines", "seeds", "boilerplate")
 
 
 def repeated_lines(
     docs: DataFrame,
-    min_block_chars: int = MIN_BLOCK_CHARS,
+    chance_up_to: int = CHANCE_UP_TO,
     rare_up_to: int = RARE_UP_TO,
     lines_per_section: int = LINES_PER_SECTION,
 ) -> DataFrame:
     """``doc_id``, ``text_hash`` and the ascending numbers of the ``removed_lines``, for documents that have any.
 
-    A block is a run of non-blank lines, compared without outer white space, with at least ``min_block_chars``
-    characters. Each line that starts a block of an earlier document is found, however frequent the block is:
-    ``rare_up_to`` only decides which earlier document it is aligned with. Shorter lines go if the alignment joins
-    them to a block, and so do blank lines inside one. The first document with a line always keeps it.
+    A block is a run of non-blank lines, compared without outer white space. Every block that an earlier document
+    holds is found, however short or frequent, with the blank lines inside it: ``rare_up_to`` only decides which
+    earlier document it is aligned with. A block of one word is taken for chance and stays, unless it is the whole
+    text or more than ``chance_up_to`` documents hold it as a line; with 0 it goes too. The first document with a
+    line always keeps it.
     """
-    if min(min_block_chars, lines_per_section) < 1:
-        raise ValueError("blocks and sections cannot be empty")
+    if lines_per_section < 1:
+        raise ValueError("sections cannot be empty")
 
     def split(texts: pa.Array) -> pa.Array:
-        return pa.array([_sections(text, min_block_chars, lines_per_section) for text in texts.to_pylist()], _SECTIONS)
+        return pa.array([_sections(text, lines_per_section) for text in texts.to_pylist()], _SECTIONS)
 
-    summary = text_function("array<struct<lines: binary, anchors: array<long>>>", lambda: split, TEXT_BYTES_PER_STEP)
+    summary = text_function(_SECTIONS_DDL, lambda: split, TEXT_BYTES_PER_STEP)
     sections = materialise(
         summarise_texts(docs, summary("text"))
         .select("doc_id", "text_hash", F.posexplode("summary").alias("number", "content"))
         .select(F.struct("doc_id", "number").alias("section"), "text_hash", "content.*")
     )
-    pairs = materialise(_overlapping_pairs(sections, rare_up_to))
+    pairs = materialise(_overlapping_pairs(sections, rare_up_to, chance_up_to))
     partners = sections.select(F.col("section").alias("partner"), F.col("lines").alias("partner_lines"))
     much_quoted = hot_keys(pairs.groupBy("partner").count(), "partner")
     return (
         salted_join(pairs, partners, much_quoted, spread_by="section")
-        .join(sections.drop("anchors"), "section")
-        .select("section.doc_id", "text_hash", F.explode(_aligned_line_numbers(min_block_chars)).alias("line"))
+        .join(sections.drop(*_ANCHORS), "section")
+        .select("section.doc_id", "text_hash", F.explode(_aligned_line_numbers()).alias("line"))
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )
