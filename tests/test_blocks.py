@@ -33,3 +33,9 @@ def test_updates_leave_one_checkpoint_behind(spark):
             counted.update({0: None}, count_update)
     assert counted.aggregate({0: None}, lambda block, number, _: [block[number]]) == {0: [3]}
     assert len(set(folder.rglob("rdd-*")) - before) == 1
+
+
+def test_fits_without_state_share_one_copy_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_SHARD_ROWS", 1)
+    with counting_blocks(spark, 1000, 100, keeps_state=False) as counted:
+        assert counted.n_lanes == 1

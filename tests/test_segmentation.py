@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import adjusted_rand, keyed
 from tillmark.errors import ConvergenceError
 from tillmark.models import blocks, clustering, optimise
-from tillmark.models.clustering import Clustering, fit_kmeans, silhouettes
+from tillmark.models.clustering import Clustering, fit_kmeans, nearest_centre, silhouettes
 from tillmark.models.power import PowerScaler
 from tillmark.operators.segments import name_clusters
 from tillmark.plans import segmentation
@@ -106,6 +107,24 @@ def test_fewer_distinct_points_than_clusters_each_get_a_centre_across_shards(spa
     assert (sorted(found.centres.tolist()), found.inertia) == ([[0, 5], [1, 5]], 0)
 
 
+def test_blocks_that_lack_a_population_change_no_clustering(spark, monkeypatch):
+    rows = enumerate(np.random.default_rng(0).normal(size=(200, 2)).tolist())
+    frame, wanted = local_frame(spark, rows, "customer_id bigint, point array<double>"), [(0, 3), (1, 2), (2, 2)]
+    whole = fit_kmeans(frame, wanted, F.expr("int(customer_id < 12)"))
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 10)
+    in_blocks = fit_kmeans(frame, wanted, F.expr("int(customer_id < 12)"))
+    assert [each.population for each in in_blocks] == [0, 1]
+    for found, expected in zip(in_blocks, whole, strict=True):
+        assert found.centres == pytest.approx(expected.centres) and found.inertia == pytest.approx(expected.inertia)
+
+
+def test_the_first_nearest_centre_is_found_by_an_expression_that_does_not_grow(spark):
+    centres = [[float(place)] * 50 for place in (9, 2, 0, *range(10, 50))]
+    frame = local_frame(spark, [([1.0] * 50, centres), ([1.0], None)], "point array<double>, own array<array<double>>")
+    nearest = nearest_centre(F.col("own"))
+    assert frame.select(nearest).collect() == [((50, 1),), (None,)] and len(str(nearest)) < 500
+
+
 def test_segments_are_named_by_their_medians(spark, odd_data, points, customers):
     found = segmentation.segmentation_job(spark, odd_data).toPandas().set_index("customer_id").loc[points.index]
     distances = squared_distances(points, points.groupby(found.cluster_id).mean())

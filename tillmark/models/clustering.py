@@ -44,19 +44,21 @@ class Clustering:
     centres: np.ndarray | None = None
     inertia: float = np.inf
 
-    def points(self, block: Block) -> np.ndarray:
-        return block["points"][block["population"] == self.population]
-
 
 def _pack(batch: pa.RecordBatch) -> Block:
-    lots = batch["lot"].to_numpy().view(np.uint64)
-    return {"points": as_matrix(batch["point"]), "population": batch["population"].to_numpy(), "lot": lots}
+    """Each population's points, squared lengths and lots. With a row per axis, arithmetic runs along the customers."""
+    points, populations = as_matrix(batch["point"]), batch["population"].to_numpy()
+    columns = points.T, np.einsum("ij,ij->i", points, points), batch["lot"].to_numpy().view(np.uint64)
+    return {
+        population: [column.compress(populations == population, axis=-1) for column in columns]
+        for population in np.unique(populations).tolist()
+    }
 
 
 def _blocks(points: DataFrame, population: Column, n_fits: int, seed: int = SEED) -> Blocks:
     lot = customer_hash("start", seed)
     rows = points.select("customer_id", "point", population.alias("population"), lot.alias("lot"))
-    return Blocks(rows, points.count(), n_fits, _pack)
+    return Blocks(rows, points.count(), n_fits, _pack, keeps_state=False)
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -75,22 +77,33 @@ def _draw_centre(block: Block, _: int, run: Clustering) -> Sums:
 
     Each point gets a bid from its own hash and the highest wins, so shards can draw independently.
     """
-    points = run.points(block)
-    if not len(points):
+    if run.population not in block:
         return [0.0, None]
-    lots = block["lot"][block["population"] == run.population] * np.uint64(run.salt)
+    axes, _, lots = block[run.population]
     weights = 1.0
     if run.centres is not None:
-        weights = np.min([((points - centre) ** 2).sum(axis=1) for centre in run.centres], axis=0)
-    bids = weights / -np.log(((lots >> np.uint64(12)) + 0.5) / 2**52)
-    return [bids.max(), points[bids.argmax()]]
+        weights = np.min([((axes - centre[:, None]) ** 2).sum(axis=0) for centre in run.centres], axis=0)
+    bids = weights / -np.log((((lots * np.uint64(run.salt)) >> np.uint64(12)) + 0.5) / 2**52)
+    # A view of the winner would keep its whole block in memory.
+    return [bids.max(), axes[:, bids.argmax()].copy()]
 
 
 def _assign(block: Block, _: int, run: Clustering) -> Sums:
-    points = run.points(block)
-    distances = _squared_distances(points, run.centres)
-    nearest = distances.argmin(axis=1)
-    return _moments(points, nearest, len(run.centres), distances[np.arange(len(points)), nearest])
+    """Each centre's number of nearest points, their coordinate sums and squared distances. Ties go to the first."""
+    centres = run.centres
+    if run.population not in block:
+        return [np.zeros(len(centres)), np.zeros(centres.shape), np.zeros(len(centres))]
+    axes, squared_lengths, _ = block[run.population]
+    distances = (-2 * centres) @ axes
+    distances += (centres * centres).sum(axis=1)[:, None]
+    distances += squared_lengths
+    least = np.maximum(distances.min(axis=0), 0.0)
+    members, is_taken = distances <= least, np.zeros(len(least), bool)
+    for own in members:
+        own &= ~is_taken
+        is_taken |= own
+    members = members.astype(float)
+    return [members.sum(axis=1), members @ axes.T, members @ least]
 
 
 def _seed(blocks: Blocks, runs: dict[int, Clustering]) -> None:
@@ -139,19 +152,18 @@ def fit_kmeans(
     return list(best.values())
 
 
-def nearest_centre(centres: Column, max_centres: int, n_axes: int) -> Column:
+def nearest_centre(centres: Column) -> Column:
     """A struct of a ``point``'s ``squared_distance`` to the nearest of an array of centres, and that ``cluster_id``.
 
-    The arithmetic is written out, because lambdas over the arrays would leave generated code.
+    Lambdas keep the expression small. Written out for every centre and axis, it runs many times slower.
     """
 
-    def candidate(number: int) -> Column:
-        centre = F.get(centres, number)
-        gaps = [F.get("point", axis) - F.get(centre, axis) for axis in range(n_axes)]
-        distance = sum(gap * gap for gap in gaps).alias("squared_distance")
-        return F.when(centre.isNotNull(), F.struct(distance, F.lit(number).alias("cluster_id")))
+    def candidate(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("squared_distance"), number.alias("cluster_id"))
 
-    return F.array_min(F.array(*map(candidate, range(max_centres))))
+    return F.array_min(F.transform(centres, candidate))
 
 
 def _cells(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -161,8 +173,12 @@ def _cells(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     return cluster, sides @ 2 ** np.arange(sides.shape[1]), 2 ** sides.shape[1]
 
 
+def _all_points(block: Block) -> np.ndarray:
+    return np.vstack([axes.T for axes, _, _ in block.values()])
+
+
 def _summarise_cells(block: Block, _: int, centres: np.ndarray) -> Sums:
-    points = block["points"]
+    points = _all_points(block)
     cluster, cell, n_cells = _cells(points, centres)
     return _moments(points, cluster * n_cells + cell, len(centres) * n_cells, (points * points).sum(axis=1))
 
@@ -188,7 +204,7 @@ def _silhouette_total(points: np.ndarray, centres: np.ndarray, moments: Sums) ->
 
 
 def _sum_silhouettes(block: Block, _: int, summary: tuple[np.ndarray, Sums]) -> Sums:
-    points = block["points"]
+    points = _all_points(block)
     parts = np.split(points, range(SILHOUETTE_ROWS_PER_STEP, len(points), SILHOUETTE_ROWS_PER_STEP))
     return [sum(_silhouette_total(part, *summary) for part in parts), len(points)]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.models.clustering import fit_kmeans, nearest_centre, silhouettes, with_divisive_cluster
@@ -44,13 +44,9 @@ def _points(customers: DataFrame) -> DataFrame:
     return materialise(scaled.select("customer_id", "raw", F.array(*SEGMENT_FEATURES).alias("point")))
 
 
-def _nearest(centres: Column) -> Column:
-    return nearest_centre(centres, N_SEGMENTS, len(SEGMENT_FEATURES))
-
-
 def _clustered(points: DataFrame) -> DataFrame:
     centres = [centre for found in fit_kmeans(points, [(0, N_SEGMENTS)]) for centre in found.centres.tolist()]
-    nearest = _nearest(F.lit(centres).cast("array<array<double>>"))
+    nearest = nearest_centre(F.lit(centres).cast("array<array<double>>"))
     return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
@@ -105,7 +101,7 @@ def segmentation_job(
 
 def segment_stability(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Cluster random halves apart, and measure how well one half's centres reproduce the other's clusters."""
-    halves = materialise(repeated_halves(_points(_complete_rows(spark, data_dir, cutoff)), STABILITY_REPEATS))
+    halves = repeated_halves(_points(_complete_rows(spark, data_dir, cutoff)).drop("raw"), STABILITY_REPEATS)
     population = F.expr("2 * (repeat_no - 1) + int(half = 'b')")
     wanted = [(number, N_SEGMENTS) for number in range(2 * STABILITY_REPEATS)]
     found = {each.population: each.centres.tolist() for each in fit_kmeans(halves, wanted, population)}
@@ -119,8 +115,8 @@ def segment_stability(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
             "repeat_no",
             "customer_id",
             "half",
-            _nearest(F.expr("if(half = 'a', of_a, of_b)"))["cluster_id"].alias("own_cluster"),
-            F.when(F.col("half") == "b", _nearest(F.col("of_a"))["cluster_id"]).alias("other_cluster"),
+            nearest_centre(F.expr("if(half = 'a', of_a, of_b)"))["cluster_id"].alias("own_cluster"),
+            F.when(F.col("half") == "b", nearest_centre(F.col("of_a"))["cluster_id"]).alias("other_cluster"),
         )
     )
     pair = ("own_cluster", "other_cluster")
