@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillmark.operators import profiling
 from tillmark.operators.ordering import with_rank
 from tillmark.plans import ingest, snapshots
 
@@ -39,6 +40,16 @@ def test_lines_are_scanned_once_and_stay_out_of_python(spark, odd_data, plan_of,
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("n_rows", [300, 3000])
+def test_duplicates_are_counted_in_tasks_whose_rows_do_not_grow(spark, plan_of, monkeypatch, n_rows):
+    monkeypatch.setattr(profiling, "DUPLICATE_PARTITION_ROWS", 100)
+    report = profiling.duplicates(spark.range(n_rows).selectExpr("if(id < 5, null, id) as code"), ["code"], "code")
+    plan = plan_of(report)
+    assert re.search(rf"hashpartitioning\(code#\w+, {n_rows // 100}\)", plan)
+    assert re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan, re.MULTILINE)[0] == "Exchange"
+    assert report.collect() == [("code", n_rows, 4)]
+
+
 def test_ranking_cuts_one_huge_group_of_ties_into_even_slices(spark, many_partitions):
     rows = spark.range(8000).selectExpr("id", "if(id < 10, id, 0) as part", "int(id = 5) as score")
     ranked = with_rank(rows, ["part"], ["score", "id"], "place")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -19,6 +20,9 @@ from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.reshape import aggregate_to_rows, attach, join_groups, melt
 from tillmark.runtime import local_frame
 
+# The rows among which one task looks for equal keys.
+DUPLICATE_PARTITION_ROWS = 400_000
+
 _FAILURES = (PySparkException, Py4JJavaError)
 
 
@@ -41,8 +45,13 @@ def missing_values(frame: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicates(frame: DataFrame, key: Sequence[str], check_name: str) -> DataFrame:
-    """One row that counts the rows beyond the first of each ``key`` value. Null equals null."""
-    groups = frame.groupBy(*key).agg(F.count("*").alias("copies"))
+    """One row that counts the rows beyond the first of each ``key`` value. Null equals null.
+
+    Nearly all keys differ, so counting before the shuffle would save little and hold a whole file split in memory.
+    Rows are dealt out first, to more tasks the more there are.
+    """
+    n_partitions = max(1, math.ceil(frame.count() / DUPLICATE_PARTITION_ROWS))
+    groups = frame.repartition(n_partitions, *key).groupBy(*key).agg(F.count("*").alias("copies"))
     return groups.agg(
         F.lit(check_name).alias("check_name"),
         total("copies").alias("n_rows"),
