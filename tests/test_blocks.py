@@ -35,6 +35,14 @@ def test_updates_leave_one_checkpoint_behind(spark):
     assert len(set(folder.rglob("rdd-*")) - before) == 1
 
 
+def test_a_search_with_many_lanes_does_not_multiply_its_sums_by_small_shards(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_SHARD_ROWS", 10)
+    with counting_blocks(spark, 160, 250) as counted:
+        assert counted.n_shards <= 2
+        totals = counted.aggregate(dict.fromkeys(range(250)), lambda block, *_: [block["n_rows"]], lambda _, sums: sums)
+    assert totals == dict.fromkeys(range(250), [160])
+
+
 def test_fits_without_state_share_one_copy_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_SHARD_ROWS", 1)
     with counting_blocks(spark, 1000, 100, keeps_state=False) as counted:
