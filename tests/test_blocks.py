@@ -5,6 +5,9 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark import RDD
+
 from tillmark.models import blocks
 from tillmark.models.blocks import Blocks
 from tillmark.runtime import shared_folder
@@ -47,3 +50,33 @@ def test_fits_without_state_share_one_copy_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_SHARD_ROWS", 1)
     with counting_blocks(spark, 1000, 100, keeps_state=False) as counted:
         assert counted.n_lanes == 1
+
+
+def test_shuffled_passes_and_discarded_blocks_leave_no_files(spark, monkeypatch):
+    def files():
+        local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        shuffled = {path for folder in local for path in Path(folder).rglob("shuffle_*")}
+        return shuffled | set(Path(urlparse(shared_folder(spark)).path).rglob("rdd-*"))
+
+    clean = RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda rdd: clean(rdd, blocking=True))
+    monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 50)
+    before = files()
+    with counting_blocks(spark, 100, 1) as counted:
+        assert counted.aggregate({0: None}, lambda block, *_: [block["n_rows"]], lambda _, sums: sums) == {0: [100]}
+        counted.discard()
+    assert files() <= before
+
+
+@pytest.mark.parametrize(("n_partitions", "stays"), [(4, True), (1, False)])
+def test_rows_that_are_spread_already_are_shuffled_only_if_their_partitions_are_too_few(
+    spark, monkeypatch, n_partitions, stays
+):
+    def pack(batch):
+        return {"ids": batch["customer_id"].to_pylist()}
+
+    monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 50)
+    rows = spark.range(0, 100, 1, n_partitions).toDF("customer_id")
+    with Blocks(rows, 100, 1, pack, is_spread=True) as packed:
+        first, second = sorted(packed.aggregate({0: None}, lambda block, *_: [[block["ids"]]])[0][0])
+    assert sorted(first + second) == list(range(100)) and (first == list(range(50))) == stays
