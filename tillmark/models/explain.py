@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.bands import risk_band
 from tillmark.models import trees
-from tillmark.models.blocks import as_arrays, as_matrix
-from tillmark.models.boosting import BoostedTreesModel, tree_inputs
+from tillmark.models.blocks import as_arrays
+from tillmark.models.boosting import BoostedTreesModel, input_columns, tree_inputs
 from tillmark.models.inputs import INPUT_NAMES, TrainingData
 
 N_FACTORS = 5
@@ -19,16 +19,17 @@ N_FACTORS = 5
 def with_attributions(rows: DataFrame, model: BoostedTreesModel) -> DataFrame:
     """Add ``log_odds``, ``base_value`` and the ``attributions``, one per input, that make up the difference."""
     cuts, ensemble = model["cuts"], model.trees
+    used, tables = trees.used_inputs(ensemble), {}
 
     @F.arrow_udf("array<double>")
-    def shapley_values(values: pa.Array) -> pa.Array:
-        return as_arrays(trees.shapley_values(ensemble, trees.encode(as_matrix(values), cuts)).T)
+    def shapley_values(*columns: pa.Array) -> pa.Array:
+        return as_arrays(trees.shapley_values(ensemble, trees.encode_columns(used, columns, cuts), tables).T)
 
     return rows.withColumns(
         {
             "log_odds": model.log_odds(),
             "base_value": F.lit(model.expected_log_odds),
-            "attributions": shapley_values(tree_inputs()),
+            "attributions": shapley_values(*input_columns(used)),
         }
     )
 
