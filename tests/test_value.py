@@ -12,6 +12,7 @@ import pytest
 from tests import samples
 from tests.samples import Invoice
 from tests.support import keyed, write_tables
+from tillmark.models.lifetime import _condensed
 from tillmark.operators import lifetime, priority, serving
 from tillmark.plans import value
 from tillmark.runtime import local_frame
@@ -135,3 +136,9 @@ def test_top_lists_have_a_bounded_length_and_known_columns(spark):
     assert [serving.top_list(customers, "clv", length).count() for length in (-3, 7, 999)] == [1, 7, 50]
     with pytest.raises(ValueError, match="not by customer_id"):
         serving.top_list(customers, "customer_id")
+
+
+def test_many_distinct_histories_are_shared_among_tasks_and_all_counted(spark):
+    kinds = _condensed(spark.range(60_000).selectExpr("id % 3 as frequency", "id % 30000 as recency"), "recency")
+    assert kinds.rdd.getNumPartitions() >= min(3, spark.sparkContext.defaultParallelism)
+    assert kinds.selectExpr("count(*)", "sum(n)").first() == (30_003, 120_000)

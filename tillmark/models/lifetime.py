@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.aggregates import pearson
 from tillmark.functions.special import log_gamma, softplus
+from tillmark.models.blocks import shard_count
 from tillmark.models.optimise import minimise
 from tillmark.operators.lifetime import PurchaseParameters, SpendParameters
 from tillmark.runtime import materialise
 
 PENALTY = 0.001
 
+# A pass evaluates each condensed row at dozens of points, so this many are worth a task of their own.
+MIN_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class PurchaseFit:
@@ -43,9 +47,14 @@ def _condensed(histories: DataFrame, *details: str) -> DataFrame:
     """Customers counted as ``n`` by frequency and details, plus one row per frequency with null details.
 
     The costly gamma functions depend on the frequency alone, so they are evaluated on those rows only.
+    The rows are small but costly, so Spark, which sizes partitions by their bytes, would leave them to too few tasks.
     """
     kinds = histories.groupingSets([["frequency", *details], ["frequency"]], "frequency", *details)
-    return materialise(kinds.agg(F.count("*").alias("n")))
+    counted = materialise(kinds.agg(F.count("*").alias("n")))
+    n_tasks = shard_count(counted, counted.count(), MIN_TASK_ROWS)
+    if counted.rdd.getNumPartitions() >= n_tasks:
+        return counted
+    return materialise(counted.repartition(n_tasks, "frequency", *details))
 
 
 def _over_customers(term: Column, rows: Column) -> Column:
