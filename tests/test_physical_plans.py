@@ -50,6 +50,17 @@ def test_duplicates_are_counted_in_tasks_whose_rows_do_not_grow(spark, plan_of,
     assert report.collect() == [("code", n_rows, 4)]
 
 
+@pytest.mark.parametrize(("n_splits", "n_partitions"), [(2, 200), (200, 200), (201, 300)])
+def test_duplicates_are_streamed_out_of_splits_that_are_larger_than_a_partition(
+    spark, plan_of, monkeypatch, n_splits, n_partitions
+):
+    monkeypatch.setattr(profiling, "DUPLICATE_PARTITION_ROWS", 2)
+    codes = spark.range(0, 600, 1, n_splits).selectExpr("if(id < 5, null, id) as code")
+    report = profiling.duplicates(codes, ["code"], "code")
+    assert re.search(rf"hashpartitioning\(code#\w+, {n_partitions}\)", plan_of(report))
+    assert report.collect() == [("code", 600, 4)]
+
+
 def test_ranking_cuts_one_huge_group_of_ties_into_even_slices(spark, many_partitions):
     rows = spark.range(8000).selectExpr("id", "if(id < 10, id, 0) as part", "int(id = 5) as score")
     ranked = with_rank(rows, ["part"], ["score", "id"], "place")

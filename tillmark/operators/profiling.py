@@ -20,7 +20,7 @@ from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.reshape import aggregate_to_rows, attach, join_groups, melt
 from tillmark.runtime import local_frame
 
-# The rows among which one task looks for equal keys.
+# The rows among which one task should look for equal keys.
 DUPLICATE_PARTITION_ROWS = 400_000
 
 _FAILURES = (PySparkException, Py4JJavaError)
@@ -44,14 +44,24 @@ def missing_values(frame: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _duplicate_partitions(frame: DataFrame) -> int:
+    """How many tasks should share the rows, so that neither they nor the tasks that read the rows hold many.
+
+    Up to its bypass threshold Spark streams rows to their partitions. Beyond it, every reading task first gathers
+    its whole split in memory, which pays only once the splits are smaller than that many partitions would be.
+    """
+    wanted = max(1, math.ceil(frame.count() / DUPLICATE_PARTITION_ROWS))
+    streamed = int(frame.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return streamed if wanted > streamed and 0 < frame.rdd.getNumPartitions() <= streamed else wanted
+
+
 def duplicates(frame: DataFrame, key: Sequence[str], check_name: str) -> DataFrame:
     """One row that counts the rows beyond the first of each ``key`` value. Null equals null.
 
     Nearly all keys differ, so counting before the shuffle would save little and hold a whole file split in memory.
     Rows are dealt out first, to more tasks the more there are.
     """
-    n_partitions = max(1, math.ceil(frame.count() / DUPLICATE_PARTITION_ROWS))
-    groups = frame.repartition(n_partitions, *key).groupBy(*key).agg(F.count("*").alias("copies"))
+    groups = frame.repartition(_duplicate_partitions(frame), *key).groupBy(*key).agg(F.count("*").alias("copies"))
     return groups.agg(
         F.lit(check_name).alias("check_name"),
         total("copies").alias("n_rows"),
