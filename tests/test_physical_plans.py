@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillmark.operators import profiling
 from tillmark.operators.ordering import with_rank
+from tillmark.operators.trade import activity_ledger
 from tillmark.plans import ingest, snapshots
+from tillmark.plans.inputs import store_trade
+from tillmark.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -21,6 +24,12 @@ def plan_of(capsys, many_partitions):
     return explained
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that go into each shuffle of a formatted plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_a_report_on_raw_lines_reads_no_description_unless_it_needs_it(spark, odd_data, plan_of):
     lines = ingest.normalise_raw_lines(spark, odd_data)
     (columns,) = re.findall(r"ReadSchema: (.*)", plan_of(lines.select("country_name")))
@@ -40,6 +49,28 @@ def test_lines_are_scanned_once_and_stay_out_of_python(spark, odd_data, plan_of,
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_the_ledger_settles_what_is_merchandise_before_it_shuffles_the_lines(spark, odd_data, plan_of):
+    shuffles = shuffled_columns(plan_of(activity_ledger(store_trade(spark, odd_data))))
+    (lines,) = (columns for columns in shuffles if "unit_price" in columns)
+    assert lines == {"invoice_no", "product", "quantity", "unit_price"}
+
+
+def test_measures_meet_their_country_without_a_shuffle_and_are_then_released(spark, odd_data, plan_of, monkeypatch):
+    plans, publish = {}, Warehouse.publish
+
+    def explain_and_publish(warehouse, *writes, **options):
+        plans.update({write.table: plan_of(write.rows) for write in writes})
+        return publish(warehouse, *writes, **options)
+
+    monkeypatch.setattr(Warehouse, "publish", explain_and_publish)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    snapshots.monthly_snapshot_backfill(spark, odd_data)
+    shuffles = shuffled_columns(plans["customer_features"])
+    assert {"customer_id", "country_id"} in shuffles
+    assert not any("monetary_total" in columns for columns in shuffles)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
 @pytest.mark.parametrize("n_rows", [300, 3000])
 def test_duplicates_are_counted_in_tasks_whose_rows_do_not_grow(spark, plan_of, monkeypatch, n_rows):
     monkeypatch.setattr(profiling, "DUPLICATE_PARTITION_ROWS", 100)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,7 +11,9 @@ from tests import samples
 from tests.samples import CUTOFF, EARLIER_CUTOFF, Invoice
 from tests.support import assert_same_table, keyed, write_tables
 from tillmark.errors import DataError
+from tillmark.operators.trade import activity_ledger
 from tillmark.plans import snapshots
+from tillmark.plans.inputs import store_trade
 from tillmark.settings import ChurnDefinition
 from tillmark.sources.warehouse import Warehouse
 
@@ -54,6 +56,40 @@ def test_features_of_a_history_worked_out_by_hand(spark, tmp_path):
     assert (found[2].avg_interpurchase_days, found[2].std_interpurchase_days) == (4, None)
 
 
+def test_the_ledger_of_rows_with_nulls_and_repeated_keys(spark, tmp_path):
+    # The damage to these tables is made up for the test.
+    headers = [("A", 1, 1, "SALE"), ("A", 1, 2, "SALE"), ("2", 1, 3, "SALE"), ("3", 1, 4, "CREDIT")]
+    headers += [("4", 2, 5, "CREDIT"), ("5", None, 6, "SALE"), (None, 3, 7, "SALE"), ("6", 3, 8, None)]
+    lines = [("A", "A", 1), ("2", "A", 1), ("2", "B", 3), ("2", None, 9), ("2", "C", None), ("3", None, -1)]
+    lines += [("3", "C", 2), ("4", "A", None), ("5", "A", 1), (None, "A", 1), ("6", "A", 1)]
+    data_dir = write_tables(
+        tmp_path,
+        invoices=[(number, customer, 1, datetime(2011, 1, day), kind) for number, customer, day, kind in headers],
+        invoice_lines=[(1, *line, Decimal(2)) for line in lines],
+        products=[(code, "Mug", "PRODUCT") for code in ("A", "B", "B", "C", None)],
+    )
+    assert sorted(activity_ledger(store_trade(spark, data_dir)).collect()) == [
+        (1, date(2011, 1, 1), 1, 4, 2, 0, 0, 1),
+        (1, date(2011, 1, 3), 1, 14, 7, 0, 0, 1),
+        (1, date(2011, 1, 4), 0, 0, 0, 1, 6, 0),
+        (2, date(2011, 1, 5), 0, 0, 0, 1, 0, 0),
+    ]
+
+
+def test_repeated_and_unknown_customers_have_one_label_each(spark, tmp_path, warehouse_dir):
+    tables = samples.store([Invoice(1, "2011-01-01"), Invoice(901, "2011-01-01")])
+    tables["customers"] *= 2
+    snapshots.monthly_snapshot_backfill(spark, write_tables(tmp_path, **tables), warehouse_dir, cutoffs=[CUTOFF])
+    stored = Warehouse(spark, warehouse_dir).latest()
+    assert [row.customer_id for row in stored.read("customer_features").collect()] == [1, 1]
+    assert sorted(row.customer_id for row in stored.read("churn_labels").collect()) == [1, 901]
+
+
+def test_a_store_without_trade_has_nothing_to_restate(spark, tmp_path):
+    data_dir = write_tables(tmp_path, late_records=[], **samples.store([]))
+    assert snapshots.snapshot_restatement(spark, data_dir).collect() == []
+
+
 def test_a_backfill_builds_only_what_is_missing(spark, odd_data, warehouse_dir):
     warehouse, cutoffs = Warehouse(spark, warehouse_dir), [EARLIER_CUTOFF, CUTOFF]
     alone = snapshots.feature_snapshot_build(spark, odd_data, warehouse_dir, ChurnDefinition(EARLIER_CUTOFF))

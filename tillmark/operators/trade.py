@@ -22,6 +22,9 @@ TRADE_TABLES = ("invoices", "invoice_lines", "products")
 
 _IS_CHARGED = "quantity > 0 and unit_price > 0"
 
+# What an entry of the activity ledger stands for.
+_ORDER, _CREDIT_NOTE, _PRODUCT = range(3)
+
 
 class Trade(NamedTuple):
     """The three tables that say who bought what and when."""
@@ -109,32 +112,30 @@ def activity_ledger(trade: Trade, end: date | None = None) -> DataFrame:
     A product counts on the day that the customer first bought it, which turns the distinct products
     up to any cutoff into a plain sum. Days with credit notes alone have no orders.
     """
-    is_credit = F.col("invoice_type") == "CREDIT"
+    charged_product = F.when(F.expr(f"is_goods and {_IS_CHARGED}"), F.col("stock_code"))
+    is_credit, product = F.col("invoice_type") == "CREDIT", F.col("product")
     relevant = (
         trade.lines.join(_goods(trade.products).withColumn("is_goods", F.lit(True)), "stock_code", "left")
+        .select(charged_product.alias("product"), "invoice_no", "quantity", "unit_price")
         .join(_customer_invoices(trade.invoices, ["SALE", "CREDIT"], None, end), "invoice_no")
-        .where(is_credit | F.expr(f"is_goods and {_IS_CHARGED}"))
-        .select(
-            "customer_id",
-            "invoice_no",
-            "stock_code",
-            "day",
-            "quantity",
-            is_credit.alias("is_credit"),
-            F.abs(line_revenue()).alias("value"),
-        )
+        .where(is_credit | product.isNotNull())
     )
-    per_invoice, per_product = ["customer_id", "is_credit", "invoice_no"], ["customer_id", "is_credit", "stock_code"]
-    entries = relevant.groupingSets([per_invoice, per_product], *per_invoice, "stock_code").agg(
-        F.min("day").alias("day"), F.sum("value").alias("value"), F.sum("quantity").alias("quantity")
+    # A line counts for its invoice and, if sold, for its product. Products need only a day, so they carry no amounts.
+    for_invoice = F.when(is_credit, _CREDIT_NOTE).otherwise(_ORDER), "invoice_no", "quantity", F.abs(line_revenue())
+    for_product = F.lit(_PRODUCT), F.when(~is_credit, product), F.lit(None), F.lit(None)
+    for_both = F.stack(F.lit(2), *for_invoice, *for_product).alias("kind", "code", "quantity", "value")
+    entries = (
+        relevant.select("customer_id", "day", for_both)
+        .where("code is not null")
+        .groupBy("kind", "code", "customer_id")
+        .agg(F.min("day").alias("day"), F.sum("quantity").alias("quantity"), F.sum("value").alias("value"))
     )
-    is_order = F.expr("invoice_no is not null and not is_credit")
-    is_credit_note = F.expr("invoice_no is not null and is_credit")
+    is_order, is_credit_note, is_product = (F.col("kind") == kind for kind in (_ORDER, _CREDIT_NOTE, _PRODUCT))
     return entries.groupBy("customer_id", "day").agg(
         F.count_if(is_order).alias("n_orders"),
         total("value", is_order).alias("spend"),
         total("quantity", is_order).alias("items"),
         F.count_if(is_credit_note).alias("n_credits"),
         total("value", is_credit_note).alias("credit_value"),
-        F.count_if(F.expr("invoice_no is null and not is_credit")).alias("new_products"),
+        F.count_if(is_product).alias("new_products"),
     )

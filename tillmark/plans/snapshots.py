@@ -18,7 +18,7 @@ from tillmark.operators.restatement import snapshot_changes
 from tillmark.operators.trade import TRADE_TABLES, Trade, activity_ledger, credit_notes, orders, purchase_ledger
 from tillmark.plans.ingest import merge_deliveries
 from tillmark.plans.inputs import store_trade
-from tillmark.runtime import materialise
+from tillmark.runtime import kept_on_disk, materialise
 from tillmark.settings import COMPARISON_CUTOFF, DEFAULT_DEFINITION, TRAINING_CUTOFF, ChurnDefinition
 from tillmark.sources.tables import read_tables
 from tillmark.sources.warehouse import Release, Replace, ReplaceSlices, Warehouse
@@ -102,27 +102,27 @@ def publish_snapshots(
     """
     invoices, lines, products, customers, countries = store
     definitions = [replace(definition, cutoff=cutoff) for cutoff in sorted(set(cutoffs))]
-    ledger = activity_ledger(Trade(invoices, lines, products), definitions[-1].history_end)
-    measures = materialise(features.customer_measures(ledger, cutoffs, definition.lookback_days))
-    eligible = measures.select(
-        "customer_id",
-        "cutoff_date",
-        F.lit(definition.horizon_days).alias("horizon_days"),
-        F.lit(definition.lookback_days).alias("eligibility_lookback_days"),
-    )
-    return warehouse.publish(
-        ReplaceSlices(
-            "customer_features",
-            features.with_country(measures, customers, countries),
-            [each.feature_slice for each in definitions],
-        ),
-        ReplaceSlices(
-            "churn_labels",
-            labels.with_outcome(eligible, invoices, definitions),
-            [each.label_slice for each in definitions],
-        ),
-        basis=_eligibility(definition),
-    )
+    ledger = materialise(activity_ledger(Trade(invoices, lines, products), definitions[-1].history_end))
+    with kept_on_disk(features.customer_measures(ledger, cutoffs, definition.lookback_days)) as measures:
+        eligible = measures.select(
+            "customer_id",
+            "cutoff_date",
+            F.lit(definition.horizon_days).alias("horizon_days"),
+            F.lit(definition.lookback_days).alias("eligibility_lookback_days"),
+        )
+        return warehouse.publish(
+            ReplaceSlices(
+                "customer_features",
+                features.with_country(measures, customers, countries),
+                [each.feature_slice for each in definitions],
+            ),
+            ReplaceSlices(
+                "churn_labels",
+                labels.with_outcome(eligible, invoices, definitions),
+                [each.label_slice for each in definitions],
+            ),
+            basis=_eligibility(definition),
+        )
 
 
 def snapshot_reports(snapshots: Release) -> dict[str, DataFrame]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,6 +89,20 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once onto the executors' disks, for the length of the block.
+
+    Unlike a checkpoint it remembers how its rows are partitioned, so a join on that key does not shuffle them again.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """A scan whose splits would leave half the cores idle, dealt out by key; any other scan as it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
