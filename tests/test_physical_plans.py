@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.operators import profiling
 from tillmark.operators.ordering import with_rank
 from tillmark.operators.trade import activity_ledger
-from tillmark.plans import ingest, snapshots
+from tillmark.plans import ingest, quality, snapshots
 from tillmark.plans.inputs import store_trade
 from tillmark.sources.warehouse import Warehouse
 
@@ -92,6 +93,18 @@ def test_duplicates_are_streamed_out_of_splits_that_are_larger_than_a_partition(
     assert report.collect() == [("code", 600, 4)]
 
 
+def test_both_duplicate_checks_of_the_export_share_one_scan_and_one_shuffle(spark, odd_data, plan_of):
+    plan = plan_of(quality.duplicate_report(spark, odd_data))
+    assert len(re.findall("ReadSchema: .*stock_code", plan)) == 1
+    assert sum("stock_code" in columns for columns in shuffled_columns(plan)) == 1
+
+
+def test_the_quality_job_finds_its_quartiles_once(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(profiling, "exact_quantiles", Mock(wraps=profiling.exact_quantiles))
+    quality.data_quality_job(spark, odd_data)
+    profiling.exact_quantiles.assert_called_once()
+
+
 def test_ranking_cuts_one_huge_group_of_ties_into_even_slices(spark, many_partitions):
     rows = spark.range(8000).selectExpr("id", "if(id < 10, id, 0) as part", "int(id = 5) as score")
     ranked = with_rank(rows, ["part"], ["score", "id"], "place")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests import samples
-from tests.support import keyed, run_sql
+from tests.support import keyed, run_sql, write_tables
 from tillmark.operators import drift, profiling
 from tillmark.operators.correlation import pairwise_correlations
 from tillmark.plans import quality
@@ -36,6 +36,21 @@ def test_the_raw_rules_count_what_pandas_counts(spark, odd_data):
     assert [row.violations for row in found] == [*(rows.sum() for rows in broken), None]
 
 
+@pytest.mark.parametrize(("copies", "full_rows", "line_keys"), [(0, 0, 0), (1, 2, 5), (3, 24, 27)])
+def test_duplicates_among_nulls_and_odd_numbers(spark, tmp_path, many_partitions, copies, full_rows, line_keys):
+    # These damaged lines are made up for the test.
+    changes = [{}, {"description": None}, {"description": ""}, {"country": None}, {"customer_id": None}]
+    changes += [{"price": price} for price in (0.0, -0.0, np.nan, -np.nan, None)]
+    lines = [{}, *(samples.raw_line(**change) for change in changes)] * copies
+    data_dir = write_tables(tmp_path, raw_lines=lines, partner_features=[])
+    assert quality.duplicate_report(spark, data_dir).collect() == [
+        ("raw_full_row", len(lines), full_rows),
+        ("raw_line_key", len(lines), line_keys),
+        ("feature_key", 0, 0),
+        ("feature_customer", 0, 0),
+    ]
+
+
 def test_a_value_on_a_fence_is_no_outlier(spark):
     frame = doubles(spark, on=[0.1, 0.2, 0.3, 0.4, 0.7, None], beyond=[0.1, 0.2, 0.3, 0.4, 0.71, None])
     found = keyed(profiling.tukey_outliers(frame, frame.columns), "feature")

data_quality_job: let related profiles share their shuffles

Symptom: data_quality_job wrote 507 MB and read 539 MB of shuffle for 61 MB of input.
Evidence: The two duplicate checks each shuffled every raw line (252 and 150 MB), though the line key is part of the full row. The distribution and outlier profiles each worked out the same exact quartiles (24 MB written apiece).
Fix: duplicates() takes subkeys and counts them from the one shuffle, after exact copies have collapsed, in tasks whose number follows rows times checks. duplicate_report gains from this too. The job finds the quartiles once and hands them to both profiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 934 s, shuffle 5.02 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 159 MB; at 6 GB of input CPU 3940 -> 3329 s, shuffle 29.43 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 7.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 839 MB; with hot keys, at 1 GB of input CPU 949 -> 944 s, shuffle 5.01 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 159 MB.

@@ -44,29 +44,48 @@ def missing_values(frame: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def _duplicate_partitions(frame: DataFrame) -> int:
+def _duplicate_partitions(frame: DataFrame, n_checks: int) -> int:
     """How many tasks should share the rows, so that neither they nor the tasks that read the rows hold many.
 
     Up to its bypass threshold Spark streams rows to their partitions. Beyond it, every reading task first gathers
     its whole split in memory, which pays only once the splits are smaller than that many partitions would be.
     """
-    wanted = max(1, math.ceil(frame.count() / DUPLICATE_PARTITION_ROWS))
+    wanted = max(1, math.ceil(n_checks * frame.count() / DUPLICATE_PARTITION_ROWS))
     streamed = int(frame.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     return streamed if wanted > streamed and 0 < frame.rdd.getNumPartitions() <= streamed else wanted
 
 
-def duplicates(frame: DataFrame, key: Sequence[str], check_name: str) -> DataFrame:
+def _shuffle_key(frame: DataFrame, key: Sequence[str], subkeys: Mapping[str, Sequence[str]]) -> Sequence[str]:
+    """The columns that all keys share. A window cannot reuse a shuffle by floating-point ones, so they are avoided."""
+    if not subkeys:
+        return key
+    shared = [name for name in key if all(name in subkey for subkey in subkeys.values())]
+    return [name for name, kind in frame.select(shared).dtypes if kind not in ("float", "double")] or key
+
+
+def duplicates(
+    frame: DataFrame, key: Sequence[str], check_name: str, subkeys: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """One row that counts the rows beyond the first of each ``key`` value. Null equals null.
 
+    ``subkeys`` names further checks, each on some columns of ``key``. They get a row each from the same shuffle.
+
     Nearly all keys differ, so counting before the shuffle would save little and hold a whole file split in memory.
-    Rows are dealt out first, to more tasks the more there are.
+    Rows are dealt out first, to more tasks the more rows and checks there are.
     """
-    groups = frame.repartition(_duplicate_partitions(frame), *key).groupBy(*key).agg(F.count("*").alias("copies"))
-    return groups.agg(
-        F.lit(check_name).alias("check_name"),
-        total("copies").alias("n_rows"),
-        (total("copies") - F.count("*")).alias("n_duplicates"),
-    )
+    subkeys = subkeys or {}
+    dealt = frame.repartition(_duplicate_partitions(frame, 1 + len(subkeys)), *_shuffle_key(frame, key, subkeys))
+    groups = dealt.groupBy(*key).agg(F.count("*").alias("copies"))
+    n_distinct = {check_name: F.count("*")}
+    for at, (name, subkey) in enumerate(subkeys.items()):
+        place = F.row_number().over(Window.partitionBy(*subkey).orderBy("copies"))
+        groups = groups.withColumn(f"_first_{at}", place == 1)
+        n_distinct[name] = F.count_if(f"_first_{at}")
+    rows = [
+        {"check_name": F.lit(name), "n_rows": total("copies"), "n_duplicates": total("copies") - n_values}
+        for name, n_values in n_distinct.items()
+    ]
+    return aggregate_to_rows(groups, rows)
 
 
 def _kind_and_wholeness(field: T.StructField) -> tuple[str, Column]:
@@ -170,8 +189,18 @@ def date_range(frame: DataFrame, timestamp: str, earliest: date, latest: date) -
     )
 
 
-def numeric_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, exact quartiles, bias-corrected skew and signs of each column."""
+def column_quartiles(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each column's minimum, exact quartiles and maximum, as the array ``quantiles``."""
+    return exact_quantiles(melt(frame, columns, by), "value", 4, [*by, "feature"]).drop("n_values")
+
+
+def numeric_profile(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), quartiles: DataFrame | None = None
+) -> DataFrame:
+    """Count, mean, sample deviation, exact quartiles, bias-corrected skew and signs of each column.
+
+    ``quartiles`` takes the ``column_quartiles`` if they are already known.
+    """
     cells, keys = melt(frame, columns, by), [*by, "feature"]
     n, varies = F.count("value"), F.min("value") < F.max("value")
     corrected_skew = F.skewness("value") * F.sqrt(n * (n - 1.0)) / (n - 2)
@@ -183,7 +212,7 @@ def numeric_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
         F.expr("count_if(value < 0) as n_negative"),
         F.expr("count_if(value = 0) as n_zero"),
     )
-    quartiles = exact_quantiles(cells, "value", 4, keys).drop("n_values")
+    quartiles = column_quartiles(frame, columns, by) if quartiles is None else quartiles
     levels = ("min_value", "q25", "q50", "q75", "max_value")
     named = [F.get("quantiles", at).alias(name) for at, name in enumerate(levels)]
     return join_groups(moments, quartiles, keys).select(
@@ -191,11 +220,21 @@ def numeric_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
     )
 
 
-def tukey_outliers(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), reach: float = 1.5) -> DataFrame:
-    """The values more than ``reach`` interquartile ranges outside the quartiles, per column."""
+def tukey_outliers(
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    reach: float = 1.5,
+    quartiles: DataFrame | None = None,
+) -> DataFrame:
+    """The values more than ``reach`` interquartile ranges outside the quartiles, per column.
+
+    ``quartiles`` takes the ``column_quartiles`` if they are already known.
+    """
     cells, keys = melt(frame, columns, by), [*by, "feature"]
     lower, upper, hundredths = F.get("quantiles", 1), F.get("quantiles", 3), round(100 * reach)
-    fences = exact_quantiles(cells, "value", 4, keys).select(
+    quartiles = column_quartiles(frame, columns, by) if quartiles is None else quartiles
+    fences = quartiles.select(
         *keys,
         interpolate(lower, upper, F.lit(-hundredths), 100).alias("lower_fence"),
         interpolate(lower, upper, F.lit(100 + hundredths), 100).alias("upper_fence"),

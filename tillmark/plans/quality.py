@@ -43,7 +43,9 @@ FEATURE_KEYS = {"feature_key": ("customer_id", "cutoff_date"), "feature_customer
 
 
 def _duplicate_checks(frame: DataFrame, keys: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    return stack(profiling.duplicates(frame, key, name) for name, key in keys.items())
+    """One row per key. The first key must hold the columns of the others."""
+    (name, key), *subkeys = keys.items()
+    return profiling.duplicates(frame, key, name, dict(subkeys))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +141,7 @@ def data_quality_job(
     """Publish profiles of the raw export and the training table, and the cleaned table with its treatment log."""
     raw, features, labels = read_tables(spark, data_dir, "raw_lines", "partner_features", "partner_labels")
     labelled = materialise(training_table(features, labels, definition))
+    quartiles = materialise(profiling.column_quartiles(labelled, MEASURES))
     is_ambiguous = F.col("country").isin(*AMBIGUOUS_COUNTRIES)
     profiles = concurrently_by_name(
         spark,
@@ -148,8 +151,8 @@ def data_quality_job(
         raw_countries=lambda: profiling.value_frequencies(raw, "country").withColumn("is_ambiguous", is_ambiguous),
         raw_dates=lambda: profiling.date_range(raw, "invoice_date", FIRST_TRADING_DAY, LAST_TRADING_DAY),
         feature_missing_values=lambda: profiling.missing_values(labelled, "training_table"),
-        feature_distributions=lambda: profiling.numeric_profile(labelled, MEASURES),
-        feature_outliers=lambda: profiling.tukey_outliers(labelled, MEASURES),
+        feature_distributions=lambda: profiling.numeric_profile(labelled, MEASURES, quartiles=quartiles),
+        feature_outliers=lambda: profiling.tukey_outliers(labelled, MEASURES, quartiles=quartiles),
         feature_class_balance=lambda: profiling.class_balance(labelled),
         feature_target_correlations=lambda: target_correlations(labelled, MEASURES),
         feature_pair_correlations=lambda: pairwise_correlations(labelled, MEASURES),
