@@ -103,6 +103,52 @@ def test_repeated_keys_and_dangling_references_are_named(spark, tmp_path):
         relational.require_integrity(dict(zip(tables, frames)))
 
 
+def test_null_references_pass_and_null_keys_repeat(spark, tmp_path):
+    def checked(folder):
+        frames = read_tables(spark, write_tables(tmp_path / folder, **tables), *tables)
+        return relational.require_integrity(dict(zip(tables, frames)))
+
+    # The damage to these tables is made up for the test.
+    tables = samples.store([Invoice(1, "2011-01-01"), Invoice(None, "2011-01-01")])
+    tables["invoice_lines"] += [{}, {}, {"line_id": -64}]
+    tables["products"].append({})
+    assert checked("sound") == {name: len(rows) for name, rows in tables.items()}
+
+    tables["products"].append({})
+    tables["customers"].append((9, 9))
+    tables["invoices"].append({"invoice_no": "500001", "country_id": 9})
+    tables["invoice_lines"].append({"line_id": 64, "invoice_no": "10001", "stock_code": "500001"})
+    with pytest.raises(DataError) as error:
+        checked("broken")
+    assert str(error.value).split("; ") == [
+        "customers.primary_country_id is not in countries",
+        "invoice_lines.invoice_no is not in invoices",
+        "invoice_lines.stock_code is not in products",
+        "invoices.country_id is not in countries",
+        "invoices.invoice_no repeats",
+        "products.stock_code repeats",
+    ]
+
+
+def test_an_export_without_a_sound_line_loads_empty_tables(spark, tmp_path):
+    sizes = ingest.relational_load(spark, write_tables(tmp_path, raw_lines=[{}, {}])).collect()
+    assert dict(sizes) == {**dict.fromkeys(ingest.RELATIONAL_TABLES, 0), "rejected_lines": 2}
+
+
+def test_loaded_lines_are_checked_and_counted_in_one_scan(spark, tmp_path, monkeypatch, capsys):
+    frame_type = type(spark.range(0))
+    collect = frame_type.collect
+
+    def explain_and_collect(frame):
+        frame.explain("formatted")
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    sizes = ingest.relational_load(spark, write_tables(tmp_path, raw_lines=[raw_line()] * 3)).collect()
+    assert dict(sizes)["invoice_lines"] == 3
+    assert capsys.readouterr().out.count("/invoice_lines/") == 1
+
+
 def test_delivered_records_parse_as_pythons_csv_reader_does(spark, odd_data, warehouse_dir):
     found = keyed(ingest.csv_typed_ingest(spark, odd_data, warehouse_dir), "record_id")
     readers = (str, str, str, int, datetime.fromisoformat, float, float, str)

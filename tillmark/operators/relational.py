@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.errors import DataError
@@ -26,6 +26,9 @@ PRIMARY_KEYS = {
     "invoice_lines": "line_id",
 }
 
+# Numbers are cheaper to group by than names.
+_TABLE_NUMBERS = {name: number for number, name in enumerate(PRIMARY_KEYS)}
+
 # Each reference as its table, its column and the table that it points to.
 FOREIGN_KEYS = (
     ("customers", "primary_country_id", "countries"),
@@ -110,26 +113,72 @@ def relational_tables(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _repeated_serials(table: DataFrame, key: str) -> DataFrame:
-    """The runs of 64 serial numbers in which one repeats. As bit masks, few of them have to be shuffled."""
-    has_repeat = F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({key} & 63)))) as has_repeat")
-    return table.groupBy(F.shiftright(key, 6)).agg(has_repeat).where("has_repeat")
+def _repeated_serials(serial: str) -> Column:
+    """Whether one of a run of 64 serial numbers repeats. As bit masks, few of them have to be shuffled."""
+    return F.expr(f"count({serial}) > bit_count(bit_or(shiftleft(1L, int({serial} & 63))))")
+
+
+def _key_uses(name: str, table: DataFrame) -> DataFrame:
+    """Each key that a table's rows have or refer to, as a ``code`` or a ``number``, with the table that owns it.
+
+    A line's own key is its run of 64 serial numbers, with its id as ``serial``.
+    """
+    keys = [(PRIMARY_KEYS[name], name), *((column, parent) for child, column, parent in FOREIGN_KEYS if child == name)]
+    uses = []
+    for column, owner in keys:
+        if column == "line_id":
+            key = f"string(null), shiftright(bigint({column}), 6), bigint({column})"
+        elif dict(table.dtypes)[column] == "string":
+            key = f"{column}, bigint(null), bigint(null)"
+        else:
+            key = f"string(null), bigint({column}), bigint(null)"
+        uses.append(f"{_TABLE_NUMBERS[owner]}, {key}")
+    rows = f"stack({len(uses)}, {', '.join(uses)}) as (owner, code, number, serial)"
+    return table.selectExpr(f"{_TABLE_NUMBERS[name]} as found_in", rows)
+
+
+def _key_census(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
+    """One row for each table whose keys occur, from one scan of every table.
+
+    It has the table's ``n_rows``, whether its ``serials_repeat``, and for each table with references a flag of that
+    name: whether it refers to a key that this one lacks.
+    """
+    children = {child: F.col("found_in") == _TABLE_NUMBERS[child] for child, _, _ in FOREIGN_KEYS}
+    is_lacking = F.expr("(code is not null or number is not null) and n_rows = 0")
+    census = (
+        stack(_key_uses(name, tables[name]) for name in PRIMARY_KEYS)
+        .groupBy("owner", "number", "code")
+        .agg(
+            F.expr("count_if(found_in = owner) as n_rows"),
+            _repeated_serials("serial").alias("serials_repeat"),
+            *(F.bool_or(is_child).alias(child) for child, is_child in children.items()),
+        )
+        .groupBy("owner")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.bool_or("serials_repeat").alias("serials_repeat"),
+            *(F.bool_or(F.col(child) & is_lacking).alias(child) for child in children),
+        )
+    )
+    return {list(PRIMARY_KEYS)[row.owner]: row for row in census.collect()}
 
 
-def require_integrity(tables: dict[str, DataFrame]) -> None:
-    """Fail unless every primary key is unique and every reference resolves."""
-    findings = []
-    for name, key in PRIMARY_KEYS.items():
-        repeats = _repeated_serials(tables[name], key) if key == "line_id" else repeated_keys(tables[name], [key])
-        findings.append(repeats.select(F.lit(f"{name}.{key} repeats").alias("problem")))
+def require_integrity(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Fail unless every primary key is unique and every reference resolves. Gives each table's number of rows."""
+    census = _key_census(tables)
+    repeats = stack(
+        repeated_keys(tables[name], [key]).select(F.lit(f"{name}.{key} repeats").alias("problem"))
+        for name, key in PRIMARY_KEYS.items()
+        if key != "line_id"
+    )
+    problems = [row.problem for row in repeats.distinct().collect()]
+    problems += [f"{name}.{PRIMARY_KEYS[name]} repeats" for name, row in census.items() if row.serials_repeat]
     for name, column, parent in FOREIGN_KEYS:
-        key = PRIMARY_KEYS[parent]
-        used = tables[name].select(F.col(column).alias(key)).dropna().distinct()
-        dangling = used.join(tables[parent], key, "left_anti")
-        findings.append(dangling.select(F.lit(f"{name}.{column} is not in {parent}").alias("problem")))
-    problems = stack(findings).distinct().collect()
+        if parent in census and census[parent][name]:
+            problems.append(f"{name}.{column} is not in {parent}")
     if problems:
-        raise DataError("; ".join(sorted(row.problem for row in problems)))
+        raise DataError("; ".join(sorted(problems)))
+    return {name: census[name].n_rows if name in census else 0 for name in PRIMARY_KEYS}
 
 
 def _conflicts(rows: DataFrame, key: Sequence[str], variants: Mapping[str, Column]) -> DataFrame:

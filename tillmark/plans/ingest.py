@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.operators import deliveries, relational
 from tillmark.operators.normalise import accepted_lines, checked_lines, rejection_counts
 from tillmark.operators.reshape import broadcast_if_small, stack
-from tillmark.runtime import concurrently, materialise, spread
+from tillmark.runtime import concurrently, local_frame, materialise, spread
 from tillmark.sources.schemas import RAW_COLUMNS
 from tillmark.sources.tables import read_table, read_tables
 from tillmark.sources.warehouse import Release, Replace, Upsert, Warehouse
@@ -77,19 +77,25 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.key_audit(_export_lines(spark, data_dir))
 
 
-def _load(warehouse: Warehouse, tables: Mapping[str, DataFrame], rejected: DataFrame) -> Release:
-    """Replace the five tables and the quarantine together, and only if the tables' keys hold."""
-    return warehouse.publish(
+def _load(warehouse: Warehouse, tables: Mapping[str, DataFrame], rejected: DataFrame) -> tuple[Release, dict[str, int]]:
+    """Replace the five tables and the quarantine together, and only if the tables' keys hold.
+
+    Checking the keys reads the tables back, so their row counts come with the release.
+    """
+    sizes = {}
+    release = warehouse.publish(
         **tables,
         rejected_lines=rejected,
-        audit=lambda load: relational.require_integrity({name: load.read(name) for name in tables}),
+        audit=lambda load: sizes.update(relational.require_integrity({name: load.read(name) for name in tables})),
     )
+    return release, sizes
 
 
 def load_staged(warehouse: Warehouse) -> Release:
     """Split the staged lines into the five tables and load these."""
     staged = warehouse.latest()
-    return _load(warehouse, relational.relational_tables(_accepted(staged)), _rejected(staged))
+    load, _ = _load(warehouse, relational.relational_tables(_accepted(staged)), _rejected(staged))
+    return load
 
 
 def relational_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -98,11 +104,10 @@ def relational_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     staged = stage_export(read_table(spark, data_dir, "raw_lines"), warehouse)
     tables = relational.relational_tables(_accepted(staged))
     files = warehouse.publish(*(Replace(f"staged_{name}", rows, as_csv=True) for name, rows in tables.items()))
-    load = _load(warehouse, {name: files.read(f"staged_{name}") for name in tables}, _rejected(staged))
-    return stack(
-        load.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name in (*RELATIONAL_TABLES, "rejected_lines")
-    )
+    load, sizes = _load(warehouse, {name: files.read(f"staged_{name}") for name in tables}, _rejected(staged))
+    loaded = local_frame(spark, sizes.items(), "table_name string not null, n_rows bigint not null")
+    rejected = load.read("rejected_lines").selectExpr("'rejected_lines' as table_name", "count(*) as n_rows")
+    return stack([loaded, rejected])
 
 
 def _parsed(records: DataFrame) -> DataFrame:
